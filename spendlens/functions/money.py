@@ -1,12 +1,17 @@
 """Money and ratio expressions.
 
-Spend is summed as exact decimals, never as doubles: summing 0.05 + 8.05 + 1.90 in binary floating
-point gives 10.000000000000002, which would cross a 10 EUR threshold. Every cost is first rounded
-to cents, so sums are exact whatever the row order or partitioning.
+Spend is summed exactly, never as doubles: summing 0.05 + 8.05 + 1.90 in binary floating point gives
+10.000000000000002, which would cross a 10 EUR threshold. Every cost is first rounded half away
+from zero to cents and aggregated as a whole number of cents in a 64-bit integer, which keeps the
+sum exact whatever the row order or partitioning and lets Spark aggregate in fixed-width buffers
+(a DECIMAL(28, 2) buffer is stored as a variable-length big integer and is about twice as slow).
+Totals are turned back into DECIMAL(28, 2) euros once per group.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +25,26 @@ def to_cents(cost: Column | str) -> Column:
     return F.col(cost).try_cast(COST_TYPE) if isinstance(cost, str) else cost.try_cast(COST_TYPE)
 
 
+def whole_cents(cost: Column | str) -> Column:
+    """A cost as a BIGINT number of cents, rounded half away from zero; NULL when unusable.
+
+    For doubles, ``round(cost, 2)`` rounds the shortest decimal form of the value exactly as a cast
+    to DECIMAL(18, 2) does, and scaling that by 100 and rounding again recovers the integer exactly
+    while it stays below 2^52 cents. Larger amounts take the slower decimal cast. NULL, NaN,
+    infinite and out-of-range costs (beyond DECIMAL(18, 2)) give NULL.
+    """
+    col = F.col(cost) if isinstance(cost, str) else cost
+    fast = F.round(F.round(col, 2) * F.lit(100), 0)
+    exact = col.try_cast(COST_TYPE) * F.lit(100)
+    return F.when(F.abs(col) < F.lit(1e13), fast.try_cast("bigint")).otherwise(exact.try_cast("bigint"))
+
+
+def euros(total_cents: Column | str) -> Column:
+    """A whole number of cents as DECIMAL(28, 2) euros."""
+    col = F.col(total_cents) if isinstance(total_cents, str) else total_cents
+    return (col.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast(TOTAL_TYPE)
+
+
 def as_total(total: Column) -> Column:
     """Narrow a decimal sum (of cents) back to the totals type."""
     return total.cast(TOTAL_TYPE)

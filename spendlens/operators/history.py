@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import cost_per_conversion, share_pct, to_cents
+from spendlens.functions.money import cost_per_conversion, euros, share_pct, whole_cents
 from spendlens.operators.efficiency import DEFAULT_ALERT_PCT, DEFAULT_THRESHOLD
 from spendlens.schema import REQUIRED_COLUMNS, require_columns
 
@@ -28,12 +28,12 @@ def alert_history(
     """One row per load batch ``b``: the portfolio summary over all rows with batch at most ``b``."""
     require_columns(facts, list(REQUIRED_COLUMNS) + [batch])
     per_batch = facts.groupBy("campaign_id", batch).agg(
-        F.sum(to_cents("cost_eur")).alias("cost"),
+        F.sum(whole_cents("cost_eur")).alias("cents"),
         F.sum("conversions").alias("conversions"),
     )
     running = Window.partitionBy("campaign_id").orderBy(batch)
     so_far = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ratio = cost_per_conversion(F.sum("cost").over(so_far), F.sum("conversions").over(so_far))
+    ratio = cost_per_conversion(euros(F.sum("cents").over(so_far)), F.sum("conversions").over(so_far))
     flagged = F.coalesce(ratio > F.lit(float(threshold)), F.lit(False)).cast("int")
     steps = per_batch.select(
         "campaign_id",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import as_total, cost_per_conversion, to_cents
+from spendlens.functions.money import as_total, cost_per_conversion, euros, whole_cents
 from spendlens.schema import RATIO, require_columns
 
 STORE_COLUMNS = ("campaign_id", "total_cost_eur", "total_conversions", "last_batch_id", "updated_at")
@@ -32,7 +32,7 @@ def merge_metrics(store: DataFrame, facts: DataFrame, updated_at: Column | None
         facts.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id", "batch_id")
         .agg(
-            F.sum(to_cents("cost_eur")).alias("cost"),
+            F.sum(whole_cents("cost_eur")).alias("cents"),
             F.sum("conversions").alias("conversions"),
         )
     )
@@ -42,7 +42,7 @@ def merge_metrics(store: DataFrame, facts: DataFrame, updated_at: Column | None
         .where(F.col("stored_batch").isNull() | (F.col("batch_id") > F.col("stored_batch")))
         .groupBy("campaign_id")
         .agg(
-            F.coalesce(F.sum("cost"), F.lit(0)).alias("new_cost"),
+            euros(F.coalesce(F.sum("cents"), F.lit(0))).alias("new_cost"),
             F.coalesce(F.sum("conversions"), F.lit(0)).cast("bigint").alias("new_conversions"),
             F.max("batch_id").alias("new_batch"),
         )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import as_total, cost_per_conversion, to_cents
+from spendlens.functions.money import cost_per_conversion, euros, whole_cents
 from spendlens.functions.text import normalize_channel
 from spendlens.schema import RATIO, REQUIRED_COLUMNS, require_columns
 
@@ -21,17 +21,20 @@ from spendlens.schema import RATIO, REQUIRED_COLUMNS, require_columns
 def campaign_totals(facts: DataFrame, keys: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Sum spend and conversions per group of ``keys``.
 
-    Every row counts, repeated rows included; nothing is cleaned. Each cost is rounded to cents
-    before summing, NULL and NaN costs are skipped and negative ones (refunds) kept;
+    Every row counts, repeated rows included; nothing is cleaned. Each cost is rounded to whole
+    cents before summing, NULL and NaN costs are skipped and negative ones (refunds) kept;
     ``total_cost_eur`` is NULL when a group has no usable cost. ``total_conversions`` skips NULLs and
     keeps negative corrections. NULL keys form one group. Other columns are ignored, so the scan
     reads only the key, cost and conversion columns.
     """
     require_columns(facts, list(keys) + ["cost_eur", "conversions"])
-    return facts.groupBy(*keys).agg(
-        as_total(F.sum(to_cents("cost_eur"))).alias("total_cost_eur"),
+    totals = facts.groupBy(*keys).agg(
+        F.sum(whole_cents("cost_eur")).alias("cents"),
         F.sum("conversions").alias("total_conversions"),
     )
+    return totals.select(
+        *keys, euros("cents").alias("total_cost_eur"), F.col("total_conversions").cast("bigint")
+    )
 
 
 def with_cost_per_conversion(totals: DataFrame) -> DataFrame:
@@ -72,12 +75,12 @@ def channel_efficiency(facts: DataFrame) -> DataFrame:
     per_campaign = facts.withColumn("channel", normalize_channel("channel")).groupBy(
         "channel", "campaign_id"
     ).agg(
-        F.sum(to_cents("cost_eur")).alias("cost"),
+        F.sum(whole_cents("cost_eur")).alias("cents"),
         F.sum("conversions").alias("conversions"),
     )
     totals = per_campaign.groupBy("channel").agg(
         F.count("campaign_id").alias("campaigns"),
-        as_total(F.sum("cost")).alias("total_cost_eur"),
-        F.sum("conversions").alias("total_conversions"),
+        euros(F.sum("cents")).alias("total_cost_eur"),
+        F.sum("conversions").cast("bigint").alias("total_conversions"),
     )
     return with_cost_per_conversion(totals)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.money import as_total, to_cents
+from spendlens.functions.money import euros, whole_cents
 from spendlens.schema import require_columns
 
 # Quarantine reasons, in the order they are tested: the first match wins.
@@ -78,7 +78,7 @@ def unknown_campaign_rows(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
         .groupBy("campaign_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            as_total(F.sum(to_cents("cost_eur"))).alias("total_cost_eur"),
+            euros(F.sum(whole_cents("cost_eur"))).alias("total_cost_eur"),
         )
     )
     known = campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull())

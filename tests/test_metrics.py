@@ -1,7 +1,10 @@
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.functions.money import euros, whole_cents
 from spendlens.operators import (
     campaign_metrics,
     campaign_totals,
@@ -138,3 +141,15 @@ def test_channel_groups_are_normalised(spark):
         None: (2, Decimal("10.00"), 1),
         "video": (0, Decimal("1.00"), 1),
     }
+
+
+def test_whole_cents_round_like_a_decimal_cast(spark):
+    rng = random.Random(1)
+    values = [0.125, -0.125, 2.675, 1.005, -1.005, 0.0, -0.0, 1e15 + 0.5, 123456789.995, float("inf"), float("nan"), None]
+    values += [rng.uniform(-1e6, 1e6) for _ in range(3000)]
+    values += [round(rng.uniform(-1e4, 1e4), 3) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select(
+        euros(whole_cents("x")).alias("fast"), F.col("x").try_cast("decimal(18,2)").alias("exact")
+    ).collect()
+    assert all(r["fast"] == r["exact"] for r in got)
