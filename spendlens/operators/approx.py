@@ -11,9 +11,9 @@ from spendlens.functions.text import normalize_channel
 from spendlens.schema import RATIO, require_columns
 
 DEFAULT_QUANTILES = (0.5, 0.9, 0.95, 0.99)
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++); 0.005 keeps the error
-# within 2% at four standard deviations, at 64 KiB of registers per group.
-DEFAULT_RSD = 0.005
+# Log2 of the HyperLogLog sketch's register count: 2^16 registers give a relative standard error
+# of about 0.4%, so a 2% error bound holds at five standard errors; a sketch is at most 32 KiB.
+DEFAULT_LG_K = 16
 
 
 def cost_per_conversion_quantiles(
@@ -38,21 +38,26 @@ def cost_per_conversion_quantiles(
     )
 
 
-def campaign_count_estimate(facts: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def campaign_count_estimate(facts: DataFrame, lg_config_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct campaigns per normalised channel, plus a row ``'all'`` over every channel.
 
-    One rollup computes both levels from a single scan; ``grouping`` separates the grand total
-    from the NULL-channel group.
+    Each channel's campaign ids are folded into one HyperLogLog sketch (map-side partial sketches
+    are merged after the shuffle, so no task sees a whole channel). The ``'all'`` row unions the
+    per-channel sketches, so the facts are scanned and shuffled once: both outputs read the same
+    exchange, which Spark reuses.
     """
     require_columns(facts, ["campaign_id", "channel"])
     rows = facts.where(F.col("campaign_id").isNotNull()).withColumn(
         "channel", normalize_channel("channel")
     )
-    rolled = rows.rollup("channel").agg(
-        F.approx_count_distinct("campaign_id", rsd).cast("double").alias("campaigns_estimate"),
-        F.grouping("channel").alias("is_all"),
+    sketches = rows.groupBy("channel").agg(
+        F.hll_sketch_agg("campaign_id", lg_config_k).alias("sketch")
     )
-    return rolled.select(
-        F.when(F.col("is_all") == 1, F.lit("all")).otherwise(F.col("channel")).alias("channel"),
-        "campaigns_estimate",
+    per_channel = sketches.select(
+        "channel", F.hll_sketch_estimate("sketch").cast("double").alias("campaigns_estimate")
     )
+    overall = sketches.agg(
+        F.lit("all").alias("channel"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("campaigns_estimate"),
+    )
+    return per_channel.unionByName(overall)

@@ -60,3 +60,31 @@ def test_entry_counts_at_smallest_scale(spark, small_dir):
     counts = over_tables.inefficiency_counts(spark, small_dir).first()
     assert counts["inefficient"] == over_tables.inefficient_campaigns(spark, small_dir).count()
     assert counts["inefficient"] <= counts["total"]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_approximate_reports_within_their_bounds(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such tables")
+    got = {r[0]: r[1] for r in over_tables.approx_campaign_count(spark, folder).collect()}
+    exact = dict(
+        duck_rows(
+            folder,
+            "SELECT NULLIF(lower(trim(channel)), ''), COUNT(DISTINCT campaign_id) FROM ad_facts "
+            "WHERE campaign_id IS NOT NULL GROUP BY 1",
+        )
+    )
+    exact["all"] = duck_rows(folder, "SELECT COUNT(DISTINCT campaign_id) FROM ad_facts")[0][0]
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - v) <= 0.02 * v for k, v in exact.items())
+
+    ratios = sorted(r[3] for r in duck_rows(folder, SQL["cost_per_conversion"]) if r[3] is not None)
+    n = len(ratios)
+
+    def exact_quantile(p):
+        p = min(max(p, 0.0), 1.0)
+        return ratios[max(1, math.ceil(p * n)) - 1]
+
+    for q, v in over_tables.approx_cpc_quantiles(spark, folder).collect():
+        assert exact_quantile(q - 0.01) <= v <= exact_quantile(q + 0.01)
