@@ -29,14 +29,16 @@ def split_fields(line: Column) -> Column:
     """Split a CSV line into its fields, keeping empty ones; quoted fields are unquoted.
 
     A field wholly wrapped in double quotes loses them, and a doubled quote inside stands for one.
+    Lines without any quote, nearly all of them, take a plain split; only the others pay for the
+    quote-aware pattern.
     """
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, _FIELD_SEPARATOR, -1),
         lambda f: F.when(
             f.rlike('^".*"$'), F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def field(fields: Column, position: Column) -> Column:

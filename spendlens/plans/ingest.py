@@ -16,7 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.sources.csv_lines import bound_lines, missing_by_file, problem_reason, typed_columns
+from spendlens.schema import FACT_COLUMNS
+from spendlens.sources.csv_lines import missing_by_file, tagged_lines
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +49,14 @@ def csv_to_fact_table(
     rejected = missing_by_file(lines)
     rejected.write.mode("overwrite").parquet(rejected_path)
     rejected_files = spark.read.parquet(rejected_path).select("file_name")
-    tagged = (
-        bound_lines(lines)
-        .join(rejected_files, "file_name", "left_anti")
-        .withColumn("reason", problem_reason())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    accepted = lines.join(rejected_files, "file_name", "left_anti")
+    tagged = tagged_lines(accepted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = tagged.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "reason", "line"
         )
         quarantine.write.mode("overwrite").parquet(quarantine_path)
-        facts = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *typed_columns())
+        facts = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *FACT_COLUMNS)
         facts.write.mode("overwrite").partitionBy("date").parquet(table_path)
     finally:
         tagged.unpersist()

@@ -132,13 +132,14 @@ def data_line_counts(lines: DataFrame) -> DataFrame:
 def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each file's header to its data lines.
 
-    The header table has one row per file. When its measured size is within
+    The header table has one row per file (its name and a few integers). When its measured size
+    is within
     ``BROADCAST_LIMIT_BYTES`` it is broadcast, so the data lines are not shuffled at all. Beyond
     that, data lines get a salt from their line number and the headers are copied once per salt
     value, so one very large file is spread over ``SALT_BUCKETS`` reducers.
     """
     size = headers.agg(
-        F.coalesce(F.sum(F.length(F.concat_ws(",", "header")) + F.length("file_name") + 64), F.lit(0))
+        F.coalesce(F.sum(F.length("file_name") + 64), F.lit(0))
     ).first()[0]
     if size <= BROADCAST_LIMIT_BYTES:
         return data.join(F.broadcast(headers), "file_name")
@@ -147,23 +148,31 @@ def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
     return salted.join(copies, ["file_name", "salt"]).drop("salt")
 
 
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: ``n_header`` and the 1-based position of every fact column (0 when absent)."""
+    headers = file_headers(lines)
+    return headers.select(
+        "file_name",
+        F.size("header").alias("n_header"),
+        *[F.array_position("header", name).cast("int").alias(f"pos_{name}") for name in FACT_COLUMNS],
+    )
+
+
 def bound_lines(lines: DataFrame) -> DataFrame:
     """Data lines with each fact column's raw field text bound by the file's header name.
 
     Columns: ``file_name``, ``line_no``, ``line``, ``n_fields``, ``n_header`` and one
     ``raw_<column>`` per fact column (NULL when the file lacks the column or the line is short).
+    Header positions are resolved once per file, so each data line only indexes its fields.
     """
-    joined = _join_headers(data_lines(lines), file_headers(lines))
-    raw = [
-        cf.field(F.col("fields"), F.array_position("header", name).cast("int")).alias(f"raw_{name}")
-        for name in FACT_COLUMNS
-    ]
+    joined = _join_headers(data_lines(lines), header_positions(lines))
+    raw = [cf.field(F.col("fields"), F.col(f"pos_{name}")).alias(f"raw_{name}") for name in FACT_COLUMNS]
     return joined.select(
         "file_name",
         "line_no",
         "line",
         F.size("fields").alias("n_fields"),
-        F.size("header").alias("n_header"),
+        "n_header",
         *raw,
     )
 
@@ -185,18 +194,18 @@ def typed_columns() -> list[Column]:
 
 
 def problem_reason() -> Column:
-    """The first rule a bound data line breaks, or NULL.
+    """The first rule a parsed data line breaks, or NULL.
 
     ``fields``: a field count different from the header's. ``number``: a non-empty count or cost
     that does not read as a number (counts must be whole). ``date``: a non-empty date that is not
-    a valid ``yyyy-mm-dd``. Empty fields are not problems.
+    a valid ``yyyy-mm-dd``. Empty fields are not problems. Reads the raw and typed columns of
+    ``parsed_lines``.
     """
     bad_number = F.lit(False)
     for name in _WHOLE_COLUMNS + ("cost_eur",):
-        raw = F.col(f"raw_{name}")
-        bad_number = bad_number | (~cf.is_blank_text(raw) & _typed(name).isNull())
+        bad_number = bad_number | (~cf.is_blank_text(F.col(f"raw_{name}")) & F.col(name).isNull())
     raw_date = F.col("raw_date")
-    bad_date = raw_date.isNotNull() & (raw_date != "") & _typed("date").isNull()
+    bad_date = raw_date.isNotNull() & (raw_date != "") & F.col("date").isNull()
     return (
         F.when(F.col("n_fields") != F.col("n_header"), F.lit(REASON_FIELDS))
         .when(bad_number, F.lit(REASON_NUMBER))
@@ -204,6 +213,11 @@ def problem_reason() -> Column:
     )
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Bound data lines with the typed fact columns added, each value parsed once."""
+    return bound_lines(lines).select("*", *typed_columns())
+
+
 def scan_csv_lines(lines: DataFrame) -> DataFrame:
     """Typed campaign fact rows, one per data line, keyed by ``(file_name, line_no)``.
 
@@ -215,7 +229,18 @@ def scan_csv_lines(lines: DataFrame) -> DataFrame:
     return bound_lines(lines).select("file_name", "line_no", *typed_columns())
 
 
+def tagged_lines(lines: DataFrame) -> DataFrame:
+    """Parsed data lines with ``reason``, the first rule each breaks (NULL for good lines)."""
+    return parsed_lines(lines).withColumn("reason", problem_reason())
+
+
 def malformed_csv_lines(lines: DataFrame) -> DataFrame:
-    """Data lines breaking a rule, with ``reason`` (the first rule broken) and the raw ``line``."""
-    tagged = bound_lines(lines).withColumn("reason", problem_reason())
-    return tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    """Data lines breaking a rule, with ``reason`` (the first rule broken) and the raw ``line``.
+
+    Each line generates its first problem, if it has one, instead of being filtered on a computed
+    reason: a filter would be pushed below the projection and parse every line twice.
+    """
+    first_problem = F.array_compact(F.array(problem_reason()))
+    return parsed_lines(lines).select(
+        "file_name", "line_no", F.explode(first_problem).alias("reason"), "line"
+    )
