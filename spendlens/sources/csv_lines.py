@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from spendlens.schema import FACT_COLUMNS, REQUIRED_COLUMNS
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Number of salt values a file's data lines are spread over when headers are not broadcast.
 SALT_BUCKETS = 64
+# Block offset tables with at most this many blocks (about 100 bytes each) are broadcast.
+BROADCAST_BLOCKS = 500_000
 
 _TEXT_COLUMNS = ("campaign_id", "campaign_name", "channel")
 _WHOLE_COLUMNS = ("impressions", "clicks", "conversions")
@@ -45,7 +48,10 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     Files are split into blocks and read in parallel. Within a task, the lines of one block are
     consecutive in ``monotonically_increasing_id``; a small aggregate gives each block's first id
     and line count, and a running sum over each file's blocks (a handful per file) turns those into
-    line offsets. So numbering needs no sort of the lines and no single task per file.
+    line offsets. So numbering needs no sort of the lines and no single task per file. The text
+    is read twice, first only to count lines per block. The offset table has one row per block and
+    is kept in memory; it is broadcast when its measured size allows, and otherwise joined on
+    (file, block), whose groups are bounded by the block size.
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -67,6 +73,9 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         "first_seq",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
     )
+    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    if offsets.count() <= BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
