@@ -43,7 +43,8 @@ def csv_to_fact_table(
       it, partitioned by ``date`` (NULL dates in the default partition).
 
     Each output is overwritten as a whole. The parsed lines are persisted between the two writes
-    so the text is parsed once.
+    so the text is parsed once. Rows are rebalanced on ``date`` before the write, so every task
+    writes a share of the dates instead of a file for every date it happens to hold.
     """
     spark = lines.sparkSession
     rejected = missing_by_file(lines)
@@ -57,7 +58,9 @@ def csv_to_fact_table(
         )
         quarantine.write.mode("overwrite").parquet(quarantine_path)
         facts = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *FACT_COLUMNS)
-        facts.write.mode("overwrite").partitionBy("date").parquet(table_path)
+        # Rebalancing on the partition column lets adaptive execution spread dates over tasks,
+        # split a date holding many rows into several files and merge small ones.
+        facts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table_path)
     finally:
         tagged.unpersist()
     log.info("ingested CSV exports into %s", table_path)
