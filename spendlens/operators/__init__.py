@@ -21,6 +21,7 @@ from spendlens.operators.efficiency import (
 from spendlens.operators.history import alert_history
 from spendlens.operators.merge import merge_metrics
 from spendlens.operators.metrics import (
+    campaign_funnel_rates,
     campaign_metrics,
     campaign_totals,
     channel_efficiency,
@@ -30,7 +31,9 @@ from spendlens.operators.metrics import (
 )
 from spendlens.operators.quality import (
     duplicate_rows,
+    late_arrival_profile,
     quarantined_rows,
+    redelivered_rows,
     unknown_campaign_rows,
     usable_rows,
     with_quarantine_reason,
@@ -41,6 +44,7 @@ __all__ = [
     "alert_history",
     "alert_threshold_search",
     "campaign_count_estimate",
+    "campaign_funnel_rates",
     "campaign_metrics",
     "campaign_totals",
     "channel_efficiency",
@@ -53,11 +57,13 @@ __all__ = [
     "inefficiency_share",
     "inefficient",
     "kth_largest",
+    "late_arrival_profile",
     "merge_metrics",
     "metrics_as_of_batch",
     "named_inefficient_report",
     "portfolio_summary",
     "quarantined_rows",
+    "redelivered_rows",
     "report_rows",
     "threshold_sweep",
     "unknown_campaign_rows",

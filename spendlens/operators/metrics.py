@@ -84,3 +84,26 @@ def channel_efficiency(facts: DataFrame) -> DataFrame:
         F.sum("conversions").cast("bigint").alias("total_conversions"),
     )
     return with_cost_per_conversion(totals)
+
+
+def campaign_funnel_rates(facts: DataFrame) -> DataFrame:
+    """Per campaign: summed impressions, clicks and conversions with click-through and conversion rates.
+
+    ``ctr`` is clicks over impressions and ``cvr`` conversions over clicks, both ratios of sums as
+    doubles, NULL unless the denominator is positive. NULL values are skipped per column; NULL ids
+    form one group.
+    """
+    require_columns(facts, ["campaign_id", "impressions", "clicks", "conversions"])
+    sums = facts.groupBy("campaign_id").agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum("conversions").cast("bigint").alias("conversions"),
+    )
+    return sums.select(
+        "campaign_id",
+        "impressions",
+        "clicks",
+        "conversions",
+        F.when(F.col("impressions") > 0, F.col("clicks").cast("double") / F.col("impressions").cast("double")).alias("ctr"),
+        F.when(F.col("clicks") > 0, F.col("conversions").cast("double") / F.col("clicks").cast("double")).alias("cvr"),
+    )

@@ -83,3 +83,58 @@ def unknown_campaign_rows(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     known = campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull())
     return per_campaign.join(known, "campaign_id", "left_anti")
+
+
+# Columns that describe a delivered row's content, as opposed to its arrival.
+CONTENT_COLUMNS = (
+    "campaign_id",
+    "campaign_name",
+    "channel",
+    "impressions",
+    "clicks",
+    "conversions",
+    "cost_eur",
+    "date",
+)
+
+
+def redelivered_rows(facts: DataFrame) -> DataFrame:
+    """Row contents delivered in more than one load batch, which totals would count repeatedly.
+
+    Rows are grouped on their content columns (NULL equal to NULL, NaN to NaN), ignoring
+    ``loaded_at`` and ``batch_id``. ``deliveries`` counts the rows, ``batches`` the distinct load
+    batches; ``first_batch_id`` and ``last_batch_id`` bound them. Exact repeats within one batch
+    are not re-deliveries. Counting distinct batches is planned as two partial aggregations, so a
+    row repeated a huge number of times is combined map-side.
+    """
+    require_columns(facts, list(CONTENT_COLUMNS) + ["batch_id"])
+    grouped = facts.groupBy(*CONTENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.countDistinct("batch_id").alias("batches"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+    return grouped.where(F.col("batches") >= 2)
+
+
+def late_arrival_profile(facts: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per load batch: rows, rows arriving more than ``late_after_days`` after their activity day,
+    their share, and the longest delay in days.
+
+    The delay is the day of ``loaded_at`` minus ``date``; rows without a date count as rows but
+    not as late. The profile tells how far back an incremental merge must look.
+    """
+    require_columns(facts, ["batch_id", "loaded_at", "date"])
+    delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    per_batch = facts.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > F.lit(int(late_after_days))).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return per_batch.select(
+        "batch_id",
+        "rows",
+        "late_rows",
+        (F.col("late_rows").cast("double") / F.col("rows").cast("double") * F.lit(100.0)).alias("late_pct"),
+        "max_delay_days",
+    )

@@ -128,6 +128,18 @@ def duplicate_fact_rows(spark: SparkSession, base: str) -> DataFrame:
     return ops.duplicate_rows(_facts(spark, base))
 
 
+def redelivered_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    return ops.redelivered_rows(_facts(spark, base))
+
+
+def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    return ops.late_arrival_profile(_facts(spark, base))
+
+
+def campaign_funnel_rates(spark: SparkSession, base: str) -> DataFrame:
+    return ops.campaign_funnel_rates(_facts(spark, base))
+
+
 def fact_value_quarantine(spark: SparkSession, base: str) -> DataFrame:
     result = quarantine_facts(_facts(spark, base), scratch.fresh_folder(spark, "quarantine"))
     return result.quarantined
