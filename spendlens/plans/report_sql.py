@@ -1,4 +1,4 @@
-"""Reference SQL for the table reports, one ``.sql`` file per report in ``sql/``.
+"""SQL statements of the table reports' results, one ``.sql`` file per report in ``sql/``.
 
 Each file states a report's result in plain SQL over views named after the tables (``ad_facts``,
 ``campaigns``, ``fact_csv_lines``, ``metrics_store``), in the DuckDB dialect, so tests can check
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Report name to SQL text, for every report that has a reference statement."""
+def report_sql() -> dict[str, str]:
+    """Report name to SQL text, for every report whose result a SQL statement can state."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Every table report against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Every table report against the SQL statement of its result, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from spendlens.plans import over_tables
-from spendlens.plans.reference_sql import reference_sql
+from spendlens.plans.report_sql import report_sql
 
 TABLES = ("ad_facts", "fact_csv_lines", "campaigns", "metrics_store")
-SQL = reference_sql()
+SQL = report_sql()
 NAMES = sorted(n for n in SQL if hasattr(over_tables, n))
 
 
@@ -39,7 +39,7 @@ def assert_same(got, want):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, small_dir, name):
+def test_report_matches_its_sql(spark, small_dir, name):
     got = [tuple(r) for r in getattr(over_tables, name)(spark, small_dir).collect()]
     assert_same(got, duck_rows(small_dir, SQL[name]))
 
@@ -48,7 +48,7 @@ ODD_NAMES = [n for n in NAMES if not n.startswith("synth")]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
-def test_report_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_report_matches_its_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-row tables")
