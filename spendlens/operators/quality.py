@@ -69,8 +69,10 @@ def usable_rows(facts: DataFrame) -> DataFrame:
 def unknown_campaign_rows(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaigns with performance rows but no catalogue entry: row count and exact spend.
 
-    The facts are aggregated per campaign before the anti-join, so the join sees one row per
-    campaign and a campaign with a huge share of rows cannot skew it.
+    The facts are aggregated per campaign before they meet the catalogue, so the join sees one
+    row per campaign and a campaign with a huge share of rows cannot skew it. It is written as a
+    left join keeping unmatched rows rather than an anti-join, which the optimizer would move
+    below the aggregate and run on every fact row.
     """
     require_columns(facts, ["campaign_id", "cost_eur"])
     per_campaign = (
@@ -81,8 +83,11 @@ def unknown_campaign_rows(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
             euros(F.sum(whole_cents("cost_eur"))).alias("total_cost_eur"),
         )
     )
-    known = campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull())
-    return per_campaign.join(known, "campaign_id", "left_anti")
+    known = campaigns.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", F.lit(True).alias("known")
+    )
+    matched = per_campaign.join(known, "campaign_id", "left")
+    return matched.where(F.col("known").isNull()).select("campaign_id", "rows", "total_cost_eur")
 
 
 # Columns that describe a delivered row's content, as opposed to its arrival.
