@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators.efficiency import DEFAULT_ALERT_PCT, DEFAULT_THRESHOLD, portfolio_summary
 from spendlens.operators.metrics import campaign_totals, with_cost_per_conversion
+from spendlens.sources.inputs import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def start_efficiency_summary(
 ) -> StreamingQuery:
     """Start the running portfolio summary; one summary row per micro-batch goes to ``summaries``."""
     totals = campaign_totals(facts)
-    state = {"alert": None}
+    state = {"alert": _last_alert(facts.sparkSession, summaries)}
 
     def summarise(all_totals: DataFrame, epoch: int) -> None:
         row = portfolio_summary(with_cost_per_conversion(all_totals), threshold, alert_pct).first()
@@ -115,6 +116,14 @@ def start_efficiency_summary(
     return _start(totals, "complete", checkpoint, summarise, available_now, "efficiency_summary")
 
 
+def _last_alert(spark: SparkSession, summaries: str) -> bool | None:
+    """The alert of the newest summary already written, so a restarted job notices a change."""
+    if not path_exists(spark, summaries):
+        return None
+    row = latest_summary(spark, summaries).first()
+    return None if row is None else row["alert"]
+
+
 def latest_summary(spark: SparkSession, summaries: str) -> DataFrame:
     """The most recent summary row written by ``start_efficiency_summary``."""
     rows = spark.read.parquet(summaries)

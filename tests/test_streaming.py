@@ -70,3 +70,23 @@ def test_stream_summary_equals_batch_summary(spark, tmp_path):
         everything = everything.unionByName(chunk)
     assert rows(latest_summary(spark, summaries)) == rows(portfolio_summary(campaign_metrics(everything)))
     assert spark.read.parquet(summaries).where(F.col("total") > 0).count() == 2
+
+
+def test_summary_signals_when_the_alert_turns_off(spark, tmp_path, caplog):
+    source = str(tmp_path / "source")
+    flagged = [(1, 50.0, 1, None)]
+    efficient = [(i, 1.0, 1, None) for i in range(2, 100)]
+    spark.createDataFrame(flagged, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    schema = spark.read.parquet(source).schema
+    summaries, checkpoint = str(tmp_path / "summary"), str(tmp_path / "ck")
+    start_efficiency_summary(
+        read_fact_stream(spark, source, schema, files_per_batch=1), summaries, checkpoint, available_now=True
+    ).awaitTermination()
+    assert latest_summary(spark, summaries).first()["alert"] is True
+    spark.createDataFrame(efficient, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    with caplog.at_level("WARNING", logger="spendlens.streaming.metrics"):
+        start_efficiency_summary(
+            read_fact_stream(spark, source, schema, files_per_batch=1), summaries, checkpoint, available_now=True
+        ).awaitTermination()
+    assert latest_summary(spark, summaries).first()["alert"] is False
+    assert any("turned off" in r.getMessage() for r in caplog.records)
