@@ -1,18 +1,22 @@
 """Merging newly loaded facts into a persisted campaign-totals store kept as Parquet.
 
 Spark cannot overwrite a Parquet folder that the same plan reads, so a merge first writes the
-complete new store to a staging folder beside it, then replaces the store with that copy. The
-merge itself is idempotent (rows are new only if their batch is later than the stored one), so a
-run that failed before the replacement can simply be repeated. If a run failed while replacing,
-the store folder lacks Spark's ``_SUCCESS`` marker; the next run then restores it from the
-complete staging copy before merging.
+complete new store to a staging folder of its own beside the store, then replaces the store with
+that copy and removes the staging folder. The merge itself is idempotent (rows are new only if
+their batch is later than the stored one), so a run that failed before the replacement can simply
+be repeated. A run that failed while replacing leaves the store without Spark's ``_SUCCESS``
+marker and its complete staging folder behind; the next run restores the store from the newest
+such folder before merging, and leaves that folder in place.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators.merge import STORE_COLUMNS, merge_metrics
 from spendlens.operators.metrics import with_cost_per_conversion
@@ -20,15 +24,39 @@ from spendlens.sources.inputs import path_exists
 
 log = logging.getLogger(__name__)
 
-
-def _staging(store_path: str) -> str:
-    return store_path.rstrip("/") + "._merge_staging"
+STAGING_SUFFIX = ".merge-"
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def _newest_complete_staging(spark: SparkSession, store_path: str) -> str | None:
+    """The most recently written complete staging folder of an earlier merge of this store."""
+    pattern = f"{store_path.rstrip('/')}{STAGING_SUFFIX}*"
+    try:
+        files = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+        folders = (
+            files.groupBy(F.regexp_extract("path", "^(.*)/[^/]+$", 1).alias("folder"))
+            .agg(F.max("modificationTime").alias("written"))
+            .orderBy(F.col("written").desc())
+            .collect()
+        )
+    except AnalysisException:
+        return None
+    for row in folders:  # one row per earlier staging folder
+        if _complete(spark, row["folder"]):
+            return row["folder"]
+    return None
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this run created, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def merge_into_store(
     spark: SparkSession, store_path: str, facts: DataFrame, updated_at: Column | None = None
 ) -> DataFrame:
@@ -37,14 +65,17 @@ def merge_into_store(
     Only campaigns with new rows change (and get a new ``updated_at``); rows with a NULL campaign
     are left out. Returns the merged store as written, read back.
     """
-    staging = _staging(store_path)
-    if not _complete(spark, store_path) and _complete(spark, staging):
-        log.warning("store %s was left incomplete; restoring it from %s", store_path, staging)
-        spark.read.parquet(staging).select(*STORE_COLUMNS).write.mode("overwrite").parquet(store_path)
+    if not _complete(spark, store_path):
+        previous = _newest_complete_staging(spark, store_path)
+        if previous is not None:
+            log.warning("store %s was left incomplete; restoring it from %s", store_path, previous)
+            spark.read.parquet(previous).select(*STORE_COLUMNS).write.mode("overwrite").parquet(store_path)
+    staging = f"{store_path.rstrip('/')}{STAGING_SUFFIX}{uuid.uuid4().hex}"
     store = spark.read.parquet(store_path)
     merged = merge_metrics(store, facts, updated_at)
-    merged.select(*STORE_COLUMNS).write.mode("overwrite").parquet(staging)
+    merged.select(*STORE_COLUMNS).write.parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(store_path)
+    _remove_own_folder(spark, staging)
     log.info("merged new facts into %s", store_path)
     out = spark.read.parquet(store_path)
     return with_cost_per_conversion(out).select(

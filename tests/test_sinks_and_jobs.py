@@ -185,3 +185,18 @@ def test_merge_into_store_is_idempotent(spark, tmp_path):
     second = rows(merge_into_store(spark, path, facts).drop("updated_at"))
     assert first == second
     assert first == [(1, Decimal("13.00"), 3, 6, 13.0 / 3), (2, Decimal("2.00"), 1, 6, 2.0)]
+
+
+def test_merge_recovers_a_store_left_incomplete(spark, tmp_path):
+    path = str(tmp_path / "store")
+    spark.createDataFrame([(1, Decimal("10.00"), 2, 5, dt.datetime(2025, 1, 1))], STORE).write.parquet(path)
+    facts = spark.createDataFrame([(1, 3.0, 1, 6)], FACTS)
+    # A run that wrote its staging copy but failed while replacing the store.
+    staged = merge_metrics(spark.read.parquet(path), facts).drop("cost_per_conversion_eur")
+    staged.write.parquet(path + ".merge-earlier")
+    spark.createDataFrame([(9, Decimal("1.00"), 1, 1, dt.datetime(2025, 1, 1))], STORE).write.mode("overwrite").parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    merged = rows(merge_into_store(spark, path, facts).drop("updated_at"))
+    assert merged == [(1, Decimal("13.00"), 3, 6, 13.0 / 3)]
+    leftovers = sorted(p.name for p in tmp_path.iterdir())
+    assert leftovers == ["store", "store.merge-earlier"]
