@@ -28,15 +28,18 @@ def to_cents(cost: Column | str) -> Column:
 def whole_cents(cost: Column | str) -> Column:
     """A cost as a BIGINT number of cents, rounded half away from zero; NULL when unusable.
 
-    For doubles, ``round(cost, 2)`` rounds the shortest decimal form of the value exactly as a cast
-    to DECIMAL(18, 2) does, and scaling that by 100 and rounding again recovers the integer exactly
-    while it stays below 2^52 cents. Larger amounts take the slower decimal cast. NULL, NaN,
-    infinite and out-of-range costs (beyond DECIMAL(18, 2)) give NULL.
+    The rounding is that of a cast to DECIMAL(18, 2), which rounds the shortest decimal form of a
+    double. Most amounts take a fast path: below 10 million euros, ``cost * 100`` is within 2e-7
+    of the exact decimal value times 100, so when it lies more than 1e-6 from a half cent, rounding
+    it to the nearest integer gives the same cents. The rest (amounts on or near a half cent, huge
+    amounts, NaN and infinities) take the exact decimal cast; unusable values give NULL.
     """
     col = F.col(cost) if isinstance(cost, str) else cost
-    fast = F.round(F.round(col, 2) * F.lit(100), 0)
-    exact = col.try_cast(COST_TYPE) * F.lit(100)
-    return F.when(F.abs(col) < F.lit(1e13), fast.try_cast("bigint")).otherwise(exact.try_cast("bigint"))
+    scaled = col * F.lit(100)
+    clear_of_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) > F.lit(1e-6)
+    fast = (F.abs(col) < F.lit(1e7)) & clear_of_half
+    exact = (col.try_cast(COST_TYPE) * F.lit(100)).try_cast("bigint")
+    return F.when(fast, F.rint(scaled).cast("bigint")).otherwise(exact)
 
 
 def euros(total_cents: Column | str) -> Column:

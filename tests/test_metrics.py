@@ -148,6 +148,8 @@ def test_whole_cents_round_like_a_decimal_cast(spark):
     values = [0.125, -0.125, 2.675, 1.005, -1.005, 0.0, -0.0, 1e15 + 0.5, 123456789.995, float("inf"), float("nan"), None]
     values += [rng.uniform(-1e6, 1e6) for _ in range(3000)]
     values += [round(rng.uniform(-1e4, 1e4), 3) for _ in range(3000)]
+    values += [rng.randint(-10**9, 10**9) / 1000 + 0.0005 for _ in range(3000)]  # near half cents
+    values += [rng.randint(-10**12, 10**12) / 100 for _ in range(1000)]  # whole cents, large amounts
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = df.select(
         euros(whole_cents("x")).alias("fast"), F.col("x").try_cast("decimal(18,2)").alias("exact")
