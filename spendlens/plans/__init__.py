@@ -1,6 +1,6 @@
 """Jobs that read, compute and write: reports, ingestion, synthetic data, store merges."""
 
-from spendlens.plans.ingest import IngestResult, csv_to_fact_table
+from spendlens.plans.ingest import IngestResult, csv_to_fact_table, quarantine_csv_lines
 from spendlens.plans.quarantine import QuarantineResult, quarantine_facts
 from spendlens.plans.report import (
     ReportResult,
@@ -19,6 +19,7 @@ __all__ = [
     "csv_to_fact_table",
     "efficiency_report",
     "merge_into_store",
+    "quarantine_csv_lines",
     "quarantine_facts",
     "report_from_metrics",
     "synthetic_facts_export",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.schema import FACT_COLUMNS
-from spendlens.sources.csv_lines import missing_by_file, tagged_lines
+from spendlens.sources.csv_lines import malformed_csv_lines, missing_by_file, tagged_lines
 
 log = logging.getLogger(__name__)
 
@@ -70,3 +70,13 @@ def csv_to_fact_table(
         quarantine=spark.read.parquet(quarantine_path),
         rejected=spark.read.parquet(rejected_path),
     )
+
+
+def quarantine_csv_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write every data line that breaks a parsing rule, with file, line number, reason and raw
+    text, to ``quarantine_path`` (replacing it); return the written table.
+
+    Good lines are not kept anywhere, so this is one pass that parses each line once.
+    """
+    malformed_csv_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    return lines.sparkSession.read.parquet(quarantine_path)

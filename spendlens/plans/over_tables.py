@@ -16,6 +16,7 @@ from spendlens import operators as ops
 from spendlens.functions.text import normalize_name
 from spendlens.plans import scratch
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
+from spendlens.plans.ingest import quarantine_csv_lines
 from spendlens.plans.quarantine import quarantine_facts
 from spendlens.plans.report import table_efficiency_report as table_report
 from spendlens.plans.synthetic import synthetic_facts_export as export_synthetic
@@ -179,7 +180,8 @@ def csv_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return csv_lines.malformed_csv_lines(_lines(spark, base)).select("file_name", "line_no", "reason")
+    written = quarantine_csv_lines(_lines(spark, base), scratch.fresh_folder(spark, "bad-lines"))
+    return written.select("file_name", "line_no", "reason")
 
 
 def input_guard(spark: SparkSession, base: str) -> DataFrame:
