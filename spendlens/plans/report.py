@@ -69,7 +69,11 @@ def report_from_metrics(
         for row in preview:
             log.info("worst #%d: %s", row["rank"], row.asDict())
         if summary["alert"]:
-            log.warning("inefficient share %.2f%% reached the alert level of %s%%", summary["inefficient_pct"], alert_pct)
+            log.warning(
+                "inefficient share %.2f%% reached the alert level of %s%%",
+                summary["inefficient_pct"],
+                alert_pct,
+            )
         else:
             log.info("inefficient share is tolerable (below %s%%)", alert_pct)
         exported = report_rows(cached, threshold, only_inefficient)

@@ -142,10 +142,9 @@ def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each file's header to its data lines.
 
     The header table has one row per file (its name and a few integers). When its measured size
-    is within
-    ``BROADCAST_LIMIT_BYTES`` it is broadcast, so the data lines are not shuffled at all. Beyond
-    that, data lines get a salt from their line number and the headers are copied once per salt
-    value, so one very large file is spread over ``SALT_BUCKETS`` reducers.
+    is within ``BROADCAST_LIMIT_BYTES`` it is broadcast, so the data lines are not shuffled at all.
+    Beyond that, data lines get a salt from their line number and the headers are copied once per
+    salt value, so one very large file is spread over ``SALT_BUCKETS`` reducers.
     """
     size = headers.agg(
         F.coalesce(F.sum(F.length("file_name") + 64), F.lit(0))

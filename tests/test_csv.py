@@ -14,6 +14,7 @@ from spendlens.sources import (
     scan_csv_lines,
 )
 from spendlens.schema import FACT_COLUMNS
+from spendlens.sources import csv_lines
 
 HEADER = "campaign_id,campaign_name,channel,impressions,clicks,conversions,cost_eur,date"
 
@@ -185,3 +186,24 @@ def test_guard_inputs(spark, tmp_path):
     assert got == {"data.csv": (True, 1), "empty.csv": (False, 0), "missing_input": (False, None)}
     with pytest.raises(FileNotFoundError):
         guard_inputs(spark, inputs, missing_ok=False)
+
+
+def test_salted_header_join_gives_the_same_rows(spark, monkeypatch):
+    broadcast = sorted(tuple(r) for r in scan_csv_lines(lines_df(spark)).collect())
+    monkeypatch.setattr(csv_lines, "BROADCAST_LIMIT_BYTES", -1)
+    salted = scan_csv_lines(lines_df(spark))
+    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in salted.collect()) == broadcast
+
+
+def test_line_numbers_without_broadcasting_block_offsets(spark, tmp_path, monkeypatch):
+    body = [HEADER] + [f"{i},n,Search,1,1,1,1.00,2024-01-01" for i in range(2000)]
+    (tmp_path / "a.csv").write_text("\n".join(body) + "\n", encoding="utf-8")
+    monkeypatch.setattr(csv_lines, "BROADCAST_BLOCKS", 0)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = sorted((r["line_no"], r["line"]) for r in read_csv_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(body, start=1))
