@@ -61,6 +61,7 @@ def parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="efficiency report over headered CSV exports")
     report.add_argument("--input", required=True, nargs="+", help="CSV files, folders or globs")
     report.add_argument("--missing-ok", action="store_true", help="skip absent inputs")
+    report.add_argument("--strict", action="store_true", help="fail on lines that cannot be read")
     report_flags(report)
 
     generate = sub.add_parser("generate", help="write synthetic campaign facts as CSV")
@@ -85,7 +86,8 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "report":
             result = efficiency_report(
-                spark, args.input, args.prefix, args.run_id, args.missing_ok, **_report_options(args)
+                spark, args.input, args.prefix, args.run_id, args.missing_ok, args.strict,
+                **_report_options(args),
             )
             _print_summary(result)
         elif args.command == "generate":

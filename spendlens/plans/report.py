@@ -26,7 +26,12 @@ from spendlens.operators.efficiency import (
 from spendlens.operators.metrics import campaign_metrics
 from spendlens.schema import REQUIRED_COLUMNS, require_columns
 from spendlens.sinks.files import new_run_id, read_report, write_report
-from spendlens.sources.csv_lines import missing_by_file, read_csv_lines, scan_csv_lines
+from spendlens.sources.csv_lines import (
+    malformed_csv_lines,
+    missing_by_file,
+    read_csv_lines,
+    scan_csv_lines,
+)
 from spendlens.sources.inputs import path_exists
 
 log = logging.getLogger(__name__)
@@ -96,15 +101,17 @@ def efficiency_report(
     prefix: str,
     run_id: str | None = None,
     missing_ok: bool = False,
+    strict: bool = False,
     **options,
 ) -> ReportResult:
     """The report job over headered CSV exports.
 
     Fails with ``ValueError`` naming the missing columns when any file's header lacks
     ``campaign_id``, ``cost_eur`` or ``conversions``, and writes nothing. An absent input raises
-    ``FileNotFoundError`` unless ``missing_ok``; absent or empty inputs write nothing. Campaign ids
-    stay text, as exported. The input lines are read from storage once and kept for the header
-    check and the metrics.
+    ``FileNotFoundError`` unless ``missing_ok``; absent or empty inputs write nothing. Unreadable
+    values are read as NULL, or with ``strict`` the job fails on the first lines that break a
+    parsing rule. Campaign ids stay text, as exported. The input lines are read from storage once
+    and kept for the checks and the metrics.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     absent = [p for p in path_list if not path_exists(spark, p)]
@@ -123,6 +130,11 @@ def efficiency_report(
             names = sorted({c for row in bad for c in row["missing_columns"]})
             files = [row["file_name"] for row in bad[:5]]
             raise ValueError(f"Missing required columns: {names} in {files}")
+        if strict:
+            broken = malformed_csv_lines(lines).limit(5).collect()
+            if broken:
+                where = [f"{r['file_name']}:{r['line_no']} ({r['reason']})" for r in broken]
+                raise ValueError(f"Unreadable CSV lines: {', '.join(where)}")
         facts = scan_csv_lines(lines)
         return report_from_metrics(campaign_metrics(facts), prefix, run_id, **options)
     finally:

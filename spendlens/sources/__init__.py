@@ -7,6 +7,7 @@ from spendlens.sources.csv_lines import (
     header_check,
     malformed_csv_lines,
     missing_by_file,
+    read_csv_facts,
     read_csv_lines,
     scan_csv_lines,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "missing_by_file",
     "name_pool",
     "path_exists",
+    "read_csv_facts",
     "read_csv_lines",
     "scan_csv_lines",
     "synthetic_campaigns",

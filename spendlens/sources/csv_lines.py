@@ -252,3 +252,8 @@ def malformed_csv_lines(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).select(
         "file_name", "line_no", F.explode(first_problem).alias("reason"), "line"
     )
+
+
+def read_csv_facts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed campaign fact rows from headered CSV export files, as ``scan_csv_lines`` reads them."""
+    return scan_csv_lines(read_csv_lines(spark, paths))

@@ -14,7 +14,7 @@ from spendlens.plans import (
 )
 from spendlens.operators.merge import merge_metrics
 from spendlens.sinks import read_report, write_facts, write_report
-from spendlens.sources import read_csv_lines, scan_csv_lines
+from spendlens.sources import read_csv_facts, read_csv_lines, scan_csv_lines
 
 from tests.conftest import rows
 from tests.test_csv import FILES, lines_df
@@ -200,3 +200,19 @@ def test_merge_recovers_a_store_left_incomplete(spark, tmp_path):
     assert merged == [(1, Decimal("13.00"), 3, 6, 13.0 / 3)]
     leftovers = sorted(p.name for p in tmp_path.iterdir())
     assert leftovers == ["store", "store.merge-earlier"]
+
+
+def test_strict_report_fails_on_unreadable_lines(spark, tmp_path):
+    lines = [HEADER, "1,a,Search,1,1,1,oops,2024-01-01", "2,b,Search,1,1,1,2.00,2024-01-01"]
+    src = write_files(tmp_path / "in", {"a.csv": lines})
+    with pytest.raises(ValueError, match=r"a.csv:2 \(number\)"):
+        efficiency_report(spark, src, str(tmp_path) + "/rep/", "r1", strict=True)
+    assert not os.path.exists(tmp_path / "rep")
+    lenient = efficiency_report(spark, src, str(tmp_path) + "/rep/", "r1", threshold=0.5)
+    assert lenient.summary["total"] == 2
+
+
+def test_read_csv_facts(spark, tmp_path):
+    src = write_files(tmp_path / "in", {"a.csv": [HEADER, "007,a,Search,1,1,5.0,2.005,2024-01-01"]})
+    (row,) = read_csv_facts(spark, src).collect()
+    assert (row["campaign_id"], row["conversions"], row["cost_eur"]) == ("007", 5, Decimal("2.01"))
