@@ -115,9 +115,22 @@ def missing_by_file(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     )
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when they arrive in fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound; one small export file is read as a single split and would otherwise be
+    parsed by one task. Large inputs already arrive in many more splits than cores and are left
+    as they are, so they are never shuffled for this.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines: after line 1 and not blank, with ``text`` cleaned and split into ``fields``."""
-    cleaned = _cleaned(lines.where(F.col("line_no") > 1))
+    cleaned = _cleaned(spread_for_parsing(lines.where(F.col("line_no") > 1)))
     return cleaned.where(F.col("text") != "").select(
         "file_name", "line_no", "line", cf.split_fields(F.col("text")).alias("fields")
     )
