@@ -51,7 +51,9 @@ def name_pool(
 
     The candidates with the smallest seeded hash are taken (a top-k, so no task holds more than the
     pool); when there are fewer candidates than entries they repeat in order. The same catalogue
-    and seed give the same pool. Raises ``ValueError`` when no candidate exists.
+    and seed give the same pool. Raises ``ValueError`` when no candidate exists. A pool of up to
+    ``INLINE_POOL_LIMIT`` entries is chosen in one job and returned as a small local table; a
+    larger one stays distributed.
     """
     entries = min(int(size), int(rows)) if rows is not None else int(size)
     if entries < 1:
@@ -59,13 +61,19 @@ def name_pool(
     keyed = name_candidates(campaigns).withColumn("key", draw(seed, "name_pool", "campaign_name"))
     order = [F.col("key"), F.col("campaign_name")]
     chosen = keyed.orderBy(*order).limit(entries)
+    spark = campaigns.sparkSession
+    if entries <= INLINE_POOL_LIMIT:
+        names = [r["campaign_name"] for r in chosen.select("campaign_name").collect()]
+        if not names:
+            raise ValueError("no campaign names to build the name pool from")
+        pool = [(i, names[i % len(names)]) for i in range(entries)]
+        return spark.createDataFrame(pool, "pool_index int, campaign_name string")
     ranked = chosen.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).alias("rank"), "campaign_name"
     )
     found = ranked.count()
     if found == 0:
         raise ValueError("no campaign names to build the name pool from")
-    spark = campaigns.sparkSession
     slots = spark.range(entries).select(
         F.col("id").cast("int").alias("pool_index"), (F.col("id") % found).alias("rank")
     )
