@@ -2,6 +2,8 @@ import random
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import euros, whole_cents
@@ -155,3 +157,43 @@ def test_whole_cents_round_like_a_decimal_cast(spark):
         euros(whole_cents("x")).alias("fast"), F.col("x").try_cast("decimal(18,2)").alias("exact")
     ).collect()
     assert all(r["fast"] == r["exact"] for r in got)
+
+
+def brute_metrics(rows):
+    """Per-campaign totals and ratio computed in plain Python with exact cents."""
+    out = {}
+    for cid, cost, conv in rows:
+        cents, n = out.get(cid, (None, None))
+        if cost is not None and cost == cost:  # NaN is unusable
+            c = Decimal(repr(cost)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+            cents = (cents or 0) + int(c * 100)
+        if conv is not None:
+            n = (n or 0) + conv
+        out[cid] = (cents, n)
+    result = {}
+    for cid, (cents, n) in out.items():
+        total = None if cents is None else Decimal(cents) / 100
+        ratio = float(total) / n if (n is not None and n > 0 and total is not None) else None
+        result[cid] = (total, n, ratio)
+    return result
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", "c", None]),
+            st.one_of(st.none(), st.just(float("nan")), st.integers(-10**6, 10**7).map(lambda c: c / 1000)),
+            st.one_of(st.none(), st.integers(-3, 50)),
+        ),
+        max_size=60,
+    )
+)
+def test_metrics_match_brute_force(spark, rows):
+    got = {r[0]: (r[1], r[2], r[3]) for r in campaign_metrics(spark.createDataFrame(rows, FACTS)).collect()}
+    want = brute_metrics(rows)
+    assert got.keys() == want.keys()
+    for cid, (total, n, ratio) in want.items():
+        g_total, g_n, g_ratio = got[cid]
+        assert (g_total, g_n) == (total, n)
+        assert (g_ratio is None and ratio is None) or g_ratio == pytest.approx(ratio, rel=1e-12)
