@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,14 +19,15 @@ GUARD_SCHEMA = T.StructType(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Spark can find ``path`` (a file, folder or glob with matches)."""
-    try:
-        spark.read.format("binaryFile").load(path).schema  # resolving the relation lists the path
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return False
-        raise
-    return True
+    """Whether ``path`` (a file, folder or glob with matches) exists on the cluster's file system.
+
+    One metadata call through Hadoop's ``FileSystem.globStatus``; a folder's files are not listed.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(hadoop_path)
+    return matches is not None and len(matches) > 0
 
 
 def absent_inputs(spark: SparkSession, names: Sequence[str], missing_ok: bool = True) -> DataFrame:
