@@ -53,114 +53,142 @@ def _metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def campaign_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Spend (exact cents) and conversions per campaign over every fact row."""
     return ops.campaign_totals(_facts(spark, base))
 
 
 def cost_per_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign totals plus cost per conversion, NULL unless conversions are positive."""
     return _metrics(spark, base)
 
 
 def inefficient_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Campaigns above 10 EUR per conversion."""
     return ops.inefficient(_metrics(spark, base), THRESHOLD)
 
 
 def report_scope(spark: SparkSession, base: str) -> DataFrame:
+    """The export when it is not limited to flagged campaigns: every campaign's metrics."""
     return ops.report_rows(_metrics(spark, base), THRESHOLD, only_inefficient=False)
 
 
 def inefficiency_counts(spark: SparkSession, base: str) -> DataFrame:
+    """All campaigns and those above the threshold, in one row."""
     return ops.inefficiency_counts(_metrics(spark, base), THRESHOLD)
 
 
 def inefficiency_share(spark: SparkSession, base: str) -> DataFrame:
+    """Flagged campaigns as a percentage of all campaigns."""
     return ops.inefficiency_share(_metrics(spark, base), THRESHOLD)
 
 
 def inefficiency_alert(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the flagged share reaches 2.5 percent."""
     return ops.inefficiency_alert(_metrics(spark, base), THRESHOLD, ALERT_PCT)
 
 
 def portfolio_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Campaigns, flagged campaigns, flagged share and alert in one row."""
     return ops.portfolio_summary(_metrics(spark, base), THRESHOLD, ALERT_PCT)
 
 
 def worst_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """The ten flagged campaigns with the highest cost per conversion, ranked."""
     return ops.worst(_metrics(spark, base), THRESHOLD, K)
 
 
 def channel_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, conversions, distinct campaigns and cost per conversion per channel."""
     return ops.channel_efficiency(_facts(spark, base))
 
 
 def daily_campaign_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign metrics per campaign and activity day."""
     return ops.daily_campaign_metrics(_facts(spark, base))
 
 
 def daily_portfolio_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The portfolio summary per activity day."""
     daily = ops.daily_campaign_metrics(_facts(spark, base))
     return ops.daily_portfolio_summary(daily, THRESHOLD, ALERT_PCT)
 
 
 def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The portfolio summary at 5, 7.5, 10, 15 and 20 EUR per conversion."""
     return ops.threshold_sweep(_metrics(spark, base), SWEEP, ALERT_PCT)
 
 
 def alert_threshold_search(spark: SparkSession, base: str) -> DataFrame:
+    """The lowest threshold at which the flagged share stays below the alert."""
     return ops.alert_threshold_search(_metrics(spark, base), ALERT_PCT)
 
 
 def metrics_as_of_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign metrics over the rows loaded up to batch 20250630."""
     return ops.metrics_as_of_batch(_facts(spark, base), AS_OF_BATCH)
 
 
 def alert_history(spark: SparkSession, base: str) -> DataFrame:
+    """The portfolio summary after every load batch."""
     return ops.alert_history(_facts(spark, base), THRESHOLD, ALERT_PCT)
 
 
 def approx_cpc_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of cost per conversion across campaigns."""
     return ops.cost_per_conversion_quantiles(_metrics(spark, base))
 
 
 def approx_campaign_count(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct campaigns per channel and overall."""
     return ops.campaign_count_estimate(_facts(spark, base))
 
 
 def duplicate_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows delivered more than once, with their number of copies."""
     return ops.duplicate_rows(_facts(spark, base))
 
 
 def redelivered_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Row contents delivered again in later load batches."""
     return ops.redelivered_rows(_facts(spark, base))
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per load batch and how late they arrived after their activity day."""
     return ops.late_arrival_profile(_facts(spark, base))
 
 
 def campaign_funnel_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through and conversion rates per campaign."""
     return ops.campaign_funnel_rates(_facts(spark, base))
 
 
 def fact_value_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows that cannot be attributed or measured, written aside with a reason."""
     result = quarantine_facts(_facts(spark, base), scratch.fresh_folder(spark, "quarantine"))
     return result.quarantined
 
 
 def unknown_campaign_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and spend of campaigns missing from the catalogue."""
     return ops.unknown_campaign_rows(_facts(spark, base), table(spark, base, "campaigns"))
 
 
 def named_inefficient_report(spark: SparkSession, base: str) -> DataFrame:
-    return ops.named_inefficient_report(_metrics(spark, base), table(spark, base, "campaigns"), THRESHOLD)
+    """Flagged campaigns with their normalised catalogue name, channel and account."""
+    campaigns = table(spark, base, "campaigns")
+    return ops.named_inefficient_report(_metrics(spark, base), campaigns, THRESHOLD)
 
 
 def worst_campaigns_per_channel(spark: SparkSession, base: str) -> DataFrame:
+    """The ten worst flagged campaigns within each catalogue channel."""
     return ops.worst_campaigns_per_channel(
         _metrics(spark, base), table(spark, base, "campaigns"), THRESHOLD, K
     )
 
 
 def normalize_names(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue names with commas and full stops removed, spaces and hyphens as underscores."""
     campaigns = table(spark, base, "campaigns")
     return campaigns.select(
         "campaign_id", "campaign_name", normalize_name("campaign_name").alias("normalized_name")
@@ -172,14 +200,17 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file and required column: whether the header names it."""
     return csv_lines.header_check(_lines(spark, base))
 
 
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Typed fact rows from every CSV export line, bound by each file's header."""
     return csv_lines.scan_csv_lines(_lines(spark, base))
 
 
 def csv_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """CSV data lines that break a parsing rule, written aside with a reason."""
     written = quarantine_csv_lines(_lines(spark, base), scratch.fresh_folder(spark, "bad-lines"))
     return written.select("file_name", "line_no", "reason")
 
@@ -187,28 +218,33 @@ def csv_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
 def input_guard(spark: SparkSession, base: str) -> DataFrame:
     """Data-line counts per export file, plus the absent input ``missing_input``."""
     present = csv_lines.data_line_counts(_lines(spark, base))
-    absent = guard_inputs(spark, {"missing_input": f"{base.rstrip('/')}/missing_input"}, missing_ok=True)
+    missing = {"missing_input": f"{base.rstrip('/')}/missing_input"}
+    absent = guard_inputs(spark, missing, missing_ok=True)
     return present.unionByName(absent)
 
 
 def csv_to_fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """CSV exports ingested into a date-partitioned Parquet table, read back."""
     out = scratch.fresh_folder(spark, "ingest")
     result = ingest_csv(_lines(spark, base), f"{out}/facts", f"{out}/quarantine", f"{out}/rejected")
     return result.facts
 
 
 def report_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The flagged campaigns written as one headered CSV part, read back."""
     flagged = ops.inefficient(_metrics(spark, base), THRESHOLD)
     folder = write_report(flagged, scratch.fresh_folder(spark, "report") + "/run_")
     return read_report(spark, folder, flagged.schema)
 
 
 def facts_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Every fact row written as headered CSV; rows and bytes written."""
     rows, size = write_facts(_facts(spark, base), scratch.fresh_folder(spark, "facts"))
     return spark.createDataFrame([(rows, size)], "rows bigint, bytes bigint")
 
 
 def table_efficiency_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole report job over the fact table; the exported rows, read back."""
     result = table_report(
         _facts(spark, base), scratch.fresh_folder(spark, "report") + "/run_",
         threshold=THRESHOLD, alert_pct=ALERT_PCT, k=K,
@@ -223,10 +259,12 @@ def _synthetic_rows(spark: SparkSession, base: str) -> int:
 
 
 def synth_name_pool(spark: SparkSession, base: str) -> DataFrame:
+    """The pool of 100 catalogue names synthetic rows draw from (seed 42)."""
     return name_pool(table(spark, base, "campaigns"), POOL_SIZE, _synthetic_rows(spark, base), SEED)
 
 
 def synth_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic facts, 100 rows per catalogue campaign (seed 42, end date 2025-01-01)."""
     campaigns = table(spark, base, "campaigns")
     rows = _synthetic_rows(spark, base)
     pool = name_pool(campaigns, POOL_SIZE, rows, SEED)
@@ -234,22 +272,28 @@ def synth_campaigns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def synth_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic names and channels."""
     return synth_campaigns(spark, base).select("campaign_id", "campaign_name", "channel")
 
 
 def synth_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return synth_campaigns(spark, base).select("campaign_id", "impressions", "clicks", "conversions")
+    """Synthetic impressions, clicks and conversions."""
+    funnel = ["campaign_id", "impressions", "clicks", "conversions"]
+    return synth_campaigns(spark, base).select(*funnel)
 
 
 def synth_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic spend in whole cents."""
     return synth_campaigns(spark, base).select("campaign_id", "cost_eur")
 
 
 def synth_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic activity days."""
     return synth_campaigns(spark, base).select("campaign_id", "date")
 
 
 def synthetic_facts_export(spark: SparkSession, base: str) -> DataFrame:
+    """Synthetic facts written as headered CSV, read back."""
     result = export_synthetic(
         table(spark, base, "campaigns"),
         scratch.fresh_folder(spark, "synthetic"),
@@ -262,6 +306,7 @@ def synthetic_facts_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def synthetic_report(spark: SparkSession, base: str) -> DataFrame:
+    """The report job over freshly written synthetic facts; the exported rows."""
     out = scratch.fresh_folder(spark, "synthetic")
     result = report_synthetic(
         spark,
