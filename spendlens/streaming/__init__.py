@@ -4,6 +4,7 @@ from spendlens.streaming.metrics import (
     current_metrics,
     latest_summary,
     read_fact_stream,
+    snapshot_metrics,
     start_campaign_metrics,
     start_efficiency_summary,
 )
@@ -12,6 +13,7 @@ __all__ = [
     "current_metrics",
     "latest_summary",
     "read_fact_stream",
+    "snapshot_metrics",
     "start_campaign_metrics",
     "start_efficiency_summary",
 ]

@@ -8,7 +8,8 @@ A checkpoint folder makes a stopped job resume exactly where it left off.
 * ``start_campaign_metrics`` emits, per micro-batch, the campaigns whose totals changed (update
   mode) into a changelog folder with one sub-folder per batch; rewriting a batch's folder on a
   retry replaces it, so the changelog never double-counts. ``current_metrics`` reads the latest
-  row per campaign from it.
+  row per campaign from it; ``snapshot_metrics`` writes that state down from time to time so
+  readers only scan the micro-batches after the newest snapshot.
 * ``start_efficiency_summary`` recomputes the summary from the full set of campaign totals after
   every micro-batch (complete mode: one row per campaign, not per fact), appends it to a summary
   folder, and logs when the alert turns on or off.
@@ -71,13 +72,38 @@ def start_campaign_metrics(
     return _start(totals, "update", checkpoint, write_changes, available_now, "campaign_metrics")
 
 
-def current_metrics(spark: SparkSession, changelog: str) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot under ``snapshots`` and the micro-batch it covers, or (None, -1)."""
+    if not snapshots or not path_exists(spark, snapshots):
+        return None, -1
+    taken = spark.read.parquet(snapshots)
+    through = taken.agg(F.max("through_epoch")).first()[0]
+    if through is None:
+        return None, -1
+    return taken.where(F.col("through_epoch") == F.lit(through)), int(through)
+
+
+def current_metrics(spark: SparkSession, changelog: str, snapshots: str | None = None) -> DataFrame:
     """The latest totals and cost per conversion of every campaign recorded in ``changelog``.
 
     A campaign has at most one row per micro-batch, so picking its latest costs one aggregate over
-    rows per (campaign, batch), however many facts the campaign has.
+    rows per (campaign, batch), however many facts the campaign has. With ``snapshots`` (written
+    by ``snapshot_metrics``), only the newest snapshot and the micro-batches after it are read;
+    the epoch filter prunes older changelog folders.
     """
-    changes = spark.read.parquet(changelog)
+    snapshot, through = _latest_snapshot(spark, snapshots)
+    changes = spark.read.parquet(changelog).select(
+        "campaign_id", "total_cost_eur", "total_conversions", "epoch"
+    )
+    if snapshot is not None:
+        changes = changes.where(F.col("epoch") > F.lit(through)).unionByName(
+            snapshot.select(
+                "campaign_id",
+                "total_cost_eur",
+                "total_conversions",
+                F.col("through_epoch").cast(changes.schema["epoch"].dataType).alias("epoch"),
+            )
+        )
     latest = changes.groupBy("campaign_id").agg(
         F.max_by(F.struct("total_cost_eur", "total_conversions"), F.col("epoch")).alias("last")
     )
@@ -86,6 +112,20 @@ def current_metrics(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
+def snapshot_metrics(spark: SparkSession, changelog: str, snapshots: str) -> int:
+    """Write the current metrics of every campaign as a new snapshot; return the batch it covers.
+
+    Each snapshot goes to its own folder ``through_epoch=<n>`` under ``snapshots``, so readers
+    keep working while it is written and a failed snapshot is simply ignored.
+    """
+    through = spark.read.parquet(changelog).agg(F.max("epoch")).first()[0]
+    if through is None:
+        return -1
+    current = current_metrics(spark, changelog, snapshots)
+    current.write.mode("overwrite").parquet(f"{snapshots}/through_epoch={int(through)}")
+    return int(through)
+
+
 def start_efficiency_summary(
     facts: DataFrame,
     summaries: str,

@@ -7,6 +7,7 @@ from spendlens.streaming import (
     current_metrics,
     latest_summary,
     read_fact_stream,
+    snapshot_metrics,
     start_campaign_metrics,
     start_efficiency_summary,
 )
@@ -90,3 +91,20 @@ def test_summary_signals_when_the_alert_turns_off(spark, tmp_path, caplog):
         ).awaitTermination()
     assert latest_summary(spark, summaries).first()["alert"] is False
     assert any("turned off" in r.getMessage() for r in caplog.records)
+
+
+def test_snapshots_bound_what_readers_scan(spark, tmp_path):
+    chunks = fact_chunks(spark, seed=12)
+    source, changes = str(tmp_path / "source"), str(tmp_path / "changes")
+    snapshots, checkpoint = str(tmp_path / "snapshots"), str(tmp_path / "ck")
+    schema = chunks[0].schema
+    everything = None
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.mode("append").parquet(source)
+        everything = chunk if everything is None else everything.unionByName(chunk)
+        stream = read_fact_stream(spark, source, schema, files_per_batch=1)
+        start_campaign_metrics(stream, changes, checkpoint, available_now=True).awaitTermination()
+        if i == 1:
+            assert snapshot_metrics(spark, changes, snapshots) == 1
+    assert rows(current_metrics(spark, changes, snapshots)) == rows(campaign_metrics(everything))
+    assert rows(current_metrics(spark, changes)) == rows(campaign_metrics(everything))
