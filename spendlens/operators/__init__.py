@@ -25,6 +25,7 @@ from spendlens.operators.metrics import (
     campaign_metrics,
     campaign_totals,
     channel_efficiency,
+    channel_spend_share,
     daily_campaign_metrics,
     metrics_as_of_batch,
     with_cost_per_conversion,
@@ -48,6 +49,7 @@ __all__ = [
     "campaign_metrics",
     "campaign_totals",
     "channel_efficiency",
+    "channel_spend_share",
     "cost_per_conversion_quantiles",
     "daily_campaign_metrics",
     "daily_portfolio_summary",

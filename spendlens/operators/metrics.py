@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import cost_per_conversion, euros, whole_cents
@@ -107,3 +107,51 @@ def campaign_funnel_rates(facts: DataFrame) -> DataFrame:
         F.when(F.col("impressions") > 0, F.col("clicks").cast("double") / F.col("impressions").cast("double")).alias("ctr"),
         F.when(F.col("clicks") > 0, F.col("conversions").cast("double") / F.col("clicks").cast("double")).alias("cvr"),
     )
+
+
+def channel_spend_share(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Per month and normalised channel: spend, spend of flagged campaigns, and their shares.
+
+    A campaign is flagged on its whole history (its overall cost per conversion is strictly above
+    ``threshold``); its spend then counts as flagged in every month and channel it ran in. NULL ids
+    form one campaign, NULL dates one month. ``spend_share_pct`` is the channel's part of the
+    month's spend, ``flagged_share_pct`` the flagged part of the channel's spend (NULL without
+    spend). The facts are totalled once per (campaign, month, channel); both the campaign flags and
+    the rollup read that table, so a campaign with a huge share of rows is combined map-side and
+    the flag join sees a bounded number of rows per campaign.
+    """
+    require_columns(facts, list(REQUIRED_COLUMNS) + ["channel", "date"])
+    parts = facts.groupBy(
+        "campaign_id",
+        F.trunc("date", "month").alias("month"),
+        normalize_channel("channel").alias("channel"),
+    ).agg(
+        F.sum(whole_cents("cost_eur")).alias("cents"),
+        F.sum("conversions").alias("conversions"),
+    )
+    per_campaign = parts.groupBy("campaign_id").agg(
+        euros(F.sum("cents")).alias("total_cost_eur"), F.sum("conversions").alias("total_conversions")
+    )
+    flags = with_cost_per_conversion(per_campaign).select(
+        F.col("campaign_id").alias("flag_id"),
+        F.coalesce(F.col(RATIO) > F.lit(float(threshold)), F.lit(False)).alias("flagged"),
+    )
+    tagged = parts.join(flags, parts["campaign_id"].eqNullSafe(flags["flag_id"]), "left")
+    rolled = tagged.groupBy("month", "channel").agg(
+        F.sum("cents").alias("cents"),
+        F.sum(F.when(F.col("flagged"), F.col("cents"))).alias("flagged_cents"),
+    )
+    month_total = F.sum("cents").over(Window.partitionBy("month"))
+    return rolled.select(
+        "month",
+        "channel",
+        euros("cents").alias("total_cost_eur"),
+        euros(F.coalesce(F.col("flagged_cents"), F.lit(0))).alias("flagged_cost_eur"),
+        F.when(month_total != 0, F.col("cents").cast("double") / month_total.cast("double") * F.lit(100.0)).alias(
+            "spend_share_pct"
+        ),
+        F.when(
+            F.col("cents") != 0,
+            F.coalesce(F.col("flagged_cents"), F.lit(0)).cast("double") / F.col("cents").cast("double") * F.lit(100.0),
+        ).alias("flagged_share_pct"),
+    )

@@ -102,6 +102,11 @@ def channel_efficiency(spark: SparkSession, base: str) -> DataFrame:
     return ops.channel_efficiency(_facts(spark, base))
 
 
+def channel_share_of_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and channel: spend, spend of campaigns flagged overall, and their shares."""
+    return ops.channel_spend_share(_facts(spark, base), THRESHOLD)
+
+
 def daily_campaign_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Campaign metrics per campaign and activity day."""
     return ops.daily_campaign_metrics(_facts(spark, base))

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from spendlens.operators import (
     campaign_funnel_rates,
+    channel_spend_share,
     duplicate_rows,
     late_arrival_profile,
     redelivered_rows,
@@ -74,3 +75,19 @@ def test_unknown_campaigns(spark):
     catalogue = spark.createDataFrame([(1, "a")], "campaign_id bigint, campaign_name string")
     got = [tuple(r) for r in unknown_campaign_rows(facts(spark, data), catalogue).collect()]
     assert got == [(7, 2, Decimal("2.50"))]
+
+
+def test_channel_spend_share(spark):
+    jan, feb = dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+    data = [
+        (1, "a", "Search", 1, 1, 1, 30.0, jan, T1, 1),  # campaign 1 overall: 40 EUR for 2 -> flagged
+        (1, "a", "video ", 1, 1, 1, 10.0, feb, T1, 1),
+        (2, "b", "Search", 1, 1, 10, 10.0, jan, T1, 1),  # 1 EUR per conversion
+        (None, "c", None, 1, 1, 0, 5.0, None, T1, 1),  # the NULL-id group never converts
+    ]
+    got = {(r["month"], r["channel"]): tuple(r)[2:] for r in channel_spend_share(facts(spark, data)).collect()}
+    assert got == {
+        (dt.date(2024, 1, 1), "search"): (Decimal("40.00"), Decimal("30.00"), 100.0, 75.0),
+        (dt.date(2024, 2, 1), "video"): (Decimal("10.00"), Decimal("10.00"), 100.0, 100.0),
+        (None, None): (Decimal("5.00"), Decimal("0.00"), 100.0, 0.0),
+    }
