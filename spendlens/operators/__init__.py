@@ -21,6 +21,7 @@ from spendlens.operators.efficiency import (
 from spendlens.operators.history import alert_history
 from spendlens.operators.merge import merge_metrics
 from spendlens.operators.metrics import (
+    campaign_efficiency_trend,
     campaign_funnel_rates,
     campaign_metrics,
     campaign_totals,
@@ -45,6 +46,7 @@ __all__ = [
     "alert_history",
     "alert_threshold_search",
     "campaign_count_estimate",
+    "campaign_efficiency_trend",
     "campaign_funnel_rates",
     "campaign_metrics",
     "campaign_totals",

@@ -155,3 +155,36 @@ def channel_spend_share(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
             F.coalesce(F.col("flagged_cents"), F.lit(0)).cast("double") / F.col("cents").cast("double") * F.lit(100.0),
         ).alias("flagged_share_pct"),
     )
+
+
+def campaign_efficiency_trend(facts: DataFrame) -> DataFrame:
+    """Per campaign and calendar month: metrics, and the change in cost per conversion since the
+    campaign's previous month with activity.
+
+    ``previous_cost_per_conversion_eur`` is the ratio of the latest earlier month of the same
+    campaign (NULL for its first month or when that month had no ratio); ``change_pct`` is the
+    relative change in percent, NULL unless both ratios exist and the earlier one is not zero.
+    Rows without a date form one NULL month, which has no previous month. The window per campaign
+    runs over one row per month after aggregation, so it stays small whatever the campaign's size.
+    """
+    require_columns(facts, list(REQUIRED_COLUMNS) + ["date"])
+    monthly = campaign_metrics(facts.withColumn("month", F.trunc("date", "month")), ("campaign_id", "month"))
+    dated = F.col("month").isNotNull()
+    earlier = Window.partitionBy("campaign_id", dated).orderBy("month")
+    previous = F.when(dated, F.lag(RATIO).over(earlier))
+    with_previous = monthly.withColumn("previous_cost_per_conversion_eur", previous)
+    change = F.when(
+        F.col("previous_cost_per_conversion_eur") != 0,
+        (F.col(RATIO) - F.col("previous_cost_per_conversion_eur"))
+        / F.abs(F.col("previous_cost_per_conversion_eur"))
+        * F.lit(100.0),
+    )
+    return with_previous.select(
+        "campaign_id",
+        "month",
+        "total_cost_eur",
+        "total_conversions",
+        RATIO,
+        "previous_cost_per_conversion_eur",
+        change.alias("change_pct"),
+    )

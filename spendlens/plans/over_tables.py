@@ -107,6 +107,11 @@ def channel_share_of_spend(spark: SparkSession, base: str) -> DataFrame:
     return ops.channel_spend_share(_facts(spark, base), THRESHOLD)
 
 
+def campaign_efficiency_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Cost per conversion per campaign and month, with its change from the previous month."""
+    return ops.campaign_efficiency_trend(_facts(spark, base))
+
+
 def daily_campaign_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Campaign metrics per campaign and activity day."""
     return ops.daily_campaign_metrics(_facts(spark, base))

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from spendlens.operators import (
+    campaign_efficiency_trend,
     campaign_funnel_rates,
     channel_spend_share,
     duplicate_rows,
@@ -91,3 +92,25 @@ def test_channel_spend_share(spark):
         (dt.date(2024, 2, 1), "video"): (Decimal("10.00"), Decimal("10.00"), 100.0, 100.0),
         (None, None): (Decimal("5.00"), Decimal("0.00"), 100.0, 0.0),
     }
+
+
+def test_campaign_efficiency_trend(spark):
+    jan, feb, apr = dt.date(2024, 1, 9), dt.date(2024, 2, 9), dt.date(2024, 4, 9)
+    data = [
+        (1, "a", "Search", 1, 1, 2, 20.0, jan, T1, 1),  # 10 per conversion
+        (1, "a", "Search", 1, 1, 2, 30.0, feb, T1, 1),  # 15: up 50%
+        (1, "a", "Search", 1, 1, 0, 5.0, apr, T1, 1),  # no ratio
+        (1, "a", "Search", 1, 1, 1, 9.0, None, T1, 1),  # undated rows: their own month, no previous
+        (2, "b", "Search", 1, 1, 1, 0.0, jan, T1, 1),  # zero ratio
+        (2, "b", "Search", 1, 1, 1, 4.0, feb, T1, 1),
+    ]
+    trend = campaign_efficiency_trend(facts(spark, data)).collect()
+    got = {(r["campaign_id"], r["month"]): (r[4], r[5], r[6]) for r in trend}
+    assert got == {
+        (1, dt.date(2024, 1, 1)): (10.0, None, None),
+        (1, dt.date(2024, 2, 1)): (15.0, 10.0, 50.0),
+        (1, dt.date(2024, 4, 1)): (None, 15.0, None),
+        (1, None): (9.0, None, None),
+        (2, dt.date(2024, 1, 1)): (0.0, None, None),
+        (2, dt.date(2024, 2, 1)): (4.0, 0.0, None),
+    }
