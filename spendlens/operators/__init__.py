@@ -2,6 +2,7 @@
 
 from spendlens.operators.approx import campaign_count_estimate, cost_per_conversion_quantiles
 from spendlens.operators.catalogue import (
+    account_efficiency,
     named_inefficient_report,
     with_catalogue,
     worst_campaigns_per_channel,
@@ -43,6 +44,7 @@ from spendlens.operators.quality import (
 from spendlens.operators.thresholds import alert_threshold_search, kth_largest
 
 __all__ = [
+    "account_efficiency",
     "alert_history",
     "alert_threshold_search",
     "campaign_count_estimate",

@@ -12,6 +12,7 @@ from spendlens.operators.efficiency import (
     inefficient,
     worst_per_group,
 )
+from spendlens.operators.metrics import with_cost_per_conversion
 from spendlens.schema import METRIC_COLUMNS, require_columns
 
 
@@ -58,3 +59,34 @@ def worst_campaigns_per_channel(
     return worst_per_group(with_channel, "channel", threshold, k).select(
         "channel", F.col("rank"), *METRIC_COLUMNS
     )
+
+
+def account_efficiency(
+    metrics: DataFrame, campaigns: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per advertiser account: campaigns, flagged campaigns, spend, flagged spend and its share.
+
+    Campaign metrics are joined to the catalogue's ``account_code`` (one row per campaign on both
+    sides); campaigns missing from the catalogue, and the NULL-id group, form the NULL account.
+    ``cost_per_conversion_eur`` is the account's spend over its conversions, a ratio of sums.
+    """
+    with_account = with_catalogue(metrics.select(*METRIC_COLUMNS), campaigns, ["account_code"])
+    flagged = F.coalesce(F.col("cost_per_conversion_eur") > F.lit(float(threshold)), F.lit(False))
+    per_account = with_account.groupBy("account_code").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.count_if(flagged).alias("flagged_campaigns"),
+        F.sum("total_cost_eur").cast("decimal(28,2)").alias("total_cost_eur"),
+        F.sum("total_conversions").cast("bigint").alias("total_conversions"),
+        F.coalesce(F.sum(F.when(flagged, F.col("total_cost_eur"))), F.lit(0))
+        .cast("decimal(28,2)")
+        .alias("flagged_cost_eur"),
+    )
+    return with_cost_per_conversion(per_account).withColumn(
+        "flagged_spend_pct",
+        F.when(
+            F.col("total_cost_eur") != 0,
+            F.col("flagged_cost_eur").cast("double")
+            / F.col("total_cost_eur").cast("double")
+            * F.lit(100.0),
+        ),
+    )

@@ -190,6 +190,12 @@ def named_inefficient_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.named_inefficient_report(_metrics(spark, base), campaigns, THRESHOLD)
 
 
+def account_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    """Per advertiser account: campaigns, flagged campaigns, spend, flagged spend and ratios."""
+    campaigns = table(spark, base, "campaigns")
+    return ops.account_efficiency(_metrics(spark, base), campaigns, THRESHOLD)
+
+
 def worst_campaigns_per_channel(spark: SparkSession, base: str) -> DataFrame:
     """The ten worst flagged campaigns within each catalogue channel."""
     return ops.worst_campaigns_per_channel(

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from spendlens.operators import (
+    account_efficiency,
     campaign_efficiency_trend,
     campaign_funnel_rates,
     channel_spend_share,
@@ -114,3 +115,24 @@ def test_campaign_efficiency_trend(spark):
         (2, dt.date(2024, 1, 1)): (0.0, None, None),
         (2, dt.date(2024, 2, 1)): (4.0, 0.0, None),
     }
+
+
+def test_account_efficiency(spark):
+    metrics = spark.createDataFrame(
+        [
+            (1, Decimal("30.00"), 1, 30.0),
+            (2, Decimal("10.00"), 10, 1.0),
+            (3, Decimal("5.00"), 0, None),
+            (None, Decimal("50.00"), 2, 25.0),
+        ],
+        "campaign_id bigint, total_cost_eur decimal(28,2), total_conversions bigint, cost_per_conversion_eur double",
+    )
+    catalogue = spark.createDataFrame(
+        [(1, "acc-1"), (2, "acc-1"), (3, "acc-2")], "campaign_id bigint, account_code string"
+    )
+    got = {r["account_code"]: tuple(r)[1:] for r in account_efficiency(metrics, catalogue).collect()}
+    assert got == {
+        "acc-1": (2, 1, Decimal("40.00"), 11, Decimal("30.00"), 40 / 11, 75.0),
+        "acc-2": (1, 0, Decimal("5.00"), 0, Decimal("0.00"), None, 0.0),
+        None: (1, 1, Decimal("50.00"), 2, Decimal("50.00"), 25.0, 100.0),
+    }
