@@ -29,7 +29,8 @@ from spendlens.sinks.files import new_run_id, read_report, write_report
 from spendlens.sources.csv_lines import (
     malformed_csv_lines,
     missing_by_file,
-    read_csv_lines,
+    number_lines,
+    read_text_blocks,
     scan_csv_lines,
 )
 from spendlens.sources.inputs import path_exists
@@ -110,8 +111,9 @@ def efficiency_report(
     ``campaign_id``, ``cost_eur`` or ``conversions``, and writes nothing. An absent input raises
     ``FileNotFoundError`` unless ``missing_ok``; absent or empty inputs write nothing. Unreadable
     values are read as NULL, or with ``strict`` the job fails on the first lines that break a
-    parsing rule. Campaign ids stay text, as exported. The input lines are read from storage once
-    and kept for the checks and the metrics.
+    parsing rule. Campaign ids stay text, as exported. The input text is read from storage once:
+    it is kept while lines are numbered, and the numbered lines are kept for the checks and the
+    metrics.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     absent = [p for p in path_list if not path_exists(spark, p)]
@@ -123,8 +125,11 @@ def efficiency_report(
                 return ReportResult(path=None, summary=None)
         else:
             raise FileNotFoundError(f"input does not exist: {', '.join(absent)}")
-    lines = read_csv_lines(spark, path_list).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = read_text_blocks(spark, path_list).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = number_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lines.count()  # numbers every line from the single read of the text
+        raw.unpersist()
         bad = missing_by_file(lines).limit(1000).collect()
         if bad:
             names = sorted({c for row in bad for c in row["missing_columns"]})
@@ -138,4 +143,5 @@ def efficiency_report(
         facts = scan_csv_lines(lines)
         return report_from_metrics(campaign_metrics(facts), prefix, run_id, **options)
     finally:
+        raw.unpersist()
         lines.unpersist()

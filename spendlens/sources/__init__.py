@@ -7,8 +7,10 @@ from spendlens.sources.csv_lines import (
     header_check,
     malformed_csv_lines,
     missing_by_file,
+    number_lines,
     read_csv_facts,
     read_csv_lines,
+    read_text_blocks,
     scan_csv_lines,
 )
 from spendlens.sources.inputs import absent_inputs, guard_inputs, path_exists
@@ -24,9 +26,11 @@ __all__ = [
     "malformed_csv_lines",
     "missing_by_file",
     "name_pool",
+    "number_lines",
     "path_exists",
     "read_csv_facts",
     "read_csv_lines",
+    "read_text_blocks",
     "scan_csv_lines",
     "synthetic_campaigns",
 ]

@@ -42,23 +42,30 @@ REASON_NUMBER = "number"
 REASON_DATE = "date"
 
 
-def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
+def read_text_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Text lines with their file, the start of the file block they were read from, and ``seq``.
 
-    Files are split into blocks and read in parallel. Within a task, the lines of one block are
-    consecutive in ``monotonically_increasing_id``; a small aggregate gives each block's first id
-    and line count, and a running sum over each file's blocks (a handful per file) turns those into
-    line offsets. So numbering needs no sort of the lines and no single task per file. The text
-    is read twice, first only to count lines per block. The offset table has one row per block and
-    is kept in memory; it is broadcast when its measured size allows, and otherwise joined on
-    (file, block), whose groups are bounded by the block size.
+    Files are split into blocks and read in parallel; within a task, the lines of one block are
+    consecutive in ``seq`` (``monotonically_increasing_id``). ``number_lines`` turns this into line
+    numbers.
     """
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+    return spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from ``read_text_blocks`` output, line numbers 1-based per file.
+
+    A small aggregate gives each block's first ``seq`` and line count, and a running sum over each
+    file's blocks (a handful per file) turns those into line offsets, so numbering needs no sort
+    of the lines and no single task per file. The offset table has one row per block and is kept
+    in memory; it is broadcast when its measured size allows, and otherwise joined on (file,
+    block), whose groups are bounded by the block size. Persist ``raw`` first to read the text once.
+    """
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines")
     )
@@ -83,6 +90,15 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     )
 
 
+def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
+
+    The text is read twice, first only to count lines per block; jobs that use the lines more than
+    once persist ``read_text_blocks`` and call ``number_lines`` themselves.
+    """
+    return number_lines(read_text_blocks(spark, paths))
+
+
 def _cleaned(lines: DataFrame) -> DataFrame:
     first = F.col("line_no") == 1
     return lines.select("file_name", "line_no", "line", cf.clean_line(F.col("line"), first).alias("text"))
