@@ -45,11 +45,15 @@ REASON_DATE = "date"
 def read_text_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text lines with their file, the start of the file block they were read from, and ``seq``.
 
+    Folders are read with every file below them, however deeply nested (exports are often filed
+    by day and account).
+
     Files are split into blocks and read in parallel; within a task, the lines of one block are
     consecutive in ``seq`` (``monotonically_increasing_id``). ``number_lines`` turns this into line
     numbers.
     """
-    return spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return reader.text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),

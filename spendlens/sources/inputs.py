@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.sources.csv_lines import data_line_counts, read_csv_lines
@@ -30,6 +31,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
+def _hidden(relative: str) -> bool:
+    return any(part.startswith(("_", ".")) for part in relative.split("/") if part)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Every data file under ``paths`` (files, folders or globs), zero-byte files included.
+
+    Paths are written as Spark writes ``_metadata.file_path`` (compare them through
+    ``canonical_path``). Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them. Listing is file
+    metadata only; Spark's own scans list the same files before reading them.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found: list[str] = []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        for status in fs.globStatus(hadoop_path) or []:
+            root = status.getPath().toString()
+            if not status.isDirectory():
+                found.append(_as_spark_path(jvm, status.getPath()))
+                continue
+            listing = fs.listFiles(status.getPath(), True)
+            while listing.hasNext():
+                file_path = listing.next().getPath()
+                if not _hidden(file_path.toString()[len(root):]):
+                    found.append(_as_spark_path(jvm, file_path))
+    return found
+
+
+def _as_spark_path(jvm, hadoop_path) -> str:
+    return jvm.org.apache.spark.paths.SparkPath.fromPath(hadoop_path).urlEncoded()
+
+
+def canonical_path(path: Column) -> Column:
+    """A file URI with an empty authority written one way (``file:/x`` and ``file:///x`` agree)."""
+    return F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):/(?=[^/])", "$1:///")
+
+
 def absent_inputs(spark: SparkSession, names: Sequence[str], missing_ok: bool = True) -> DataFrame:
     """Rows for inputs known to be absent: not loaded, ``row_count`` NULL.
 
@@ -55,5 +95,15 @@ def guard_inputs(
     absent = absent_inputs(spark, [label for label in labelled if label not in present], missing_ok)
     if not present:
         return absent
-    counted = data_line_counts(read_csv_lines(spark, list(present.values())))
-    return counted.unionByName(absent)
+    paths = list(present.values())
+    # Every file, zero-byte ones included: they have no lines to count.
+    files = spark.createDataFrame([(f,) for f in list_files(spark, paths)], "input string")
+    counted = data_line_counts(read_csv_lines(spark, paths)).select(
+        canonical_path(F.col("input")).alias("key"), "row_count"
+    )
+    per_file = files.join(counted, canonical_path(files["input"]) == counted["key"], "left").select(
+        "input",
+        (F.coalesce(F.col("row_count"), F.lit(0)) > 0).alias("loaded"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+    )
+    return per_file.unionByName(absent)

@@ -177,13 +177,25 @@ def test_read_csv_lines_numbers_split_files(spark, tmp_path):
 def test_guard_inputs(spark, tmp_path):
     (tmp_path / "data.csv").write_text(HEADER + "\n1,a,Search,1,1,1,1.00,2024-01-01\n", encoding="utf-8")
     (tmp_path / "empty.csv").write_text(HEADER + "\n", encoding="utf-8")
+    (tmp_path / "more data").mkdir()
+    (tmp_path / "more data" / "day 1").mkdir()
+    (tmp_path / "more data" / "day 1" / "two+rows.csv").write_text(HEADER + "\n1\n2\n", encoding="utf-8")
+    (tmp_path / "zero.csv").write_bytes(b"")
     inputs = {
         "data": str(tmp_path / "data.csv"),
         "empty": str(tmp_path / "empty.csv"),
+        "zero": str(tmp_path / "zero.csv"),
+        "folder": str(tmp_path / "more data"),
         "missing_input": str(tmp_path / "nope.csv"),
     }
     got = {r[0].rsplit("/", 1)[-1]: (r[1], r[2]) for r in guard_inputs(spark, inputs).collect()}
-    assert got == {"data.csv": (True, 1), "empty.csv": (False, 0), "missing_input": (False, None)}
+    assert got == {
+        "data.csv": (True, 1),
+        "empty.csv": (False, 0),
+        "zero.csv": (False, 0),
+        "two+rows.csv": (True, 2),
+        "missing_input": (False, None),
+    }
     with pytest.raises(FileNotFoundError):
         guard_inputs(spark, inputs, missing_ok=False)
 
