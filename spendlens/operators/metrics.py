@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import cost_per_conversion, euros, whole_cents
@@ -86,6 +86,16 @@ def channel_efficiency(facts: DataFrame) -> DataFrame:
     return with_cost_per_conversion(totals)
 
 
+def _rate(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a double, NULL unless ``whole`` is positive."""
+    return F.when(whole > 0, part.cast("double") / whole.cast("double"))
+
+
+def _percent(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` as a double, NULL when ``whole`` is zero or NULL."""
+    return F.when(whole != 0, part.cast("double") / whole.cast("double") * F.lit(100.0))
+
+
 def campaign_funnel_rates(facts: DataFrame) -> DataFrame:
     """Per campaign: summed impressions, clicks and conversions with click-through and conversion rates.
 
@@ -104,8 +114,8 @@ def campaign_funnel_rates(facts: DataFrame) -> DataFrame:
         "impressions",
         "clicks",
         "conversions",
-        F.when(F.col("impressions") > 0, F.col("clicks").cast("double") / F.col("impressions").cast("double")).alias("ctr"),
-        F.when(F.col("clicks") > 0, F.col("conversions").cast("double") / F.col("clicks").cast("double")).alias("cvr"),
+        _rate(F.col("clicks"), F.col("impressions")).alias("ctr"),
+        _rate(F.col("conversions"), F.col("clicks")).alias("cvr"),
     )
 
 
@@ -147,13 +157,8 @@ def channel_spend_share(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
         "channel",
         euros("cents").alias("total_cost_eur"),
         euros(F.coalesce(F.col("flagged_cents"), F.lit(0))).alias("flagged_cost_eur"),
-        F.when(month_total != 0, F.col("cents").cast("double") / month_total.cast("double") * F.lit(100.0)).alias(
-            "spend_share_pct"
-        ),
-        F.when(
-            F.col("cents") != 0,
-            F.coalesce(F.col("flagged_cents"), F.lit(0)).cast("double") / F.col("cents").cast("double") * F.lit(100.0),
-        ).alias("flagged_share_pct"),
+        _percent(F.col("cents"), month_total).alias("spend_share_pct"),
+        _percent(F.coalesce(F.col("flagged_cents"), F.lit(0)), F.col("cents")).alias("flagged_share_pct"),
     )
 
 

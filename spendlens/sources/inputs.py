@@ -39,8 +39,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Every data file under ``paths`` (files, folders or globs), zero-byte files included.
 
     Paths are written as Spark writes ``_metadata.file_path`` (compare them through
-    ``canonical_path``). Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them. Listing is file
-    metadata only; Spark's own scans list the same files before reading them.
+    ``canonical_path``). Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip
+    them. Listing reads file metadata only; Spark's own scans list the same files before reading.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
