@@ -15,6 +15,7 @@ from spendlens.sources import (
 )
 from spendlens.schema import FACT_COLUMNS
 from spendlens.sources import csv_lines
+from spendlens.sources.inputs import list_files
 
 HEADER = "campaign_id,campaign_name,channel,impressions,clicks,conversions,cost_eur,date"
 
@@ -226,3 +227,16 @@ def test_three_column_file_without_final_newline(spark, tmp_path):
     got = sorted(tuple(r[2:]) for r in scan_csv_lines(read_csv_lines(spark, str(tmp_path))).select(
         "file_name", "line_no", "campaign_id", "cost_eur", "conversions").collect())
     assert got == [("c1", Decimal("100.00"), 5), ("c2", Decimal("50.00"), 2)]
+
+
+def test_listing_skips_hidden_files_like_spark(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "part-0.csv").write_text("a\n", encoding="utf-8")
+    (tmp_path / "out" / "_SUCCESS").write_bytes(b"")
+    (tmp_path / "out" / ".part-0.csv.crc").write_bytes(b"")
+    (tmp_path / "out" / "_temporary").mkdir()
+    (tmp_path / "out" / "_temporary" / "part-1.csv").write_text("b\n", encoding="utf-8")
+    listed = [p.rsplit("/", 1)[-1] for p in list_files(spark, [str(tmp_path / "out")])]
+    assert listed == ["part-0.csv"]
+    read = [r["file_name"].rsplit("/", 1)[-1] for r in read_csv_lines(spark, str(tmp_path / "out")).collect()]
+    assert read == ["part-0.csv"]
