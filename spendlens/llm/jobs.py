@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from spendlens.llm.language import fit_languages, identify_languages
 from spendlens.llm.lines import drop_common_lines, new_state
 from spendlens.llm.mixing import count_words, mix_sources
+from spendlens.llm.neighbours import nearest
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
+from spendlens.llm.token_counts import count_tokens
+from spendlens.llm.top_scores import top_scores
 from spendlens.plans.over_tables import table
 
 
@@ -54,3 +57,24 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     mixed = mix_sources(docs, F.col("words"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("document.doc_id", "size", "source_size", "target", taken)
+
+
+def _searched(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """All vectors, and those asked for: every hundredth id."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "embedding")
+    return vectors, vectors.where(F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, by Euclidean distance."""
+    return nearest(*_searched(spark, base), k=10)
+
+
+def highest_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten vectors with the highest whole-number inner product with every hundredth vector."""
+    return top_scores(*_searched(spark, base), k=10)
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    return count_tokens(table(spark, base, "documents"))
