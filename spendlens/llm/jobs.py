@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.language import fit_languages, identify_languages
+from spendlens.llm.language_model import score_documents
 from spendlens.llm.lines import drop_common_lines, new_state
 from spendlens.llm.mixing import count_words, mix_sources
 from spendlens.llm.neighbours import nearest
@@ -78,3 +79,11 @@ def highest_inner_products(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     return count_tokens(table(spark, base, "documents"))
+
+
+def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    held_out = _fold(7) == 2
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return score_documents(docs, ~held_out).select("doc_id", held_out.alias("held_out"), *columns)
