@@ -15,6 +15,7 @@ from spendlens.llm.lines import drop_common_lines, new_state
 from spendlens.llm.mixing import count_words, mix_sources
 from spendlens.llm.neighbours import nearest
 from spendlens.llm.packing import pack_documents
+from spendlens.llm.repeats import remove_repeats
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.token_counts import count_tokens
 from spendlens.llm.top_scores import top_scores
@@ -87,3 +88,9 @@ def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents").select("doc_id", "text")
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return score_documents(docs, ~held_out).select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the bytes it loses to strings of 200 bytes that also stand elsewhere, and what stays."""
+    found = remove_repeats(table(spark, base, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
