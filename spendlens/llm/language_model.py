@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest as word_hash
 from spendlens.llm.storage import stored
 
 # Bytes of text per chunk, and distinct words and pairs per shard, so that either fits a task.
-CHUNK_BYTES, SHARD_KEYS = 16 << 20, 4_000_000
+CHUNK_BYTES, SHARD_KEYS = 8 << 20, 3_000_000
 # One training document in this many is left out of the counts that the weights are learned with.
 WEIGHT_FOLDS = 10
 # Word numbers with a fixed meaning: the end of a text, which also stands before its first word.
