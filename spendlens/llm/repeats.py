@@ -25,6 +25,8 @@ from spendlens.llm.suffix_order import numbered, suffix_ranks, with_neighbours
 
 LENGTH, GRAM = 200, 64
 FACTOR = 0x9E3779B97F4A7C15
+CUT = {"key": bytes, "cut": np.int32, "hash": np.int64}
+WINDOW = {"key": bytes, "start": np.int32, "end": np.int32, "hash": np.int64, "single": bool}
 LETTERS = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -68,33 +70,41 @@ def cuts(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
+def _table(rows: list[tuple], columns: dict[str, type]) -> pd.DataFrame:
+    """One table from (key, array, array, ...) rows; each key stands beside all values of its arrays."""
+    key, *rest = columns
+    made = {key: [row[0] for row in rows for _ in range(len(row[1]))]}
+    for i, name in enumerate(rest, 1):
+        made[name] = np.concatenate([row[i] for row in rows] or [[]]).astype(columns[name])
+    return pd.DataFrame(made)
+
+
 def _all_cuts(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"], strict=True):
-                places, hashes = cuts(text or b"", length)
-                yield pd.DataFrame({"row": row, "cut": places, "hash": hashes.view(np.int64)})
+            rows = [(key, *cuts(text, length)) for key, text in zip(batch["key"], batch["text"], strict=True)]
+            yield _table([(key, places, hashes.view(np.int64)) for key, places, hashes in rows], CUT)
 
-    return docs.mapInPandas(find, "row string, cut int, hash long")
+    return docs.mapInPandas(find, "key binary, cut int, hash long")
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """row, start, data, cuts, stretch: the text within ``length`` of cuts that occur more than once."""
+    """key, start, data, cuts, stretch: the text within ``length`` of cuts that occur more than once."""
     found = stored(_all_cuts(docs, length), "cuts")
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    kept = found.join(repeated, "hash").groupBy("row").agg(F.collect_list("cut").alias("cuts"))
+    kept = found.join(repeated, "hash").groupBy("key").agg(F.collect_set("cut").alias("cuts"))
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for row, text, places in zip(batch["row"], batch["text"], batch["cuts"], strict=True):
+            for key, text, places in zip(batch["key"], batch["text"], batch["cuts"], strict=True):
                 places = np.sort(places)
                 for own in np.split(places, np.flatnonzero(np.diff(places) > 2 * length - GRAM) + 1):
                     start = max(0, own[0] - (length - GRAM))
-                    rows.append((row, start, text[start : own[-1] + length], (own - start).tolist()))
-            yield pd.DataFrame(rows, columns=["row", "start", "data", "cuts"])
+                    rows.append((key, start, text[start : own[-1] + length], (own - start).tolist()))
+            yield pd.DataFrame(rows, columns=["key", "start", "data", "cuts"])
 
-    near = docs.join(kept, "row").mapInPandas(take, "row string, start int, data binary, cuts array<int>")
+    near = docs.join(kept, "key").mapInPandas(take, "key binary, start int, data binary, cuts array<int>")
     return stored(near.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
 
 
@@ -105,46 +115,61 @@ def _layout(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, n
 
 
 def _phrases(stretches: DataFrame, length: int) -> DataFrame:
-    """stretch, nth, symbol, ahead: hashes of the phrases that a window starting in this one touches.
-
-    A last row without ``ahead`` ends each stretch.
+    """stretch, nth, symbol, gram, ahead: hashes of each phrase, of its first bytes, and of all phrases that
+    a window starting in it touches. A last row without ``ahead`` ends each stretch.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for stretch, data, places in zip(batch["stretch"], batch["data"], batch["cuts"], strict=True):
                 starts, reach = _layout(data, places, length)
                 symbols = [digest(data[a:b]) >> 1 for a, b in zip(starts.tolist(), reach.tolist(), strict=True)]
-                last = np.searchsorted(reach, np.append(starts[1:], len(data)) - 1 + length)
-                ahead = [symbols[i : j + 1] for i, j in enumerate(last.tolist())]
-                yield pd.DataFrame({"stretch": stretch, "nth": range(len(symbols) + 1), "symbol": [*symbols, -1], "ahead": [*ahead, None]})
+                last = np.searchsorted(reach, np.append(starts[1:], len(data)) - 1 + length).tolist()
+                for i, start in enumerate(starts.tolist()):
+                    gram = digest(data[start : start + GRAM]) >> 1
+                    rows.append((stretch, i, symbols[i], gram, symbols[i : last[i] + 1]))
+                rows.append((stretch, len(symbols), -1, -1, None))
+            yield pd.DataFrame(rows, columns=["stretch", "nth", "symbol", "gram", "ahead"])
 
-    return stretches.select("stretch", "data", "cuts").mapInPandas(cut, "stretch long, nth int, symbol long, ahead array<long>")
+    schema = "stretch long, nth int, symbol long, gram long, ahead array<long>"
+    return stretches.select("stretch", "data", "cuts").mapInPandas(cut, schema)
 
 
 def _repeated_phrases(phrases: DataFrame) -> DataFrame:
-    """stretch, shared: per phrase (nth, before, after), how many phrases its suffix shares with the
-    suffix sorted just before it and just after it."""
+    """stretch, shared: per phrase (nth, before, after, open).
+
+    ``before`` and ``after``: how many phrases its suffix shares with the suffix sorted just before it and
+    just after it. ``open``: its first bytes also occur near windows that these numbers leave open.
+    """
     placed = numbered(phrases, ["stretch", "nth"]).withColumnRenamed("place", "pos")
-    placed = stored(placed.withColumn("symbol", F.when(F.col("symbol") < 0, -F.col("pos") - 1).otherwise(F.col("symbol"))), "phrases")
+    placed = placed.withColumn("symbol", F.when(F.col("symbol") < 0, -F.col("pos") - 1).otherwise(F.col("symbol")))
     ranked = placed.where("ahead is not null").join(suffix_ranks(placed.select("pos", "symbol")), "pos")
     # The ends are the smallest symbols, so the ranks of all others follow on theirs without a gap.
-    ranked = with_neighbours(ranked.select("stretch", "nth", "ahead", "rank"), "rank", 1, before=("ahead", -1), after=("ahead", 1))
+    ranked = ranked.select("stretch", "nth", "gram", "ahead", "rank")
+    ranked = with_neighbours(ranked, "rank", 1, previous=("ahead", -1), next=("ahead", 1))
 
     def shared(other: str):
         equal = F.zip_with("ahead", other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return F.coalesce(F.when(F.forall(equal, lambda x: x), F.size("ahead")).otherwise(F.array_position(equal, False) - 1), F.lit(0))
+        first = F.coalesce(F.array_position(equal, False), F.lit(1))
+        return F.when(first == 0, F.size("ahead")).otherwise(first - 1).cast("int")
 
-    shared_with = F.struct("nth", shared("before").cast("int").alias("before"), shared("after").cast("int").alias("after"))
-    return ranked.groupBy("stretch").agg(F.sort_array(F.collect_list(shared_with)).alias("shared"))
+    columns = [F.size("ahead").alias("touched"), shared("previous").alias("before"), shared("next").alias("after")]
+    ranked = stored(ranked.select("stretch", "nth", "gram", *columns), "shared-phrases")
+    unsettled = ranked.where(F.greatest("before", "after") < F.col("touched"))
+    near = unsettled.select("stretch", F.explode(F.sequence("nth", F.col("nth") + F.col("touched"))).alias("nth")).distinct()
+    grams = ranked.join(near, ["stretch", "nth"]).select("gram").distinct().withColumn("open", F.lit(True))
+    ranked = ranked.join(grams, "gram", "left")
+    return ranked.groupBy("stretch").agg(F.sort_array(F.collect_list(F.struct("nth", "before", "after", "open"))).alias("shared"))
 
 
 def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """row, start, end, hash: runs of repeated windows (no hash), and single windows to compare."""
+    """key, start, end: runs of repeated windows, and with ``hash`` single windows to compare."""
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, start, data, places, own in zip(*(batch[c] for c in ("row", "start", "data", "cuts", "shared")), strict=True):
+            rows = []
+            for key, start, data, places, own in zip(*(batch[c] for c in ("key", "start", "data", "cuts", "shared")), strict=True):
                 if len(data) < length:
                     continue
                 starts, reach = _layout(data, places, length)
@@ -154,17 +179,21 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 before, after = (np.array([s[c] for s in own])[first] for c in ("before", "after"))
                 repeated = np.concatenate([[False], np.maximum(before, after) >= needed, [False]])
                 edges = np.flatnonzero(repeated[1:] != repeated[:-1])
-                yield pd.DataFrame({"row": row, "start": start + edges[::2], "end": start + edges[1::2] - 1 + length, "hash": None})
-                # A repeated window holds a repeated cut; of equal runs of phrases, only the first in suffix
-                # order shows its windows.
-                marks = np.zeros(len(data) - GRAM + 1, bool)
-                marks[places] = True
-                shown = np.flatnonzero((before < needed) & sliding(np.maximum, marks, length - GRAM + 1))
-                hashes = rolling_hashes(data, length)[shown].view(np.int64)
-                yield pd.DataFrame({"row": row, "start": start + shown, "end": start + shown + length, "hash": hashes})
-
-    joined = stretches.join(shared, "stretch").select("row", "start", "data", "cuts", "shared")
-    return joined.mapInPandas(judge, "row string, start int, end int, hash long")
+                a, b = start + edges[::2], start + edges[1::2] - 1 + length
+                rows.append((key, a, b, np.zeros(len(a), np.int64), np.zeros(len(a), bool)))
+                # Equal windows hold the same cut. Of equal runs of phrases, only the first in suffix order
+                # shows its windows, and only around cuts that are near an open window.
+                marks = np.zeros(len(data) + 1, bool)
+                marks[starts] = [bool(s["open"]) for s in own]
+                marks = marks[: len(data) - GRAM + 1]
+                if marks.any():
+                    shown = np.flatnonzero((before < needed) & sliding(np.maximum, marks, length - GRAM + 1))
+                    hashes = rolling_hashes(data, length)[shown].view(np.int64)
+                    rows.append((key, start + shown, start + shown + length, hashes, np.ones(len(shown), bool)))
+            yield _table(rows, WINDOW)
+
+    joined = stretches.join(shared, "stretch").select("key", "start", "data", "cuts", "shared")
+    return joined.mapInPandas(judge, "key binary, start int, end int, hash long, single boolean")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -175,15 +204,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     one text and may overlap. Repeated rows are copies of each other and lose all they share. ``length``
     must exceed 64.
     """
-    key = F.concat_ws("-", F.spark_partition_id(), F.monotonically_increasing_id())
-    texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    texts = stored(texts.withColumn("row", key), "texts")
-    stretches = _stretches(texts.select("row", "text"), length)
+    # Equal rows share a key; each still contributes its own strings, so they count as copies.
+    text = F.coalesce(F.col("text"), F.lit(""))
+    key = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), text)))
+    texts = docs.select("doc_id", text.cast("binary").alias("text"), key.alias("key"))
+    stretches = _stretches(texts.select("key", "text"), length)
     found = stored(_windows(stretches, _repeated_phrases(_phrases(stretches, length)), length), "windows")
-    single = found.where("hash is not null")
+    single = found.where("single")
     twice = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    spans = found.where("hash is null").select("row", "start", "end").unionByName(single.join(twice, "hash").select("row", "start", "end"))
-    spans = spans.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = found.where("not single").unionByName(single.join(twice, "hash"))
+    spans = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -198,6 +228,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append((gone.sum(), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    joined = texts.join(spans, "row", "left")
+    joined = texts.join(spans, "key", "left")
     result = joined.select("doc_id", F.length("text").cast("long").alias("n_bytes"), without("text", "starts", "ends").alias("result"))
     return result.select("doc_id", "n_bytes", "result.*")
