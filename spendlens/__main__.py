@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from spendlens.plans import csv_to_fact_table, efficiency_report, synthetic_facts_export, synthetic_report
-from spendlens.sources import read_csv_lines
+from spendlens.sources import numbered_lines
 from spendlens.sources.synthetic import DEFAULT_POOL_SIZE, DEFAULT_ROWS
 
 
@@ -28,6 +28,7 @@ def _report_options(args: argparse.Namespace) -> dict:
         "alert_pct": args.alert_pct,
         "k": args.k,
         "only_inefficient": not args.all_campaigns,
+        "single_file": not args.many_files,
     }
 
 
@@ -49,6 +50,7 @@ def parser() -> argparse.ArgumentParser:
         q.add_argument("--alert-pct", type=float, default=2.5)
         q.add_argument("-k", type=int, default=10, help="rows in the worst-campaign preview")
         q.add_argument("--all-campaigns", action="store_true", help="export every campaign")
+        q.add_argument("--many-files", action="store_true", help="write the export in parallel, as several files")
 
     def generate_flags(q: argparse.ArgumentParser) -> None:
         q.add_argument("--campaigns", required=True, help="Parquet catalogue with campaign_name")
@@ -61,6 +63,7 @@ def parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="efficiency report over headered CSV exports")
     report.add_argument("--input", required=True, nargs="+", help="CSV files, folders or globs")
     report.add_argument("--missing-ok", action="store_true", help="skip absent inputs")
+    report.add_argument("--reject-incomplete", action="store_true", help="leave out files without a required column")
     report.add_argument("--strict", action="store_true", help="fail on lines that cannot be read")
     report_flags(report)
 
@@ -87,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "report":
             result = efficiency_report(
                 spark, args.input, args.prefix, args.run_id, args.missing_ok, args.strict,
+                "reject" if args.reject_incomplete else "fail",
                 **_report_options(args),
             )
             _print_summary(result)
@@ -104,10 +108,9 @@ def main(argv: list[str] | None = None) -> int:
             )
             _print_summary(result)
         else:
-            result = csv_to_fact_table(
-                read_csv_lines(spark, args.input), args.table, args.quarantine, args.rejected
-            )
-            print(json.dumps({"table": args.table, "rejected_files": result.rejected.count()}))
+            with numbered_lines(spark, args.input) as lines:
+                result = csv_to_fact_table(lines, args.table, args.quarantine, args.rejected)
+                print(json.dumps({"table": args.table, "rejected_files": result.rejected.count()}))
     finally:
         spark.stop()
     return 0

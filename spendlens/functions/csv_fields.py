@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside
-# any quoted field, so the line is split there.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Plain decimal text: digits with an optional fraction, or a bare fraction; optional sign.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number, possibly written with a zero fraction such as 5.0.
@@ -28,17 +25,44 @@ def clean_line(line: Column, first_line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Split a CSV line into its fields, keeping empty ones; quoted fields are unquoted.
 
-    A field wholly wrapped in double quotes loses them, and a doubled quote inside stands for one.
-    Lines without any quote, nearly all of them, take a plain split; only the others pay for the
-    quote-aware pattern.
+    A field that starts with a double quote goes on, over commas, until its quotes are even in number
+    or the line ends; it loses the outer quotes, and a doubled quote inside stands for one. A quote
+    inside any other field is plain text. Lines without a quote, nearly all of them, take a plain
+    split; the others are folded piece by piece, so a field may be as long as the line.
     """
-    quoted = F.transform(
-        F.split(line, _FIELD_SEPARATOR, -1),
-        lambda f: F.when(
-            f.rlike('^".*"$'), F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
-        ).otherwise(f),
-    )
-    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
+
+    def odd(text: Column) -> Column:
+        return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+
+    def add(state: Column, piece: Column) -> Column:
+        inside, starts = state["inside"], piece.startswith('"')
+        closes = F.when(inside, odd(piece)).otherwise(~(starts & odd(piece)))
+        done = F.concat(state["done"], F.array(_unquoted(F.when(inside, _joined(state["open"], piece)).otherwise(piece))))
+        return F.struct(
+            F.when(closes, done).otherwise(state["done"]).alias("done"),
+            F.when(closes, F.array().cast("array<string>")).otherwise(F.concat(state["open"], F.array(piece))).alias("open"),
+            (~closes).alias("inside"),
+        )
+
+    def finish(state: Column) -> Column:
+        rest = F.array(_unquoted(F.array_join(state["open"], ",")))
+        return F.when(state["inside"], F.concat(state["done"], rest)).otherwise(state["done"])
+
+    nothing = F.array().cast("array<string>")
+    start = F.struct(nothing.alias("done"), nothing.alias("open"), F.lit(False).alias("inside"))
+    pieces = F.split(line, ",", -1)
+    return F.when(F.instr(line, '"') == 0, pieces).otherwise(F.aggregate(pieces, start, add, finish))
+
+
+def _joined(pieces: Column, last: Column) -> Column:
+    return F.array_join(F.concat(pieces, F.array(last)), ",")
+
+
+def _unquoted(text: Column) -> Column:
+    """A quoted field's text without its outer quotes (the closing one may be missing)."""
+    closed = text.endswith('"') & (F.length(text) > 1)
+    inner = F.substring(text, F.lit(2), F.length(text) - F.when(closed, 2).otherwise(1))
+    return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
 
 def field(fields: Column, position: Column) -> Column:

@@ -32,12 +32,14 @@ def whole_cents(cost: Column | str) -> Column:
     double. Most amounts take a fast path: below 10 million euros, ``cost * 100`` is within 2e-7
     of the exact decimal value times 100, so when it lies more than 1e-6 from a half cent, rounding
     it to the nearest integer gives the same cents. The rest (amounts on or near a half cent, huge
-    amounts, NaN and infinities) take the exact decimal cast; unusable values give NULL.
+    amounts, NaN and infinities) take the exact decimal cast; unusable values give NULL. Costs may
+    come in any numeric type.
     """
     col = F.col(cost) if isinstance(cost, str) else cost
-    scaled = col * F.lit(100)
+    value = col.cast("double")
+    scaled = value * F.lit(100)
     clear_of_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) > F.lit(1e-6)
-    fast = (F.abs(col) < F.lit(1e7)) & clear_of_half
+    fast = (F.abs(value) < F.lit(1e7)) & clear_of_half
     exact = (col.try_cast(COST_TYPE) * F.lit(100)).try_cast("bigint")
     return F.when(fast, F.rint(scaled).cast("bigint")).otherwise(exact)
 

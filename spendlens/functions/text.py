@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space that exports put around values: ASCII white space and the no-break space.
+SPACES = " \t\n\x0b\f\r\xa0"
+
 
 def normalize_name(name: Column | str) -> Column:
     """Delete commas and full stops; turn every space and hyphen-minus into one underscore.
@@ -19,7 +22,7 @@ def normalize_name(name: Column | str) -> Column:
 
 
 def normalize_channel(channel: Column | str) -> Column:
-    """Channel as a grouping key: surrounding spaces removed, lower case, empty as NULL."""
+    """Channel as a grouping key: surrounding white space removed, lower case, empty as NULL."""
     col = F.col(channel) if isinstance(channel, str) else channel
-    cleaned = F.lower(F.trim(col))
+    cleaned = F.lower(F.btrim(col, F.lit(SPACES)))
     return F.when(cleaned != "", cleaned)

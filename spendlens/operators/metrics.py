@@ -126,9 +126,8 @@ def channel_spend_share(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
     ``threshold``); its spend then counts as flagged in every month and channel it ran in. NULL ids
     form one campaign, NULL dates one month. ``spend_share_pct`` is the channel's part of the
     month's spend, ``flagged_share_pct`` the flagged part of the channel's spend (NULL without
-    spend). The facts are totalled once per (campaign, month, channel); both the campaign flags and
-    the rollup read that table, so a campaign with a huge share of rows is combined map-side and
-    the flag join sees a bounded number of rows per campaign.
+    spend). The facts are read and totalled once per (campaign, month, channel), so a campaign with a
+    huge share of rows is combined map-side; its flag is a window over those few rows.
     """
     require_columns(facts, list(REQUIRED_COLUMNS) + ["channel", "date"])
     parts = facts.groupBy(
@@ -139,14 +138,9 @@ def channel_spend_share(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
         F.sum(whole_cents("cost_eur")).alias("cents"),
         F.sum("conversions").alias("conversions"),
     )
-    per_campaign = parts.groupBy("campaign_id").agg(
-        euros(F.sum("cents")).alias("total_cost_eur"), F.sum("conversions").alias("total_conversions")
-    )
-    flags = with_cost_per_conversion(per_campaign).select(
-        F.col("campaign_id").alias("flag_id"),
-        F.coalesce(F.col(RATIO) > F.lit(float(threshold)), F.lit(False)).alias("flagged"),
-    )
-    tagged = parts.join(flags, parts["campaign_id"].eqNullSafe(flags["flag_id"]), "left")
+    campaign = Window.partitionBy("campaign_id")
+    ratio = cost_per_conversion(euros(F.sum("cents").over(campaign)), F.sum("conversions").over(campaign))
+    tagged = parts.withColumn("flagged", F.coalesce(ratio > F.lit(float(threshold)), F.lit(False)))
     rolled = tagged.groupBy("month", "channel").agg(
         F.sum("cents").alias("cents"),
         F.sum(F.when(F.col("flagged"), F.col("cents"))).alias("flagged_cents"),

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.schema import FACT_COLUMNS
+from spendlens.schema import FACT_COLUMNS, REQUIRED_COLUMNS
 from spendlens.sources.csv_lines import malformed_csv_lines, missing_by_file, tagged_lines
 
 log = logging.getLogger(__name__)
@@ -42,20 +42,23 @@ def csv_to_fact_table(
     * ``table_path``: every other data line of accepted files, typed as ``scan_csv_lines`` gives
       it, partitioned by ``date`` (NULL dates in the default partition).
 
-    Each output is overwritten as a whole. The parsed lines are persisted between the two writes
+    Each output is overwritten as a whole, but without any data line in an accepted file, none is. The parsed lines are persisted between the two writes
     so the text is parsed once. Rows are rebalanced on ``date`` before the write, so every task
     writes a share of the dates instead of a file for every date it happens to hold.
     """
     spark = lines.sparkSession
-    rejected = missing_by_file(lines)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    rejected_files = spark.read.parquet(rejected_path).select("file_name")
-    accepted = lines.join(rejected_files, "file_name", "left_anti")
-    tagged = tagged_lines(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tagged_lines(lines, REQUIRED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rejected = missing_by_file(lines)
         quarantine = tagged.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "reason", "line"
         )
+        if tagged.isEmpty():
+            log.warning("no data rows to ingest: %s stays as it is", table_path)
+            facts = tagged.select("file_name", "line_no", *FACT_COLUMNS)
+            none = [spark.createDataFrame([], df.schema) for df in (facts, quarantine)]
+            return IngestResult(*none, rejected=rejected)
+        rejected.write.mode("overwrite").parquet(rejected_path)
         quarantine.write.mode("overwrite").parquet(quarantine_path)
         facts = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *FACT_COLUMNS)
         # Rebalancing on the partition column lets adaptive execution spread dates over tasks,

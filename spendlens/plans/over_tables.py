@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens import operators as ops
 from spendlens.functions.text import normalize_name
+from spendlens.operators import control
 from spendlens.plans import scratch
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
 from spendlens.plans.ingest import quarantine_csv_lines
@@ -25,18 +26,18 @@ from spendlens.schema import METRIC_COLUMNS
 from spendlens.sinks.files import read_report, write_facts, write_report
 from spendlens.sources import csv_lines
 from spendlens.sources.inputs import guard_inputs
-from spendlens.sources.synthetic import name_pool, synthetic_campaigns
+from spendlens.sources.synthetic import DEFAULT_ROWS, name_pool, synthetic_campaigns
 
 THRESHOLD = 10.0
 ALERT_PCT = 2.5
 K = 10
 SWEEP = (5.0, 7.5, 10.0, 15.0, 20.0)
 AS_OF_BATCH = 20250630
+PREVIOUS_BATCH = 20250531
 SEED = 42
 END_DATE = "2025-01-01"
 POOL_SIZE = 100
-# Synthetic tables get this many rows per catalogue campaign, so they grow with the catalogue.
-ROWS_PER_CAMPAIGN = 100
+SYNTHETIC_ROWS = DEFAULT_ROWS
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -270,21 +271,16 @@ def table_efficiency_report(spark: SparkSession, base: str) -> DataFrame:
     return result.report
 
 
-def _synthetic_rows(spark: SparkSession, base: str) -> int:
-    return ROWS_PER_CAMPAIGN * table(spark, base, "campaigns").count()
-
-
 def synth_name_pool(spark: SparkSession, base: str) -> DataFrame:
     """The pool of 100 catalogue names synthetic rows draw from (seed 42)."""
-    return name_pool(table(spark, base, "campaigns"), POOL_SIZE, _synthetic_rows(spark, base), SEED)
+    return name_pool(table(spark, base, "campaigns"), POOL_SIZE, SYNTHETIC_ROWS, SEED)
 
 
 def synth_campaigns(spark: SparkSession, base: str) -> DataFrame:
-    """Synthetic facts, 100 rows per catalogue campaign (seed 42, end date 2025-01-01)."""
+    """Synthetic facts, 1.5 million rows (seed 42, end date 2025-01-01)."""
     campaigns = table(spark, base, "campaigns")
-    rows = _synthetic_rows(spark, base)
-    pool = name_pool(campaigns, POOL_SIZE, rows, SEED)
-    return synthetic_campaigns(spark, pool, rows, SEED, END_DATE)
+    pool = name_pool(campaigns, POOL_SIZE, SYNTHETIC_ROWS, SEED)
+    return synthetic_campaigns(spark, pool, SYNTHETIC_ROWS, SEED, END_DATE)
 
 
 def synth_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -313,7 +309,7 @@ def synthetic_facts_export(spark: SparkSession, base: str) -> DataFrame:
     result = export_synthetic(
         table(spark, base, "campaigns"),
         scratch.fresh_folder(spark, "synthetic"),
-        _synthetic_rows(spark, base),
+        SYNTHETIC_ROWS,
         SEED,
         END_DATE,
         POOL_SIZE,
@@ -329,7 +325,7 @@ def synthetic_report(spark: SparkSession, base: str) -> DataFrame:
         table(spark, base, "campaigns"),
         f"{out}/facts",
         f"{out}/report/run_",
-        rows=_synthetic_rows(spark, base),
+        rows=SYNTHETIC_ROWS,
         seed=SEED,
         end_date=END_DATE,
         pool_size=POOL_SIZE,
@@ -340,3 +336,35 @@ def synthetic_report(spark: SparkSession, base: str) -> DataFrame:
     return result.report.select(*METRIC_COLUMNS).withColumn(
         "total_cost_eur", F.col("total_cost_eur").cast("decimal(28,2)")
     )
+
+
+def unconverted_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Campaigns that spent more than 10 EUR and never converted."""
+    return control.unconverted_spend(_facts(spark, base), THRESHOLD)
+
+
+def spend_spikes(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a campaign spent over three times its usual daily spend."""
+    return control.spend_spikes(_facts(spark, base))
+
+
+def metrics_store_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Stored campaign totals that the facts do not explain."""
+    return control.metrics_store_audit(table(spark, base, "metrics_store"), _facts(spark, base))
+
+
+def report_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Campaigns newly, still or no longer flagged between the ends of May and June 2025."""
+    campaigns = table(spark, base, "campaigns")
+    return control.report_changes(_facts(spark, base), campaigns, PREVIOUS_BATCH, AS_OF_BATCH, THRESHOLD)
+
+
+def full_metrics_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every campaign's metrics written as several headered CSV files, read back."""
+    metrics = _metrics(spark, base).select(*METRIC_COLUMNS)
+    if metrics.isEmpty():
+        return metrics
+    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    prefix = scratch.fresh_folder(spark, "metrics") + "/run_"
+    folder = write_report(metrics.repartition(parts, "campaign_id"), prefix, single_file=False)
+    return read_report(spark, folder, metrics.schema)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators.efficiency import (
     DEFAULT_ALERT_PCT,
@@ -29,8 +30,7 @@ from spendlens.sinks.files import new_run_id, read_report, write_report
 from spendlens.sources.csv_lines import (
     malformed_csv_lines,
     missing_by_file,
-    number_lines,
-    read_text_blocks,
+    numbered_lines,
     scan_csv_lines,
 )
 from spendlens.sources.inputs import path_exists
@@ -40,12 +40,16 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ReportResult:
-    """What a report run produced. ``path`` and ``report`` are None when the input had no rows."""
+    """What a report run produced. ``path`` and ``report`` are None when the input had no rows.
+
+    ``rejected_files`` counts inputs left out because their header lacks a required column.
+    """
 
     path: str | None
     summary: Row | None
     preview: list[Row] = field(default_factory=list)
     report: DataFrame | None = None
+    rejected_files: int = 0
 
 
 def report_from_metrics(
@@ -103,18 +107,22 @@ def efficiency_report(
     run_id: str | None = None,
     missing_ok: bool = False,
     strict: bool = False,
+    on_missing_columns: str = "fail",
+    rejected_path: str | None = None,
     **options,
 ) -> ReportResult:
     """The report job over headered CSV exports.
 
-    Fails with ``ValueError`` naming the missing columns when any file's header lacks
-    ``campaign_id``, ``cost_eur`` or ``conversions``, and writes nothing. An absent input raises
+    A file whose header lacks ``campaign_id``, ``cost_eur`` or ``conversions`` makes the job fail
+    with a ``ValueError`` that names all missing columns, and nothing is written. With
+    ``on_missing_columns="reject"`` such files are left out whole, listed with their missing columns
+    under ``rejected_path`` if that is given, and counted in the result. An absent input raises
     ``FileNotFoundError`` unless ``missing_ok``; absent or empty inputs write nothing. Unreadable
     values are read as NULL, or with ``strict`` the job fails on the first lines that break a
-    parsing rule. Campaign ids stay text, as exported. The input text is read from storage once:
-    it is kept while lines are numbered, and the numbered lines are kept for the checks and the
-    metrics.
+    parsing rule. Campaign ids stay text, as exported. The input text is read from storage once.
     """
+    if on_missing_columns not in ("fail", "reject"):
+        raise ValueError(f"on_missing_columns must be fail or reject, not {on_missing_columns!r}")
     path_list = [paths] if isinstance(paths, str) else list(paths)
     absent = [p for p in path_list if not path_exists(spark, p)]
     if absent:
@@ -125,23 +133,27 @@ def efficiency_report(
                 return ReportResult(path=None, summary=None)
         else:
             raise FileNotFoundError(f"input does not exist: {', '.join(absent)}")
-    raw = read_text_blocks(spark, path_list).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = number_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines.count()  # numbers every line from the single read of the text
-        raw.unpersist()
-        bad = missing_by_file(lines).limit(1000).collect()
-        if bad:
-            names = sorted({c for row in bad for c in row["missing_columns"]})
-            files = [row["file_name"] for row in bad[:5]]
-            raise ValueError(f"Missing required columns: {names} in {files}")
+    with numbered_lines(spark, path_list) as lines:
+        bad = missing_by_file(lines).persist()
+        try:
+            rejected = bad.count()
+            if rejected and on_missing_columns == "fail":
+                # At most one row for each required column.
+                names = sorted(r[0] for r in bad.select(F.explode("missing_columns")).distinct().collect())
+                files = [r["file_name"] for r in bad.orderBy("file_name").limit(5).collect()]
+                raise ValueError(f"Missing required columns: {names} in {rejected} files, such as {files}")
+            if rejected:
+                log.warning("left out %d files that lack required columns", rejected)
+                if rejected_path:
+                    bad.write.mode("overwrite").parquet(rejected_path)
+        finally:
+            bad.unpersist()
         if strict:
             broken = malformed_csv_lines(lines).limit(5).collect()
             if broken:
                 where = [f"{r['file_name']}:{r['line_no']} ({r['reason']})" for r in broken]
                 raise ValueError(f"Unreadable CSV lines: {', '.join(where)}")
-        facts = scan_csv_lines(lines)
-        return report_from_metrics(campaign_metrics(facts), prefix, run_id, **options)
-    finally:
-        raw.unpersist()
-        lines.unpersist()
+        facts = scan_csv_lines(lines, REQUIRED_COLUMNS)
+        result = report_from_metrics(campaign_metrics(facts), prefix, run_id, **options)
+        result.rejected_files = rejected
+        return result

@@ -1,4 +1,4 @@
--- Synthetic facts, seed 42, end date 2025-01-01, 100 rows per catalogue campaign.
+-- Synthetic facts, seed 42, end date 2025-01-01, 1,500,000 rows.
 WITH names AS (
     SELECT DISTINCT
            replace(replace(replace(replace(campaign_name, ',', ''), '.', ''), ' ', '_'), '-', '_')
@@ -9,8 +9,8 @@ WITH names AS (
            CAST('0x' || substr(md5('42:name_pool:' || campaign_name), 1, 15) AS BIGINT) AS key
     FROM names WHERE campaign_name <> ''
 ), size AS (
-    SELECT LEAST(100, 100 * (SELECT COUNT(*) FROM campaigns)) AS entries,
-           100 * (SELECT COUNT(*) FROM campaigns) AS rows
+    SELECT LEAST(100, 1500000) AS entries,
+           1500000 AS rows
 ), ranked AS (
     SELECT campaign_name, row_number() OVER (ORDER BY key, campaign_name) - 1 AS rank FROM keyed
 ), chosen AS (

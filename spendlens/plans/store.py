@@ -4,9 +4,9 @@ Spark cannot overwrite a Parquet folder that the same plan reads, so a merge fir
 complete new store to a staging folder of its own beside the store, then replaces the store with
 that copy and removes the staging folder. The merge itself is idempotent (rows are new only if
 their batch is later than the stored one), so a run that failed before the replacement can simply
-be repeated. A run that failed while replacing leaves the store without Spark's ``_SUCCESS``
-marker and its complete staging folder behind; the next run restores the store from the newest
-such folder before merging, and leaves that folder in place.
+be repeated. Before replacing the store, a run leaves a note beside it that names its staging folder,
+and removes both afterwards. If it fails in between, the next run finds the note, restores the store
+from the folder it names, and marks the note as done. Nothing else is taken for a failed replacement.
 """
 
 from __future__ import annotations
@@ -20,34 +20,29 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.merge import STORE_COLUMNS, merge_metrics
 from spendlens.operators.metrics import with_cost_per_conversion
-from spendlens.sources.inputs import path_exists
 
 log = logging.getLogger(__name__)
 
-STAGING_SUFFIX = ".merge-"
+STAGING_SUFFIX, NOTE_SUFFIX = ".merge-", ".replacing-"
+DONE = "restored"
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
-
-
-def _newest_complete_staging(spark: SparkSession, store_path: str) -> str | None:
-    """The most recently written complete staging folder of an earlier merge of this store."""
-    pattern = f"{store_path.rstrip('/')}{STAGING_SUFFIX}*"
+def _unfinished_replacement(spark: SparkSession, store_path: str) -> tuple[str, str] | None:
+    """The note of a replacement that never ended, and the staging folder it names."""
     try:
-        files = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
-        folders = (
-            files.groupBy(F.regexp_extract("path", "^(.*)/[^/]+$", 1).alias("folder"))
-            .agg(F.max("modificationTime").alias("written"))
-            .orderBy(F.col("written").desc())
-            .collect()
-        )
+        notes = spark.read.text(f"{store_path.rstrip('/')}{NOTE_SUFFIX}*")
+        folder = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]+$", 1)
+        time = F.col("_metadata.file_modification_time")
+        lines = notes.select(folder.alias("note"), time.alias("time"), "value")
+        open_notes = lines.groupBy("note").agg(F.max("time").alias("time"), F.collect_list("value").alias("lines"))
+        row = open_notes.where(~F.array_contains("lines", DONE)).orderBy(F.desc("time")).first()
     except AnalysisException:
         return None
-    for row in folders:  # one row per earlier staging folder
-        if _complete(spark, row["folder"]):
-            return row["folder"]
-    return None
+    return None if row is None else (row["note"], row["lines"][0])
+
+
+def _write_line(spark: SparkSession, folder: str, line: str) -> None:
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(folder)
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -65,16 +60,20 @@ def merge_into_store(
     Only campaigns with new rows change (and get a new ``updated_at``); rows with a NULL campaign
     are left out. Returns the merged store as written, read back.
     """
-    if not _complete(spark, store_path):
-        previous = _newest_complete_staging(spark, store_path)
-        if previous is not None:
-            log.warning("store %s was left incomplete; restoring it from %s", store_path, previous)
-            spark.read.parquet(previous).select(*STORE_COLUMNS).write.mode("overwrite").parquet(store_path)
-    staging = f"{store_path.rstrip('/')}{STAGING_SUFFIX}{uuid.uuid4().hex}"
+    unfinished = _unfinished_replacement(spark, store_path)
+    if unfinished is not None:
+        earlier_note, previous = unfinished
+        log.warning("replacing store %s was not finished; restoring it from %s", store_path, previous)
+        spark.read.parquet(previous).select(*STORE_COLUMNS).write.mode("overwrite").parquet(store_path)
+        _write_line(spark, earlier_note, DONE)
+    run = uuid.uuid4().hex
+    staging, note = (f"{store_path.rstrip('/')}{suffix}{run}" for suffix in (STAGING_SUFFIX, NOTE_SUFFIX))
     store = spark.read.parquet(store_path)
     merged = merge_metrics(store, facts, updated_at)
     merged.select(*STORE_COLUMNS).write.parquet(staging)
+    _write_line(spark, note, staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(store_path)
+    _remove_own_folder(spark, note)
     _remove_own_folder(spark, staging)
     log.info("merged new facts into %s", store_path)
     out = spark.read.parquet(store_path)

@@ -8,6 +8,7 @@ from spendlens.sources.csv_lines import (
     malformed_csv_lines,
     missing_by_file,
     number_lines,
+    numbered_lines,
     read_csv_facts,
     read_csv_lines,
     read_text_blocks,
@@ -27,6 +28,7 @@ __all__ = [
     "missing_by_file",
     "name_pool",
     "number_lines",
+    "numbered_lines",
     "path_exists",
     "read_csv_facts",
     "read_csv_lines",

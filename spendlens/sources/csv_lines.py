@@ -17,7 +17,8 @@ Rules, applied to every file:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,8 +31,6 @@ from spendlens.schema import FACT_COLUMNS, REQUIRED_COLUMNS
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Number of salt values a file's data lines are spread over when headers are not broadcast.
 SALT_BUCKETS = 64
-# Block offset tables with at most this many blocks (about 100 bytes each) are broadcast.
-BROADCAST_BLOCKS = 500_000
 
 _TEXT_COLUMNS = ("campaign_id", "campaign_name", "channel")
 _WHOLE_COLUMNS = ("impressions", "clicks", "conversions")
@@ -61,15 +60,8 @@ def read_text_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line)`` from ``read_text_blocks`` output, line numbers 1-based per file.
-
-    A small aggregate gives each block's first ``seq`` and line count, and a running sum over each
-    file's blocks (a handful per file) turns those into line offsets, so numbering needs no sort
-    of the lines and no single task per file. The offset table has one row per block and is kept
-    in memory; it is broadcast when its measured size allows, and otherwise joined on (file,
-    block), whose groups are bounded by the block size. Persist ``raw`` first to read the text once.
-    """
+def line_offsets(raw: DataFrame) -> DataFrame:
+    """Per block of ``read_text_blocks`` output: its first ``seq`` and the file's lines before it."""
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines")
     )
@@ -78,14 +70,25 @@ def number_lines(raw: DataFrame) -> DataFrame:
         .orderBy("block_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = blocks.select(
+    return blocks.select(
         "file_name",
         "block_start",
         "first_seq",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
     )
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
-    if offsets.count() <= BROADCAST_BLOCKS:
+
+
+def number_lines(raw: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` from ``read_text_blocks`` output, line numbers 1-based per file.
+
+    ``offsets`` (by default computed here, which reads the text once more) has one row per block, a
+    running sum over each file's handful of blocks, so numbering needs no sort of the lines and no
+    single task per file. It is broadcast when its measured size allows, and otherwise joined on
+    (file, block), whose groups are bounded by the block size.
+    """
+    offsets = line_offsets(raw) if offsets is None else offsets
+    size = offsets.agg(F.coalesce(F.sum(F.length("file_name") + 40), F.lit(0))).first()[0]
+    if size <= BROADCAST_LIMIT_BYTES:
         offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_name", "block_start"]).select(
         "file_name",
@@ -94,11 +97,26 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[DataFrame]:
+    """The lines of ``read_csv_lines`` for use within a ``with`` block, read from storage once.
+
+    One copy of the text and one row per block are kept while the block runs, and released after it,
+    whether it ends well or not.
+    """
+    raw = read_text_blocks(spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = line_offsets(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield number_lines(raw, offsets)
+    finally:
+        offsets.unpersist()
+        raw.unpersist()
+
+
 def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers per file.
 
-    The text is read twice, first only to count lines per block; jobs that use the lines more than
-    once persist ``read_text_blocks`` and call ``number_lines`` themselves.
+    The text is read again for every use; jobs with several uses take ``numbered_lines`` instead.
     """
     return number_lines(read_text_blocks(spark, paths))
 
@@ -135,22 +153,9 @@ def missing_by_file(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     )
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when they arrive in fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound; one small export file is read as a single split and would otherwise be
-    parsed by one task. Large inputs already arrive in many more splits than cores and are left
-    as they are, so they are never shuffled for this.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines: after line 1 and not blank, with ``text`` cleaned and split into ``fields``."""
-    cleaned = _cleaned(spread_for_parsing(lines.where(F.col("line_no") > 1)))
+    cleaned = _cleaned(lines.where(F.col("line_no") > 1))
     return cleaned.where(F.col("text") != "").select(
         "file_name", "line_no", "line", cf.split_fields(F.col("text")).alias("fields")
     )
@@ -199,14 +204,18 @@ def header_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
+def bound_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Data lines with each fact column's raw field text bound by the file's header name.
 
     Columns: ``file_name``, ``line_no``, ``line``, ``n_fields``, ``n_header`` and one
     ``raw_<column>`` per fact column (NULL when the file lacks the column or the line is short).
-    Header positions are resolved once per file, so each data line only indexes its fields.
+    Header positions are resolved once per file, so each data line only indexes its fields. Files
+    whose header lacks a ``required`` column are left out by the same join.
     """
-    joined = _join_headers(data_lines(lines), header_positions(lines))
+    headers = header_positions(lines)
+    for name in required:
+        headers = headers.where(F.col(f"pos_{name}") > 0)
+    joined = _join_headers(data_lines(lines), headers)
     raw = [cf.field(F.col("fields"), F.col(f"pos_{name}")).alias(f"raw_{name}") for name in FACT_COLUMNS]
     return joined.select(
         "file_name",
@@ -254,12 +263,12 @@ def problem_reason() -> Column:
     )
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Bound data lines with the typed fact columns added, each value parsed once."""
-    return bound_lines(lines).select("*", *typed_columns())
+    return bound_lines(lines, required).select("*", *typed_columns())
 
 
-def scan_csv_lines(lines: DataFrame) -> DataFrame:
+def scan_csv_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Typed campaign fact rows, one per data line, keyed by ``(file_name, line_no)``.
 
     ``campaign_id``, ``campaign_name`` and ``channel`` keep their text (so ``007`` and ``7``
@@ -267,12 +276,12 @@ def scan_csv_lines(lines: DataFrame) -> DataFrame:
     to cents; ``date`` must be ``yyyy-mm-dd``. Anything unreadable is NULL; see
     ``malformed_csv_lines`` for which lines those are.
     """
-    return bound_lines(lines).select("file_name", "line_no", *typed_columns())
+    return bound_lines(lines, required).select("file_name", "line_no", *typed_columns())
 
 
-def tagged_lines(lines: DataFrame) -> DataFrame:
+def tagged_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Parsed data lines with ``reason``, the first rule each breaks (NULL for good lines)."""
-    return parsed_lines(lines).withColumn("reason", problem_reason())
+    return parsed_lines(lines, required).withColumn("reason", problem_reason())
 
 
 def malformed_csv_lines(lines: DataFrame) -> DataFrame:

@@ -136,14 +136,14 @@ def start_efficiency_summary(
 ) -> StreamingQuery:
     """Start the running portfolio summary; one summary row per micro-batch goes to ``summaries``."""
     totals = campaign_totals(facts)
-    state = {"alert": _last_alert(facts.sparkSession, summaries)}
 
     def summarise(all_totals: DataFrame, epoch: int) -> None:
         row = portfolio_summary(with_cost_per_conversion(all_totals), threshold, alert_pct).first()
         spark = all_totals.sparkSession
+        before = _alert_before(spark, summaries, epoch)
         out = spark.createDataFrame([row]).withColumn("epoch", F.lit(epoch).cast("bigint"))
         out.coalesce(1).write.mode("overwrite").parquet(f"{summaries}/batch={epoch}")
-        if state["alert"] is not None and state["alert"] != row["alert"]:
+        if before != row["alert"]:
             log.warning(
                 "inefficiency alert turned %s: %d/%d campaigns (%.2f%%)",
                 "on" if row["alert"] else "off",
@@ -151,17 +151,21 @@ def start_efficiency_summary(
                 row["total"],
                 row["inefficient_pct"],
             )
-        state["alert"] = row["alert"]
 
     return _start(totals, "complete", checkpoint, summarise, available_now, "efficiency_summary")
 
 
-def _last_alert(spark: SparkSession, summaries: str) -> bool | None:
-    """The alert of the newest summary already written, so a restarted job notices a change."""
+def _alert_before(spark: SparkSession, summaries: str, epoch: int) -> bool:
+    """The alert after the micro-batch before ``epoch``; off before the first one.
+
+    Reading it from the summaries keeps the signal right after a restart, and when a batch is repeated
+    whose summary was written but not signalled.
+    """
     if not path_exists(spark, summaries):
-        return None
-    row = latest_summary(spark, summaries).first()
-    return None if row is None else row["alert"]
+        return False
+    earlier = spark.read.parquet(summaries).where(F.col("epoch") < epoch)
+    row = earlier.orderBy(F.col("epoch").desc()).select("alert").first()
+    return bool(row and row["alert"])
 
 
 def latest_summary(spark: SparkSession, summaries: str) -> DataFrame:

@@ -212,7 +212,7 @@ def test_salted_header_join_gives_the_same_rows(spark, monkeypatch):
 def test_line_numbers_without_broadcasting_block_offsets(spark, tmp_path, monkeypatch):
     body = [HEADER] + [f"{i},n,Search,1,1,1,1.00,2024-01-01" for i in range(2000)]
     (tmp_path / "a.csv").write_text("\n".join(body) + "\n", encoding="utf-8")
-    monkeypatch.setattr(csv_lines, "BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(csv_lines, "BROADCAST_LIMIT_BYTES", 0)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
@@ -240,3 +240,16 @@ def test_listing_skips_hidden_files_like_spark(spark, tmp_path):
     assert listed == ["part-0.csv"]
     read = [r["file_name"].rsplit("/", 1)[-1] for r in read_csv_lines(spark, str(tmp_path / "out")).collect()]
     assert read == ["part-0.csv"]
+
+
+def test_fields_split_like_the_csv_module(spark):
+    import csv
+
+    from spendlens.functions.csv_fields import split_fields
+
+    # Made-up lines with stray, doubled and unclosed quotes.
+    lines = ['1,15" Laptop sale,Search', '"a,b",c', '"say ""hi"", you",', 'a,"open, to the end', '"",x', ',', '"a"', "é,\"ü,ß\""]
+    lines.append('x,"' + '""' * 20_000 + '",y')
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [r[0] for r in df.select(split_fields(df["line"])).collect()]
+    assert got == [next(csv.reader([line])) for line in lines]

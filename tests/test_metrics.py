@@ -197,3 +197,20 @@ def test_metrics_match_brute_force(spark, rows):
         g_total, g_n, g_ratio = got[cid]
         assert (g_total, g_n) == (total, n)
         assert (g_ratio is None and ratio is None) or g_ratio == pytest.approx(ratio, rel=1e-12)
+
+
+def test_whole_number_costs_and_white_space_in_channels(spark):
+    from spendlens.operators import campaign_metrics, channel_efficiency
+
+    for kind in ("int", "bigint", "decimal(12,0)"):
+        facts = spark.sql(f"select 1 as campaign_id, cast(x as {kind}) as cost_eur, 1 as conversions from values (30000000), (-2147483647), (5) as t(x)")
+        assert campaign_metrics(facts).first()["total_cost_eur"] == 30000000 - 2147483647 + 5
+    facts = spark.sql("select 1 as campaign_id, 1.0D as cost_eur, 1 as conversions, x as channel from values ('\tSearch'), ('search \n'), (' ') as t(x)")
+    assert sorted(str(r["channel"]) for r in channel_efficiency(facts).collect()) == ["None", "search"]
+
+
+def test_channel_share_reads_the_facts_once(spark, small_dir):
+    from spendlens.plans.over_tables import channel_share_of_spend
+
+    plan = channel_share_of_spend(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -14,7 +14,7 @@ from spendlens.plans import (
 )
 from spendlens.operators.merge import merge_metrics
 from spendlens.sinks import read_report, write_facts, write_report
-from spendlens.sources import read_csv_facts, read_csv_lines, scan_csv_lines
+from spendlens.sources import numbered_lines, read_csv_facts, read_csv_lines, scan_csv_lines
 
 from tests.conftest import rows
 from tests.test_csv import FILES, lines_df
@@ -195,11 +195,49 @@ def test_merge_recovers_a_store_left_incomplete(spark, tmp_path):
     staged = merge_metrics(spark.read.parquet(path), facts).drop("cost_per_conversion_eur")
     staged.write.parquet(path + ".merge-earlier")
     spark.createDataFrame([(9, Decimal("1.00"), 1, 1, dt.datetime(2025, 1, 1))], STORE).write.mode("overwrite").parquet(path)
-    os.remove(os.path.join(path, "_SUCCESS"))
+    spark.createDataFrame([(path + ".merge-earlier",)], "value string").write.text(path + ".replacing-earlier")
     merged = rows(merge_into_store(spark, path, facts).drop("updated_at"))
     assert merged == [(1, Decimal("13.00"), 3, 6, 13.0 / 3)]
     leftovers = sorted(p.name for p in tmp_path.iterdir())
-    assert leftovers == ["store", "store.merge-earlier"]
+    assert leftovers == ["store", "store.merge-earlier", "store.replacing-earlier"]
+    again = rows(merge_into_store(spark, path, spark.createDataFrame([(1, 1.0, 1, 7)], FACTS)).drop("updated_at"))
+    assert again == [(1, Decimal("14.00"), 4, 7, 3.5)]
+
+
+def test_merge_keeps_a_good_store_without_success_marker(spark, tmp_path):
+    path = str(tmp_path / "store")
+    old = [(1, Decimal("10.00"), 2, 5, dt.datetime(2025, 1, 1))]
+    spark.createDataFrame(old, STORE).write.parquet(path + ".merge-earlier")
+    spark.createDataFrame([(1, Decimal("99.00"), 2, 9, dt.datetime(2025, 1, 1))], STORE).write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    merged = rows(merge_into_store(spark, path, spark.createDataFrame([(1, 1.0, 0, 8)], FACTS)).drop("updated_at"))
+    assert merged == [(1, Decimal("99.00"), 2, 9, 49.5)]
+
+
+def test_ingesting_only_headers_leaves_the_table_alone(spark, tmp_path):
+    out = [str(tmp_path / name) for name in ("facts", "bad", "rejected")]
+    good = write_files(tmp_path / "a", {"a.csv": [HEADER, "1,a,Search,1,1,1,2.00,2024-01-01"]})
+    with numbered_lines(spark, good) as lines:
+        assert csv_to_fact_table(lines, *out).facts.count() == 1
+    empty = write_files(tmp_path / "b", {"b.csv": [HEADER]})
+    with numbered_lines(spark, empty) as lines:
+        assert csv_to_fact_table(lines, *out).facts.count() == 0
+    assert spark.read.parquet(out[0]).count() == 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_all_missing_columns_are_named_or_files_rejected(spark, tmp_path):
+    files = {f"{i:04}.csv": ["campaign_id,conversions", "1,1"] for i in range(30)}
+    files |= {"zzz.csv": ["campaign_id,cost_eur", "1,1"], "ok.csv": ["campaign_id,cost_eur,conversions", "7,50,1"]}
+    src = write_files(tmp_path / "in", files)
+    with pytest.raises(ValueError, match=r"\['conversions', 'cost_eur'\] in 31 files"):
+        efficiency_report(spark, src, str(tmp_path) + "/rep/", "r1")
+    result = efficiency_report(
+        spark, src, str(tmp_path) + "/rep/", "r1", on_missing_columns="reject", rejected_path=str(tmp_path / "out")
+    )
+    assert (result.rejected_files, result.summary["total"]) == (31, 1)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 31
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_strict_report_fails_on_unreadable_lines(spark, tmp_path):

@@ -80,9 +80,12 @@ def test_summary_signals_when_the_alert_turns_off(spark, tmp_path, caplog):
     spark.createDataFrame(flagged, SCHEMA).coalesce(1).write.mode("append").parquet(source)
     schema = spark.read.parquet(source).schema
     summaries, checkpoint = str(tmp_path / "summary"), str(tmp_path / "ck")
-    start_efficiency_summary(
-        read_fact_stream(spark, source, schema, files_per_batch=1), summaries, checkpoint, available_now=True
-    ).awaitTermination()
+    with caplog.at_level("WARNING", logger="spendlens.streaming.metrics"):
+        for _ in range(2):  # the second run finds nothing new
+            start_efficiency_summary(
+                read_fact_stream(spark, source, schema, files_per_batch=1), summaries, checkpoint, available_now=True
+            ).awaitTermination()
+    assert ["turned on" in r.getMessage() for r in caplog.records] == [True]
     assert latest_summary(spark, summaries).first()["alert"] is True
     spark.createDataFrame(efficient, SCHEMA).coalesce(1).write.mode("append").parquet(source)
     with caplog.at_level("WARNING", logger="spendlens.streaming.metrics"):

@@ -39,9 +39,10 @@ def assert_same(got, want):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_its_sql(spark, small_dir, name):
+def test_report_matches_its_sql(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(over_tables, "SYNTHETIC_ROWS", 9000)
     got = [tuple(r) for r in getattr(over_tables, name)(spark, small_dir).collect()]
-    assert_same(got, duck_rows(small_dir, SQL[name]))
+    assert_same(got, duck_rows(small_dir, SQL[name].replace("1500000", "9000")))
 
 
 ODD_NAMES = [n for n in NAMES if not n.startswith("synth")]
