@@ -26,7 +26,7 @@ from spendlens.llm.suffix_order import numbered, suffix_ranks, with_neighbours
 LENGTH, GRAM = 200, 64
 FACTOR = 0x9E3779B97F4A7C15
 CUT = {"key": bytes, "cut": np.int32, "hash": np.int64}
-WINDOW = {"key": bytes, "start": np.int32, "end": np.int32, "hash": np.int64, "single": bool}
+WINDOW = {"stretch": np.int64, "start": np.int32, "end": np.int32, "hash": np.int64}
 LETTERS = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -73,7 +73,7 @@ def cuts(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
 def _table(rows: list[tuple], columns: dict[str, type]) -> pd.DataFrame:
     """One table from (key, array, array, ...) rows; each key stands beside all values of its arrays."""
     key, *rest = columns
-    made = {key: [row[0] for row in rows for _ in range(len(row[1]))]}
+    made = {key: pd.Series([row[0] for row in rows], dtype=object).repeat([len(row[1]) for row in rows]).array}
     for i, name in enumerate(rest, 1):
         made[name] = np.concatenate([row[i] for row in rows] or [[]]).astype(columns[name])
     return pd.DataFrame(made)
@@ -164,12 +164,14 @@ def _repeated_phrases(phrases: DataFrame) -> DataFrame:
 
 
 def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """key, start, end: runs of repeated windows, and with ``hash`` single windows to compare."""
+    """stretch, start, end: runs of repeated windows; with ``end`` -1, single windows to compare by ``hash``."""
+
+    columns = ["stretch", "start", "data", "cuts", "shared"]
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, start, data, places, own in zip(*(batch[c] for c in ("key", "start", "data", "cuts", "shared")), strict=True):
+            for stretch, start, data, places, own in zip(*(batch[c] for c in columns), strict=True):
                 if len(data) < length:
                     continue
                 starts, reach = _layout(data, places, length)
@@ -180,7 +182,7 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 repeated = np.concatenate([[False], np.maximum(before, after) >= needed, [False]])
                 edges = np.flatnonzero(repeated[1:] != repeated[:-1])
                 a, b = start + edges[::2], start + edges[1::2] - 1 + length
-                rows.append((key, a, b, np.zeros(len(a), np.int64), np.zeros(len(a), bool)))
+                rows.append((stretch, a, b, np.zeros(len(a), np.int64)))
                 # Equal windows hold the same cut. Of equal runs of phrases, only the first in suffix order
                 # shows its windows, and only around cuts that are near an open window.
                 marks = np.zeros(len(data) + 1, bool)
@@ -189,11 +191,11 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 if marks.any():
                     shown = np.flatnonzero((before < needed) & sliding(np.maximum, marks, length - GRAM + 1))
                     hashes = rolling_hashes(data, length)[shown].view(np.int64)
-                    rows.append((key, start + shown, start + shown + length, hashes, np.ones(len(shown), bool)))
+                    rows.append((stretch, start + shown, np.full(len(shown), -1), hashes))
             yield _table(rows, WINDOW)
 
-    joined = stretches.join(shared, "stretch").select("key", "start", "data", "cuts", "shared")
-    return joined.mapInPandas(judge, "key binary, start int, end int, hash long, single boolean")
+    joined = stretches.join(shared, "stretch").select(*columns)
+    return joined.mapInPandas(judge, "stretch long, start int, end int, hash long")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -210,10 +212,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", text.cast("binary").alias("text"), key.alias("key"))
     stretches = _stretches(texts.select("key", "text"), length)
     found = stored(_windows(stretches, _repeated_phrases(_phrases(stretches, length)), length), "windows")
-    single = found.where("single")
+    single = found.where("end < 0").select("hash", "stretch", "start")
     twice = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    spans = found.where("not single").unionByName(single.join(twice, "hash"))
-    spans = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    single = single.join(twice, "hash").select("stretch", "start", (F.col("start") + length).alias("end"))
+    spans = found.where("end > 0").select("stretch", "start", "end").unionByName(single)
+    spans = spans.groupBy("stretch").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = spans.join(stretches.select("stretch", "key"), "stretch").groupBy("key")
+    spans = spans.agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")])
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

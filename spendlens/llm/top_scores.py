@@ -86,6 +86,9 @@ def _narrowed(vectors: DataFrame, asked: DataFrame, width: int, k: int) -> DataF
         for query, _, scores in _scores(own, asked):
             bins = (scores[(scores >= query.low) & (scores < query.low + width * BINS)] - query.low) // width
             bins, n = np.unique(bins, return_counts=True)
+            # The k-th score of all is no lower than that of this cell, so bins below the latter can't hold it.
+            higher = n[::-1].cumsum()[::-1] - n
+            bins, n = bins[higher < k], n[higher < k]
             found.append(pd.DataFrame({"query_id": query.vec_id, "bin": bins, "n": n}))
         return pd.concat(found)
 

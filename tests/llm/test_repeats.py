@@ -73,5 +73,12 @@ def test_rolling_hashes_depend_on_the_window_alone():
         assert all(rolling_hashes(data[i : i + length], length)[0] == hashes[i] for i in (0, 7, 4000))
 
 
+def test_repeated_rows_are_copies(documents):
+    text = "".join(random.Random(4).choices("abcdefgh ", k=700))
+    docs = documents([(1, text), (1, text), (None, text[:150]), (2, text[:199])])
+    got = sorted((r["n_bytes"], r["n_removed"]) for r in remove_repeats(docs).collect())
+    assert got == [(150, 0), (199, 0), (700, 700), (700, 700)]
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
