@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest
 
+from spendlens.llm.repeated_hashes import CHUNK, in_chunks, repeated_places
 from spendlens.llm.storage import stored
 from spendlens.llm.suffix_order import numbered, suffix_ranks, with_neighbours
 
 LENGTH, GRAM = 200, 64
 FACTOR = 0x9E3779B97F4A7C15
-CUT = {"key": bytes, "cut": np.int32, "hash": np.int64}
-WINDOW = {"stretch": np.int64, "start": np.int32, "end": np.int32, "hash": np.int64}
 LETTERS = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -70,29 +69,18 @@ def cuts(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def _table(rows: list[tuple], columns: dict[str, type]) -> pd.DataFrame:
-    """One table from (key, array, array, ...) rows; each key stands beside all values of its arrays."""
-    key, *rest = columns
-    made = {key: pd.Series([row[0] for row in rows], dtype=object).repeat([len(row[1]) for row in rows]).array}
-    for i, name in enumerate(rest, 1):
-        made[name] = np.concatenate([row[i] for row in rows] or [[]]).astype(columns[name])
-    return pd.DataFrame(made)
-
-
 def _all_cuts(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(key, *cuts(text, length)) for key, text in zip(batch["key"], batch["text"], strict=True)]
-            yield _table([(key, places, hashes.view(np.int64)) for key, places, hashes in rows], CUT)
+        texts = (pair for batch in batches for pair in zip(batch["key"], batch["text"], strict=True))
+        yield from in_chunks((key, *cuts(text, length)) for key, text in texts)
 
-    return docs.mapInPandas(find, "key binary, cut int, hash long")
+    return docs.mapInPandas(find, CHUNK.format("binary"))
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
     """key, start, data, cuts, stretch: the text within ``length`` of cuts that occur more than once."""
-    found = stored(_all_cuts(docs, length), "cuts")
-    repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    kept = found.join(repeated, "hash").groupBy("key").agg(F.collect_set("cut").alias("cuts"))
+    repeated = repeated_places(stored(_all_cuts(docs, length), "cuts"))
+    kept = repeated.groupBy(F.col("owner").alias("key")).agg(F.first("places").alias("cuts"))
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -164,14 +152,15 @@ def _repeated_phrases(phrases: DataFrame) -> DataFrame:
 
 
 def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """stretch, start, end: runs of repeated windows; with ``end`` -1, single windows to compare by ``hash``."""
+    """Chunks of single windows to compare by hash, each with ``runs`` of windows known to be repeated."""
 
     columns = ["stretch", "start", "data", "cuts", "shared"]
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for stretch, start, data, places, own in zip(*(batch[c] for c in columns), strict=True):
+        runs = []
+
+        def unsettled() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            for stretch, start, data, places, own in (row for batch in batches for row in zip(*(batch[c] for c in columns), strict=True)):
                 if len(data) < length:
                     continue
                 starts, reach = _layout(data, places, length)
@@ -181,8 +170,8 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 before, after = (np.array([s[c] for s in own])[first] for c in ("before", "after"))
                 repeated = np.concatenate([[False], np.maximum(before, after) >= needed, [False]])
                 edges = np.flatnonzero(repeated[1:] != repeated[:-1])
-                a, b = start + edges[::2], start + edges[1::2] - 1 + length
-                rows.append((stretch, a, b, np.zeros(len(a), np.int64)))
+                ends = start + edges[1::2] - 1 + length
+                runs.extend((stretch, a, b) for a, b in zip((start + edges[::2]).tolist(), ends.tolist(), strict=True))
                 # Equal windows hold the same cut. Of equal runs of phrases, only the first in suffix order
                 # shows its windows, and only around cuts that are near an open window.
                 marks = np.zeros(len(data) + 1, bool)
@@ -190,12 +179,14 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 marks = marks[: len(data) - GRAM + 1]
                 if marks.any():
                     shown = np.flatnonzero((before < needed) & sliding(np.maximum, marks, length - GRAM + 1))
-                    hashes = rolling_hashes(data, length)[shown].view(np.int64)
-                    rows.append((stretch, start + shown, np.full(len(shown), -1), hashes))
-            yield _table(rows, WINDOW)
+                    yield stretch, start + shown, rolling_hashes(data, length)[shown]
+
+        for chunk in in_chunks(unsettled()):
+            yield chunk.assign(runs=[runs.copy()])
+            runs.clear()
 
     joined = stretches.join(shared, "stretch").select(*columns)
-    return joined.mapInPandas(judge, "stretch long, start int, end int, hash long")
+    return joined.mapInPandas(judge, CHUNK.format("long") + ", runs array<struct<stretch: long, start: int, end: int>>")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -212,13 +203,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", text.cast("binary").alias("text"), key.alias("key"))
     stretches = _stretches(texts.select("key", "text"), length)
     found = stored(_windows(stretches, _repeated_phrases(_phrases(stretches, length)), length), "windows")
-    single = found.where("end < 0").select("hash", "stretch", "start")
-    twice = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = single.join(twice, "hash").select("stretch", "start", (F.col("start") + length).alias("end"))
-    spans = found.where("end > 0").select("stretch", "start", "end").unionByName(single)
-    spans = spans.groupBy("stretch").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    ends = F.transform("places", lambda start: start + length)
+    single = repeated_places(found).select(F.col("owner").alias("stretch"), F.col("places").alias("starts"), ends.alias("ends"))
+    runs = found.select(F.inline("runs")).select("stretch", F.array("start").alias("starts"), F.array("end").alias("ends"))
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]
+    spans = runs.unionByName(single).groupBy("stretch").agg(*lists)
     spans = spans.join(stretches.select("stretch", "key"), "stretch").groupBy("key")
-    spans = spans.agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")])
+    spans = spans.agg(*lists)
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
