@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # White space that exports put around values: ASCII white space and the no-break space.
 SPACES = " \t\n\x0b\f\r\xa0"
+CHANNELS = ("Search", "Display", "Social", "Video")
 
 
 def normalize_name(name: Column | str) -> Column:
@@ -26,3 +27,11 @@ def normalize_channel(channel: Column | str) -> Column:
     col = F.col(channel) if isinstance(channel, str) else channel
     cleaned = F.lower(F.btrim(col, F.lit(SPACES)))
     return F.when(cleaned != "", cleaned)
+
+
+def uniform_channel(channel: Column | str) -> Column:
+    """Channel for display: known ones in their usual spelling, others trimmed, empty as NULL."""
+    col = F.col(channel) if isinstance(channel, str) else channel
+    trimmed = F.btrim(col, F.lit(SPACES))
+    known = [F.when(F.lower(trimmed) == name.lower(), name) for name in CHANNELS]
+    return F.coalesce(*known, F.when(trimmed != "", trimmed))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import euros, whole_cents
+from spendlens.functions.text import normalize_name, uniform_channel
 from spendlens.schema import require_columns
 
 # Quarantine reasons, in the order they are tested: the first match wins.
@@ -66,6 +67,27 @@ def usable_rows(facts: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNull()).select(*facts.columns)
 
 
+def curated_rows(facts: DataFrame) -> DataFrame:
+    """Usable rows with uniform names, channels and cents, each delivery once.
+
+    Rows that then differ in nothing but ``loaded_at`` and ``batch_id`` are repeats of one delivery
+    and keep the earliest pair of both. Repeats are combined map-side, so one that makes up much of the
+    table costs one row per task. Curating the result again changes nothing.
+    """
+    require_columns(facts, ["campaign_name", "channel", "loaded_at", "batch_id"])
+    uniform = usable_rows(facts).withColumns(
+        {
+            "campaign_name": normalize_name("campaign_name"),
+            "channel": uniform_channel("channel"),
+            "cost_eur": euros(whole_cents("cost_eur")).cast("decimal(18,2)"),
+        }
+    )
+    arrival = ["loaded_at", "batch_id"]
+    delivery = [c for c in facts.columns if c not in arrival]
+    first = uniform.groupBy(*delivery).agg(F.min(F.struct(*arrival)).alias("first"))
+    return first.select(*[F.col("first")[c].alias(c) if c in arrival else c for c in facts.columns])
+
+
 def unknown_campaign_rows(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaigns with performance rows but no catalogue entry: row count and exact spend.
 

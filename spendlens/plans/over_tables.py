@@ -18,7 +18,7 @@ from spendlens.operators import control
 from spendlens.plans import scratch
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
 from spendlens.plans.ingest import quarantine_csv_lines
-from spendlens.plans.quarantine import quarantine_facts
+from spendlens.plans.quarantine import curate_facts, quarantine_facts
 from spendlens.plans.report import table_efficiency_report as table_report
 from spendlens.plans.synthetic import synthetic_facts_export as export_synthetic
 from spendlens.plans.synthetic import synthetic_report as report_synthetic
@@ -180,6 +180,12 @@ def fact_value_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return result.quarantined
 
 
+def curated_fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table for analyses: each delivery once, unusable rows written aside, values uniform."""
+    folder = scratch.fresh_folder(spark, "curated")
+    return curate_facts(_facts(spark, base), f"{folder}/facts", f"{folder}/set_aside")
+
+
 def unknown_campaign_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows and spend of campaigns missing from the catalogue."""
     return ops.unknown_campaign_rows(_facts(spark, base), table(spark, base, "campaigns"))

@@ -11,6 +11,7 @@ from spendlens.operators import (
     redelivered_rows,
     unknown_campaign_rows,
 )
+from spendlens.operators.quality import curated_rows
 
 FACTS = (
     "campaign_id bigint, campaign_name string, channel string, impressions bigint, clicks bigint, "
@@ -136,3 +137,25 @@ def test_account_efficiency(spark):
         "acc-2": (1, 0, Decimal("5.00"), 0, Decimal("0.00"), None, 0.0),
         None: (1, 1, Decimal("50.00"), 2, Decimal("50.00"), 25.0, 100.0),
     }
+
+
+def test_curating_keeps_the_first_delivery_and_is_stable(spark):
+    schema = (
+        "campaign_id long, campaign_name string, channel string, impressions long, clicks long, "
+        "conversions long, cost_eur double, date string, loaded_at long, batch_id long"
+    )
+    rows = [
+        (1, "A, B", "search ", 9, 5, 1, 1.004, None, 7, 2),
+        (1, "A-B", "\tSEARCH", 9, 5, 1, 1.0, None, 7, 1),
+        (1, "A_B", "Search", 9, 5, 1, 1.0, None, 8, 0),
+        (1, "A_B", " Radio", 9, 5, 1, -1.0, None, 8, 0),
+        (1, None, " ", None, None, 0, 2.0, "d", 8, 0),
+        (None, "A_B", "Search", 9, 5, 1, 1.0, None, 1, 1),
+        (2, "A_B", "Search", 9, 5, 1, float("nan"), None, 1, 1),
+    ]
+    once = curated_rows(spark.createDataFrame(rows, schema))
+    got = [(r["campaign_name"], r["channel"], float(r["cost_eur"]), r["loaded_at"], r["batch_id"]) for r in once.collect()]
+    assert sorted(got, key=str) == sorted(
+        [("A_B", "Search", 1.0, 7, 1), ("A_B", "Radio", -1.0, 8, 0), (None, None, 2.0, 8, 0)], key=str
+    )
+    assert sorted(curated_rows(once).collect(), key=str) == sorted(once.collect(), key=str)
