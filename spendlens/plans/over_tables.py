@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens import operators as ops
 from spendlens.functions.text import normalize_name
-from spendlens.operators import control
+from spendlens.operators import control, forecast
 from spendlens.plans import scratch
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
 from spendlens.plans.ingest import quarantine_csv_lines
@@ -139,6 +139,11 @@ def metrics_as_of_batch(spark: SparkSession, base: str) -> DataFrame:
     return ops.metrics_as_of_batch(_facts(spark, base), AS_OF_BATCH)
 
 
+def cost_per_conversion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Cost per conversion to expect of each campaign after batch 20250630."""
+    return forecast.cost_per_conversion_forecast(_facts(spark, base), AS_OF_BATCH)
+
+
 def alert_history(spark: SparkSession, base: str) -> DataFrame:
     """The portfolio summary after every load batch."""
     return ops.alert_history(_facts(spark, base), THRESHOLD, ALERT_PCT)
