@@ -31,38 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
-def _hidden(relative: str) -> bool:
-    return any(part.startswith(("_", ".")) for part in relative.split("/") if part)
-
-
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Every data file under ``paths`` (files, folders or globs), zero-byte files included.
 
     Paths are written as Spark writes ``_metadata.file_path`` (compare them through
-    ``canonical_path``). Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip
-    them. Listing reads file metadata only; Spark's own scans list the same files before reading.
+    ``canonical_path``). Names starting with ``_`` or ``.`` are skipped. This is the listing that Spark's
+    own scan makes, in parallel for many folders; no file is opened.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found: list[str] = []
-    for path in paths:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(conf)
-        for status in fs.globStatus(hadoop_path) or []:
-            root = status.getPath().toString()
-            if not status.isDirectory():
-                found.append(_as_spark_path(jvm, status.getPath()))
-                continue
-            listing = fs.listFiles(status.getPath(), True)
-            while listing.hasNext():
-                file_path = listing.next().getPath()
-                if not _hidden(file_path.toString()[len(root):]):
-                    found.append(_as_spark_path(jvm, file_path))
-    return found
-
-
-def _as_spark_path(jvm, hadoop_path) -> str:
-    return jvm.org.apache.spark.paths.SparkPath.fromPath(hadoop_path).urlEncoded()
+    return spark.read.option("recursiveFileLookup", True).text(list(paths)).inputFiles()
 
 
 def canonical_path(path: Column) -> Column:
