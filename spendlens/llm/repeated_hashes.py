@@ -2,6 +2,7 @@
 
 Tasks gather their hashes in chunks. Each chunk asks shards, which hold an even share of all possible
 hashes, about its distinct ones, and gets one bit for each. So a frequent hash moves once per chunk.
+Hashes are scrambled first, as callers may have picked them by size.
 """
 
 from __future__ import annotations
@@ -42,6 +43,12 @@ def _bits(data: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
 
 
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Each hash turned one-to-one into another, so that any choice of hashes spreads over all 64 bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ (hashes >> np.uint64(31))
+
+
 def in_chunks(found: Iterable[tuple[object, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
     """Rows of ``CHUNK`` from (owner, places, hashes at these places); the last may be empty."""
     part, made, rows, size = TaskContext.get().partitionId(), 0, [], 0
@@ -49,7 +56,7 @@ def in_chunks(found: Iterable[tuple[object, np.ndarray, np.ndarray]]) -> Iterato
     def close() -> pd.DataFrame:
         hashes = np.concatenate([row[2] for row in rows] or [[]]).astype(np.uint64)
         places = np.concatenate([row[1] for row in rows] or [[]]).astype(np.int32)
-        keys, which = np.unique(hashes, return_inverse=True)
+        keys, which = np.unique(_scrambled(hashes), return_inverse=True)
         often = np.packbits(np.bincount(which, minlength=len(keys)) > 1).tobytes()
         owners, sizes = [row[0] for row in rows], [len(row[1]) for row in rows]
         packs = _packed(places), _packed(which.astype(np.int32)), _sorted_packed(keys), often
@@ -77,12 +84,8 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     return out.assign(repeated=[np.packbits(p).tobytes() for p in parts], n=[len(p) for p in parts])
 
 
-def repeated_places(chunks: DataFrame) -> DataFrame:
-    """owner, places: where the owner's hashes occur more than once in all ``chunks``.
-
-    ``chunks`` must be a stored table, as it is read more than once. Owners without such places are
-    left out; one that was gathered twice is returned twice.
-    """
+def _questions(chunks: DataFrame) -> DataFrame:
+    """shard, chunk, keys, often: the keys of each chunk, dealt to the shards that hold them."""
     shards = max(1, -(-(chunks.agg(F.sum("n_keys")).first()[0] or 0) // SHARD_HASHES))
     borders = (np.arange(1, shards, dtype=object) * 2**64 // shards).astype(np.uint64)
 
@@ -96,6 +99,16 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
                 rows = [(s, chunk, _sorted_packed(keys[a:b]), np.packbits(often[a:b]).tobytes()) for s, a, b in parts]
                 yield pd.DataFrame(rows, columns=["shard", "chunk", "keys", "often"])
 
+    return chunks.select("chunk", "keys", "often").mapInPandas(ask, "shard long, chunk string, keys binary, often binary")
+
+
+def repeated_places(chunks: DataFrame) -> DataFrame:
+    """owner, places: where the owner's hashes occur more than once in all ``chunks``.
+
+    ``chunks`` must be a stored table, as it is read more than once. Owners without such places are
+    left out; one that was gathered twice is returned twice.
+    """
+
     def settle(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row, answers = next(chunk.itertuples()), answers.sort_values("shard")
         flags = [_bits(bits, n) for bits, n in zip(answers["repeated"], answers["n"], strict=True)]
@@ -105,8 +118,7 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
         places = np.split(_unpacked(row.places, np.int32)[repeated], first[1:]) if len(own) else []
         return pd.DataFrame({"owner": [row.owners[i] for i in own], "places": places}, dtype=object)
 
-    asked = chunks.select("chunk", "keys", "often").mapInPandas(ask, "shard long, chunk string, keys binary, often binary")
-    answers = asked.groupBy("shard").applyInPandas(_answer, "shard long, chunk string, repeated binary, n long")
+    answers = _questions(chunks).groupBy("shard").applyInPandas(_answer, "shard long, chunk string, repeated binary, n long")
     kind = chunks.schema["owners"].dataType.elementType.simpleString()
     meeting = chunks.select("chunk", "owners", "sizes", "places", "which").groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return meeting.applyInPandas(settle, f"owner {kind}, places array<int>")
