@@ -11,21 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.language import UNKNOWN, fit_languages, identify_languages
+from spendlens.llm.language import fit_languages, identify_languages
 from spendlens.llm.lines import drop_common_lines, new_state
 from spendlens.llm.mixing import count_words, mix_sources
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.simhash import near_duplicates
 from spendlens.llm.storage import stored
 
-# Texts whose language is no more likely than all others together are rejected.
-LEAST_CERTAINTY = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without letters or in no recognisable language."""
     found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)).select("document.*")
+    return found.where("recognised").select("document.*")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A word that the model knows scores its smoothed log frequency in each language. An unknown word scores
 the mean log frequency of its longest character n-grams that the model knows: five letters, then
 four, down to one. A text's language is the one with the highest sum over its words.
+
+That sum says which language fits best, not whether any does. A text is recognised if its share of known words
+comes near what the language's own texts have, which differs widely between languages and corpora.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+# Stands for all words together where words are counted.
+ALL_WORDS = ""
 WORD = re.compile(r"[^\W\d_]+")
 MAX_GRAM = 5
 SMOOTHING = 0.5
@@ -27,6 +32,9 @@ FIT_DOCUMENTS = 20_000
 LANGUAGES, WORDS = 200, 50_000
 # Unknown words whose n-grams a task remembers.
 CACHED_WORDS = 200_000
+# A recognised text has at least this part of its language's usual share of known words, after adding some
+# known words to each text, so that a few rare words alone are never enough to tell.
+LEAST_FAMILIAR, ADDED_WORDS = 0.5, 3
 
 
 def words_of(text: str | None) -> list[str]:
@@ -36,12 +44,18 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies ``scores``: a row per known word and per known n-gram, a column per language."""
+    """Log frequencies ``scores``: a row per known word and per known n-gram, a column per language.
+
+    ``occurs`` says which known words occur in which language, and ``usual`` which share of the words of
+    another text in each language is expected to do so.
+    """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     scores: np.ndarray
+    occurs: np.ndarray
+    usual: np.ndarray
     seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     def backed_off(self, word: str) -> tuple[int, ...]:
@@ -58,16 +72,20 @@ class LanguageModel:
                 self.seen[word] = rows
         return rows
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the probability, or ``und`` and 0 for a text without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its share of the probability, and whether the text is recognised as that language.
+
+        A text without letters gets ``und``, 0 and False.
+        """
         words = words_of(text)
         if not words or not self.languages:
-            return UNKNOWN, 0.0
-        rows = list(map(self.words.get, words))
+            return UNKNOWN, 0.0, False
+        rows = known = list(map(self.words.get, words))
         weights: list[float] = []
         if None in rows:
             unknown = [word for word, row in zip(words, rows, strict=True) if row is None]
-            rows = [row for row in rows if row is not None]
+            known = [row for row in rows if row is not None]
+            rows = known.copy()
             weights = [1.0] * len(rows)
             for word in unknown:
                 if own := self.backed_off(word):
@@ -75,7 +93,9 @@ class LanguageModel:
                     weights.extend([1 / len(own)] * len(own))
         score = np.array(weights) @ self.scores[rows] if weights else self.scores[rows].sum(axis=0)
         best = int(np.argmax(score))
-        return self.languages[best], float(1 / np.exp(score - score[best]).sum())
+        familiar = (np.count_nonzero(self.occurs[known, best]) + ADDED_WORDS) / (len(words) + ADDED_WORDS)
+        recognised = bool(familiar >= LEAST_FAMILIAR * self.usual[best])
+        return self.languages[best], float(1 / np.exp(score - score[best]).sum()), recognised
 
 
 def _log_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -100,12 +120,14 @@ def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> La
                 own = Counter()
                 for text in texts:
                     own.update(words_of(text))
+                own[ALL_WORDS] = own.total()
                 yield pd.DataFrame({"lang": lang, "word": list(own), "n": list(own.values())})
 
     words = drawn.mapInPandas(count, "lang string, word string, n long")
     words = words.groupBy("word", "lang").agg(F.sum("n").alias("n"))
     words = words.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("counts"))
-    top = words.orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    # All words together are at least as many as any one of them, so their row comes first.
+    all_words, *top = words.orderBy(F.desc("n"), "word").limit(WORDS + 1).collect() or [None]
     totals: Counter[str] = Counter()
     for row in top:
         totals.update(dict(row["counts"]))
@@ -123,24 +145,32 @@ def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> La
             for i in range(len(padded) - n + 1):
                 gram = padded[i : i + n]
                 tables[n][gram] = tables[n][gram] + counts if gram in tables[n] else counts
+    counts = np.array(list(tables[0].values())).reshape(len(top), len(languages))
+    # Each word is judged by the others: one that occurs only once would be unknown without that occurrence.
+    sizes = dict(all_words["counts"]) if top else {}
+    usual = np.where(counts > 1, counts, 0).sum(axis=0) / np.array([sizes[lang] for lang in languages])
     names = [name for own in tables for name in own]
     scores = [_log_frequencies(np.array(list(own.values()))) for own in tables if own]
     rows = {name: len(tables[0]) + i for i, name in enumerate(names[len(tables[0]) :])}
     known = {name: i for i, name in enumerate(tables[0])}
-    return LanguageModel(languages, known, rows, np.concatenate(scores) if scores else np.zeros((0, 0)))
+    scores = np.concatenate(scores) if scores else np.zeros((0, 0))
+    return LanguageModel(languages, known, rows, scores, counts > 0, usual)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs``: ``document`` (a struct of all its columns), ``lang_pred``, ``score``.
+    """One row per row of ``docs``: ``document`` (a struct of all its columns), ``lang_pred``, ``score``,
+    ``recognised``.
 
-    Only ``text`` is looked at. NULL texts and texts without a letter get ``und`` and score 0.
+    Only ``text`` is looked at. NULL texts and texts without a letter get ``und`` and score 0. ``score`` compares
+    the languages with each other and nears 1 for any long text; ``recognised`` says whether the text
+    is in ``lang_pred`` at all.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, recognised boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = sent.value
         for batch in texts:
-            yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang_pred", "score", "recognised"])
 
     return docs.select(F.struct("*").alias("document"), predict("text").alias("found")).select("document", "found.*")
