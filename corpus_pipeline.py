@@ -20,7 +20,10 @@ from spendlens.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without letters or in no recognisable language."""
+    """Drop documents without letters or in no recognisable language.
+
+    Languages are learned from the labels in ``lang``. Without any, only documents without letters are dropped.
+    """
     found = identify_languages(docs, fit_languages(docs))
     return found.where("recognised").select("document.*")
 

@@ -75,11 +75,12 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its share of the probability, and whether the text is recognised as that language.
 
-        A text without letters gets ``und``, 0 and False.
+        A text without letters gets ``und``, 0 and False. A model without languages cannot tell, so that any text
+        with letters gets ``und``, 0 and True.
         """
         words = words_of(text)
         if not words or not self.languages:
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, bool(words)
         rows = known = list(map(self.words.get, words))
         weights: list[float] = []
         if None in rows:
@@ -163,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is looked at. NULL texts and texts without a letter get ``und`` and score 0. ``score`` compares
     the languages with each other and nears 1 for any long text; ``recognised`` says whether the text
-    is in ``lang_pred`` at all.
+    is in ``lang_pred`` at all, or, if the model has learned no language, whether it has letters.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -23,3 +23,8 @@ def test_texts_in_unknown_languages_are_dropped_and_short_clean_ones_stay(spark,
     rows = [*labelled(), *((100 + i, text) for i, text in enumerate(clean)), *((200 + i, text) for i, text in enumerate(foreign))]
     docs = documents([*rows, (300, None), (301, "12 !")])
     assert ids(corpus_pipeline.known_language(spark, docs, "")) == [*range(80), *range(100, 105)]
+
+
+def test_without_labels_only_texts_without_letters_are_dropped(spark, documents):
+    docs = documents([(1, "some words"), (2, "Wörter"), (3, "12 !"), (4, ""), (5, None)])
+    assert ids(corpus_pipeline.known_language(spark, docs, "")) == [1, 2]
