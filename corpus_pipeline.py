@@ -40,10 +40,17 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = groups.select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every group of near-duplicates: the one with the smallest id.
+
+    Documents without an id come last. Different texts that share an id, or have none, are told apart by
+    their MD5, and only one of them is kept if they are near-duplicates. Of rows with equal id and text, any one stays.
+    """
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("key"))
+    return keyed.join(first, F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_texts_in_unknown_languages_are_dropped_and_short_clean_ones_stay(spark,
 def test_without_labels_only_texts_without_letters_are_dropped(spark, documents):
     docs = documents([(1, "some words"), (2, "Wörter"), (3, "12 !"), (4, ""), (5, None)])
     assert ids(corpus_pipeline.known_language(spark, docs, "")) == [1, 2]
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, documents):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcde")
+    rows = [(5, a), (3, a), (None, a), (7, b), (7, c), (7, c), (None, d), (None, d.upper()), (None, e), (8, None), (9, "")]
+    kept = corpus_pipeline.without_near_copies(spark, documents(rows), "")
+    assert kept.columns == ["doc_id", "text", "lang", "source"]
+    got = [(r["doc_id"], r["text"] and r["text"].lower()) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(3, a), (7, b), (7, c), (None, d), (None, e), (8, None)], key=str)
