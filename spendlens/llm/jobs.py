@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.fill_in_middle import fill_in_middle, restored_text
 from spendlens.llm.language import fit_languages, identify_languages
 from spendlens.llm.language_model import score_documents
 from spendlens.llm.lines import drop_common_lines, new_state
@@ -94,3 +95,11 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the bytes it loses to strings of 200 bytes that also stand elsewhere, and what stays."""
     found = remove_repeats(table(spark, base, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_with_middle_last(spark: SparkSession, base: str) -> DataFrame:
+    """Every document cut in three and rearranged for filling in the middle, and the text restored from that."""
+    found = fill_in_middle(table(spark, base, "documents"))
+    prefix, middle = F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars")
+    restored = F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", prefix, middle, F.sha2("output", 256).alias("output_sha256"), restored)
