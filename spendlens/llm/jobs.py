@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from spendlens.llm.fill_in_middle import fill_in_middle, restored_text
 from spendlens.llm.language import fit_languages, identify_languages
 from spendlens.llm.language_model import score_documents
 from spendlens.llm.lines import drop_common_lines, new_state
+from spendlens.llm.manifest import FIELDS, folded, leaf_digest, manifest, proof_digest
 from spendlens.llm.mixing import count_words, mix_sources
 from spendlens.llm.neighbours import nearest
 from spendlens.llm.packing import pack_documents
@@ -103,3 +106,15 @@ def documents_with_middle_last(spark: SparkSession, base: str) -> DataFrame:
     prefix, middle = F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars")
     restored = F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
     return found.select("doc_id", "n", "form", prefix, middle, F.sha2("output", 256).alias("output_sha256"), restored)
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether it notices that a third of them lost their capital letters."""
+    touched = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    small = F.when(touched, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    later = leaf_digest([small if name == "text" else F.col(name) for name in FIELDS]).alias("later")
+    found = manifest(table(spark, base, "documents"), keep=[later])
+    found = found.withColumn("folded_root", folded(F.col("later"), F.col("witness")))
+    proof = proof_digest(F.col("witness")).alias("proof_sha256")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", verified)
