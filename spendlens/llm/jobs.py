@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.fill_in_middle import fill_in_middle, restored_text
+from spendlens.llm.genetic_packing import pack_tightly
 from spendlens.llm.language import fit_languages, identify_languages
 from spendlens.llm.language_model import score_documents
 from spendlens.llm.lines import drop_common_lines, new_state
@@ -118,3 +119,8 @@ def document_manifest(spark: SparkSession, base: str) -> DataFrame:
     proof = proof_digest(F.col("witness")).alias("proof_sha256")
     verified = (F.col("folded_root") == F.col("root")).alias("verified")
     return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", verified)
+
+
+def tightly_packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as pieces of as few sequences of at most 2048 tokens as can be found."""
+    return pack_tightly(table(spark, base, "documents"))

@@ -11,7 +11,7 @@ their sequence from their number among the pieces of their length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ from spendlens.llm.tokens import ByteTokenizer, tokenizer_file
 
 CAPACITY = 2048
 END_ID = 1
+# How many windows are filled alike, and how many pieces of each length they take.
+Plan = list[tuple[int, dict[int, int]]]
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, part long, nth long"
 
 
@@ -59,7 +61,7 @@ def fill_window(left: dict[int, int], capacity: int) -> dict[int, int]:
     return taken
 
 
-def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+def plan_windows(counts: dict[int, int], capacity: int) -> Plan:
     """(number of windows, what each takes) until all pieces in ``counts`` are placed."""
     left, plan = dict(counts), []
     while left:
@@ -73,7 +75,7 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return plan
 
 
-def _places(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
+def _places(plan: Plan) -> dict[int, np.ndarray]:
     """Per length, rows (first piece number, pieces per window, first sequence, offset) in order."""
     rows: dict[int, list] = {}
     used: dict[int, int] = {}
@@ -88,10 +90,19 @@ def _places(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
     return {length: np.array(own, np.int64) for length, own in rows.items()}
 
 
-def cut_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
-    """doc_id and one row per piece; ``nth`` numbers a task's pieces (``part``) of one length."""
+def cut_documents(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer: str | None = None,
+    end_id: int = END_ID,
+    short_first: bool = False,
+) -> DataFrame:
+    """doc_id and one row per piece; ``nth`` numbers a task's pieces (``part``) of one length.
+
+    All pieces of a document hold ``capacity`` ids but the last, or with ``short_first`` the first.
+    """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer or tokenizer_file())
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = ByteTokenizer(content.value), TaskContext.get().partitionId()
@@ -100,10 +111,12 @@ def cut_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | No
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.ids(text or "") + end
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start : start + 4 * capacity]
-                    length = len(piece) // 4
-                    rows.append((doc_id, start // 4, length, zlib.crc32(piece), len(ids) // 4, part, seen[length]))
+                total = len(ids) // 4
+                first = total % capacity or capacity if short_first else capacity
+                cuts = [0, *range(first, total, capacity), total]
+                for start, stop in zip(cuts, cuts[1:]):
+                    length = stop - start
+                    rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * stop]), total, part, seen[length]))
                     seen[length] += 1
             columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth"]
             yield pd.DataFrame(rows, columns=columns)
@@ -116,14 +129,20 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
     """doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset: one row per piece of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's ids are those of
-    its text (NULL: none), special tokens in it read as plain text, and a final end id. ``start``
-    counts the ids before the piece. ``tokenizer`` is the content of a tokenizer file. Repeated
-    rows are packed as often as they come; an empty table gives no rows.
+    its text (NULL: none) and a final end id. ``start`` counts the ids before the piece. ``tokenizer`` is
+    the content of a tokenizer file. Repeated rows are packed as often as they come; an empty table
+    gives no rows.
     """
-    pieces = stored(cut_documents(docs, capacity, tokenizer), "pieces")
+    placed = place_pieces(cut_documents(docs, capacity, tokenizer), lambda counts: plan_windows(counts, capacity))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def place_pieces(pieces: DataFrame, plan: Callable[[dict[int, int]], Plan]) -> DataFrame:
+    """The rows of ``cut_documents`` with ``sequence_id`` and ``offset``, as ``plan`` says for their number per length."""
+    pieces = stored(pieces, "pieces")
     per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = _places(plan_windows(counts, capacity))
+    places = _places(plan(counts))
     earlier = W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     per_part = per_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(per_part, ["part", "length"]).withColumn("nth", F.col("nth") + F.col("before"))
@@ -139,5 +158,4 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
             out[own, 0], out[own, 1] = row[:, 2] + window, row[:, 3] + slot * length
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    placed = numbered.withColumn("place", place("length", "nth"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.*")
+    return numbered.withColumn("place", place("length", "nth")).select("*", "place.*").drop("place", "part", "nth", "before")

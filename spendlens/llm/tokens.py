@@ -33,15 +33,18 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteTokenizer(dict):
-    """``ids(text)``: little-endian 32-bit ids as bytes. The dict holds those of words seen before."""
+    """``ids(text)``: little-endian 32-bit ids as bytes. The dict holds those of words seen before.
+
+    As in the library that the file is made for, special tokens that stand in a text get their own id.
+    """
 
     def __init__(self, content: str):
         letters = _byte_letters()
         spec = json.loads(content)
-        special = {token["content"] for token in spec["added_tokens"]}
-        words = ((word, rank) for word, rank in spec["model"]["vocab"].items() if word not in special)
+        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        words = ((word, rank) for word, rank in spec["model"]["vocab"].items() if word not in self.special)
         ranks = {bytes(letters[c] for c in word): rank for word, rank in words}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
@@ -50,6 +53,6 @@ class ByteTokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if NOT_PLAIN.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        if any(token in text for token in self.special) or NOT_PLAIN.search(text):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         return b"".join(map(self.__getitem__, PLAIN_SPLIT.findall(text)))

@@ -70,8 +70,9 @@ def test_witnesses_equal_those_of_a_tree_hashed_level_by_level(table, height):
     rng = random.Random(height)
     sizes = {None: 9, "": 1, "de": 64, "en": 65, "fr": 600, "é": 8, "z": 2}
     ids = iter(rng.sample(range(10**6), sum(sizes.values())))
-    rows = [(next(ids), rng.choice([None, "web"]), lang, rng.choice([None, 3]), rng.choice([None, "", "ä\n", "x" * 5000]))
-            for lang, n in sizes.items() for _ in range(n)]
+    texts = [None, "", "ä\n", "x" * 5000]
+    langs = [lang for lang, n in sizes.items() for _ in range(n)]
+    rows = [(next(ids), rng.choice([None, "web"]), lang, rng.choice([None, 3]), rng.choice(texts)) for lang in langs]
     rng.shuffle(rows)
     assert checked(table(rows), height=height) == expected(rows)
 

@@ -12,7 +12,6 @@ from spendlens.llm.tokens import ByteTokenizer, tokenizer_file
 @pytest.fixture(scope="module")
 def library():
     tokenizer = Tokenizer.from_str(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -24,7 +23,8 @@ def odd_texts():
 
 def test_ids_equal_the_tokenizer_library(library):
     own = ByteTokenizer(tokenizer_file())
-    for text in [*odd_texts(), "", " ", "a" * 3000, "plain words, twice. plain words"]:
+    special = ["a<|endoftext|>b", "a  <|endoftext|>  b", "<|endoftext|><|endoftext|>", "<|endoftext|"]
+    for text in [*odd_texts(), *special, "", " ", "a" * 3000, "plain words, twice. plain words"]:
         assert np.frombuffer(own.ids(text), "<u4").tolist() == library(text)
 
 
