@@ -3,13 +3,14 @@
 A plan says how many sequences hold which lengths, so it is as small for billions of documents as for thousands.
 Each island is a population of plans in a task of its own. A child takes over well-filled sequences of one parent
 whole, then those of the other parent as far as no piece is placed twice, and puts the displaced pieces where they
-fit best. After some generations each island's best plans also move on to the next island. The search ends
-when no better plan can exist, or after a fixed number of such epochs.
+fit best. After every epoch of some generations, each island's best plans also move on to the next island. The
+search ends when no better plan can exist, or when some epochs in a row have found none.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import random
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -22,7 +23,9 @@ from spendlens.llm.packing import CAPACITY, cut_documents, place_pieces
 from spendlens.llm.storage import stored
 
 END_ID = 0
-ISLANDS, EPOCHS, GENERATIONS = 8, 8, 5
+ISLANDS, GENERATIONS = 8, 2
+# The search gives up after this many epochs that brought no plan with fewer sequences.
+PATIENCE = 2
 POPULATION, ELITE = 8, 2
 SEED = 23
 
@@ -145,8 +148,8 @@ def search_plan(
     counts: Mapping[int, int],
     capacity: int,
     islands: int = ISLANDS,
-    epochs: int = EPOCHS,
     generations: int = GENERATIONS,
+    patience: int = PATIENCE,
     seed: int = SEED,
 ) -> packing.Plan:
     """The best plan found for ``counts`` (length -> pieces), the same for the same arguments."""
@@ -164,14 +167,15 @@ def search_plan(
         return pd.DataFrame(rows, columns=["island", "epoch", "sequences", "spread", "plan"])
 
     living = spark.range(islands).selectExpr("id as island", "0L as epoch", "cast(null as string) as plan")
-    for _ in range(epochs):
+    fewest, waited = math.inf, 0
+    while fewest > fewest_possible(counts, capacity) and waited < patience:
         # One task per island, which an ordinary grouping of so few rows would not give.
         apart = living.repartitionByRange(islands, "island").groupBy("island")
         kind = "island long, epoch long, sequences double, spread double, plan string"
         living = stored(apart.applyInPandas(live, kind), "plans")
         best = living.orderBy("sequences", "spread", "plan").first()
-        if best["sequences"] <= fewest_possible(counts, capacity):
-            break
+        waited = waited + 1 if best["sequences"] >= fewest else 0
+        fewest = best["sequences"]
     return [(times, dict(contents)) for contents, times in json.loads(best["plan"])]
 
 
