@@ -14,6 +14,9 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number, possibly written with a zero fraction such as 5.0.
 _WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A comma and the field after it: pairs of quotes with what they enclose, an open quote up to the line's end, or
+# anything but commas. The quantifiers never give back what they took, so a line is read once.
+_FIELD = r''',((?=")(?:[^",]++|"[^"]*+")*+(?:"[^"]*+)?+|[^,]*+)'''
 
 
 def clean_line(line: Column, first_line: Column) -> Column:
@@ -28,34 +31,11 @@ def split_fields(line: Column) -> Column:
     A field that starts with a double quote goes on, over commas, until its quotes are even in number
     or the line ends; it loses the outer quotes, and a doubled quote inside stands for one. A quote
     inside any other field is plain text. Lines without a quote, nearly all of them, take a plain
-    split; the others are folded piece by piece, so a field may be as long as the line.
+    split; the others are matched field by field in one pass, whatever their length.
     """
-
-    def odd(text: Column) -> Column:
-        return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
-
-    def add(state: Column, piece: Column) -> Column:
-        inside, starts = state["inside"], piece.startswith('"')
-        closes = F.when(inside, odd(piece)).otherwise(~(starts & odd(piece)))
-        done = F.concat(state["done"], F.array(_unquoted(F.when(inside, _joined(state["open"], piece)).otherwise(piece))))
-        return F.struct(
-            F.when(closes, done).otherwise(state["done"]).alias("done"),
-            F.when(closes, F.array().cast("array<string>")).otherwise(F.concat(state["open"], F.array(piece))).alias("open"),
-            (~closes).alias("inside"),
-        )
-
-    def finish(state: Column) -> Column:
-        rest = F.array(_unquoted(F.array_join(state["open"], ",")))
-        return F.when(state["inside"], F.concat(state["done"], rest)).otherwise(state["done"])
-
-    nothing = F.array().cast("array<string>")
-    start = F.struct(nothing.alias("done"), nothing.alias("open"), F.lit(False).alias("inside"))
-    pieces = F.split(line, ",", -1)
-    return F.when(F.instr(line, '"') == 0, pieces).otherwise(F.aggregate(pieces, start, add, finish))
-
-
-def _joined(pieces: Column, last: Column) -> Column:
-    return F.array_join(F.concat(pieces, F.array(last)), ",")
+    # With a comma before the first field too, every field is one match that is never empty.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.transform(fields, _unquoted))
 
 
 def _unquoted(text: Column) -> Column:

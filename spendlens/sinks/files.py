@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
+# By default Spark trims what it writes, so that " a" and "a" would become the same name.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -34,7 +37,7 @@ def write_report(
         raise TypeError(f"expected a DataFrame, got {type(df).__name__}")
     folder = prefix + (run_id if run_id is not None else new_run_id())
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(folder)
+    out.write.mode("overwrite").options(header=True, **KEEP_SPACES).csv(folder)
     log.info("report written to %s", folder)
     return folder
 
@@ -58,7 +61,7 @@ def write_facts(df: DataFrame, path: str) -> tuple[int, int]:
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     (
         observed.write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, **KEEP_SPACES)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .csv(path)

@@ -1,9 +1,12 @@
 import csv
 import datetime as dt
+import random
 import re
+import time
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.sources import (
     data_line_counts,
@@ -222,11 +225,12 @@ def test_line_numbers_without_broadcasting_block_offsets(spark, tmp_path, monkey
     assert got == list(enumerate(body, start=1))
 
 
-def test_three_column_file_without_final_newline(spark, tmp_path):
-    (tmp_path / "test.csv").write_text("campaign_id,cost_eur,conversions\nc1,100,5\nc2,50,2", encoding="utf-8")
-    got = sorted(tuple(r[2:]) for r in scan_csv_lines(read_csv_lines(spark, str(tmp_path))).select(
-        "file_name", "line_no", "campaign_id", "cost_eur", "conversions").collect())
-    assert got == [("c1", Decimal("100.00"), 5), ("c2", Decimal("50.00"), 2)]
+def test_short_header_and_no_final_newline(spark, tmp_path):
+    text = "conversions,campaign_id,cost_eur\n7,spring sale,12.345\n,007,\n3,last"
+    (tmp_path / "export.csv").write_text(text, encoding="utf-8")
+    facts = scan_csv_lines(read_csv_lines(spark, str(tmp_path))).orderBy("line_no")
+    got = [tuple(r) for r in facts.select("line_no", "campaign_id", "cost_eur", "conversions", "channel").collect()]
+    assert got == [(2, "spring sale", Decimal("12.35"), 7, None), (3, "007", None, None, None), (4, "last", None, 3, None)]
 
 
 def test_listing_skips_hidden_files_like_spark(spark, tmp_path):
@@ -253,3 +257,42 @@ def test_fields_split_like_the_csv_module(spark):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [r[0] for r in df.select(split_fields(df["line"])).collect()]
     assert got == [next(csv.reader([line])) for line in lines]
+
+
+def test_quoted_fields_equal_a_character_by_character_reader(spark):
+    from spendlens.functions.csv_fields import split_fields
+
+    def by_hand(line):
+        fields, start = [], 0
+        while start <= len(line):
+            end, quotes = start, 0
+            while end < len(line) and not (line[end] == "," and (quotes % 2 == 0 or line[start] != '"')):
+                quotes += line[end] == '"'
+                end += 1
+            field = line[start:end]
+            if field.startswith('"'):
+                field = field[1 : -1 if len(field) > 1 and field.endswith('"') else None].replace('""', '"')
+            fields.append(field)
+            start = end + 1
+        return fields
+
+    rng = random.Random(8)
+    # Made-up lines, most of them badly quoted.
+    lines = ["".join(rng.choices('",a é', k=rng.randint(0, 25))) for _ in range(3000)]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [r[0] for r in df.select(split_fields(df["line"])).collect()]
+    assert got == [by_hand(line) for line in lines]
+
+
+def test_a_quote_among_very_many_fields_costs_no_time(spark):
+    from spendlens.functions.csv_fields import split_fields
+
+    # Made-up damaged lines: one quoted field among plain ones, and an open quote before many commas.
+    lines = ['"a,b"' + ",x" * 80_000, "x," * 80_000 + '"open' + ",x" * 80_000, '"",' * 80_000]
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select(split_fields(F.col("line")).alias("f"))
+    sizes = df.select(F.size("f"), F.element_at("f", -1))
+    sizes.collect()
+    started = time.monotonic()
+    got = [tuple(r) for r in sizes.collect()]
+    assert time.monotonic() - started < 5
+    assert got == [(80_001, "x"), (80_001, "open" + ",x" * 80_000), (80_001, "")]

@@ -26,13 +26,15 @@ def parts(folder):
     return [f for f in os.listdir(folder) if f.startswith("part-")]
 
 
-def test_write_report_one_headered_part(spark, tmp_path):
-    df = spark.createDataFrame([(1, "test"), (2, None)], "id bigint, value string")
-    folder = write_report(df, str(tmp_path) + "/output_", "20250101_120000")
-    assert folder == str(tmp_path) + "/output_20250101_120000"
+def test_report_is_one_headered_file_that_reads_back_unchanged(spark, tmp_path):
+    # Text that a careless CSV writer would break.
+    names = ["plain", None, 'say "hi"', "a,b", " padded ", "back\\slash"]
+    df = spark.createDataFrame(list(enumerate(names)), "rank bigint, name string").repartition(4)
+    folder = write_report(df, f"{tmp_path}/weekly-", "w07")
+    assert folder == f"{tmp_path}/weekly-w07"
     (part,) = parts(folder)
-    text = open(os.path.join(folder, part)).read().splitlines()
-    assert text[0] == "id,value" and len(text) == 3
+    with open(os.path.join(folder, part), encoding="utf-8") as file:
+        assert file.readline() == "rank,name\n"
     assert rows(read_report(spark, folder, df.schema)) == rows(df)
 
 
