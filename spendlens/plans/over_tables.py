@@ -9,12 +9,14 @@ columns; functions that must write files put them in a fresh folder under the se
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import operators as ops
 from spendlens.functions.text import normalize_name
-from spendlens.operators import control, forecast
+from spendlens.operators import budget, control, forecast, matching, quality, shifts
 from spendlens.plans import scratch
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
 from spendlens.plans.ingest import quarantine_csv_lines
@@ -34,6 +36,7 @@ K = 10
 SWEEP = (5.0, 7.5, 10.0, 15.0, 20.0)
 AS_OF_BATCH = 20250630
 PREVIOUS_BATCH = 20250531
+PREVIOUS_MONTH, MONTH = date(2025, 5, 1), date(2025, 6, 1)
 SEED = 42
 END_DATE = "2025-01-01"
 POOL_SIZE = 100
@@ -379,3 +382,28 @@ def full_metrics_export(spark: SparkSession, base: str) -> DataFrame:
     prefix = scratch.fresh_folder(spark, "metrics") + "/run_"
     folder = write_report(metrics.repartition(parts, "campaign_id"), prefix, single_file=False)
     return read_report(spark, folder, metrics.schema)
+
+
+def cost_per_conversion_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How much each campaign changed the overall cost per conversion from May to June 2025."""
+    return shifts.cost_per_conversion_drivers(_facts(spark, base), PREVIOUS_MONTH, MONTH)
+
+
+def efficiency_change_points(spark: SparkSession, base: str) -> DataFrame:
+    """When each campaign's cost per conversion shifted for good."""
+    return shifts.efficiency_change_points(_facts(spark, base))
+
+
+def budget_reallocation(spark: SparkSession, base: str) -> DataFrame:
+    """The same spend over the active campaigns, spread so that it brings the most conversions."""
+    return budget.budget_reallocation(_metrics(spark, base), table(spark, base, "campaigns"))
+
+
+def campaign_matching(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue campaigns with the most similar names, for rows without a known campaign."""
+    return matching.campaign_matching(_facts(spark, base), table(spark, base, "campaigns"))
+
+
+def late_spend_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """What each day will have cost once its late rows are there, seen from batch 20250630."""
+    return forecast.late_spend_forecast(quality.curated_rows(_facts(spark, base)), AS_OF_BATCH)
