@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -26,10 +27,12 @@ ALL_WORDS = ""
 WORD = re.compile(r"[^\W\d_]+")
 MAX_GRAM = 5
 SMOOTHING = 0.5
-# Bounds of the model. It is fitted on about this many labelled documents, drawn evenly by a hash of
-# their id, and keeps the most frequent words and languages.
+# The model is fitted on about this many labelled documents, drawn by a hash of their id, and as evenly from all
+# languages as these have documents.
 FIT_DOCUMENTS = 20_000
-LANGUAGES, WORDS = 200, 50_000
+# Every language brings its most frequent words, so that a frequent language cannot crowd out a rare one:
+# an equal part of so many words, but at least the smaller number.
+WORDS, LEAST_WORDS = 50_000, 1000
 # Unknown words whose n-grams a task remembers.
 CACHED_WORDS = 200_000
 # A recognised text has at least this part of its language's usual share of known words, after adding some
@@ -38,8 +41,11 @@ LEAST_FAMILIAR, ADDED_WORDS = 0.5, 3
 
 
 def words_of(text: str | None) -> list[str]:
-    """Maximal runs of letters, lower-cased."""
-    return WORD.findall(text.lower()) if text else []
+    """Maximal runs of letters, lower-cased. Signs such as ``²`` that stand in a word are left out."""
+    words = WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    return [letters for word in words if (letters := "".join(filter(str.isalpha, word)))]
 
 
 @dataclass
@@ -100,20 +106,33 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + SMOOTHING
-    return np.log(smoothed / smoothed.sum(axis=0))
+    """Per language, with the same small frequency added in all, so that a rare one gains nothing by what it lacks."""
+    totals = np.maximum(counts.sum(axis=0), 1)
+    return np.log(counts / totals + SMOOTHING / totals.max())
+
+
+def _even_shares(documents: dict[str, int], wanted: int) -> dict[str, float]:
+    """Which part of each language's documents to draw for ``wanted`` in all: the rarest first give all they have."""
+    shares = {}
+    for i, (lang, n) in enumerate(sorted(documents.items(), key=lambda own: (own[1], own[0]))):
+        drawn = min(n, max(1, wanted // (len(documents) - i)))
+        shares[lang] = drawn / n
+        wanted -= drawn
+    return shares
 
 
 def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """A model from ``labelled`` (doc_id, text, lang); rows without text or language are ignored.
 
-    N-grams are counted over the known words. Ties for the last place among languages or words go to
-    the smaller one in code-point order. With nothing to learn from, the model answers ``und`` to
-    every text.
+    Every language in ``lang`` whose texts have words is learned. N-grams are counted over the known words. Ties for the last place
+    among a language's words go to the smaller one in code-point order. With nothing to learn from, the model
+    answers ``und`` to every text.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, fit_documents / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    documents = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    shares = [(lang, share * (1 << 30)) for lang, share in _even_shares(documents, fit_documents).items()]
+    below = labelled.sparkSession.createDataFrame(shares, "lang string, below double")
+    drawn = labelled.join(F.broadcast(below), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("below"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,20 +145,20 @@ def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> La
 
     words = drawn.mapInPandas(count, "lang string, word string, n long")
     words = words.groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("counts"))
-    # All words together are at least as many as any one of them, so their row comes first.
-    all_words, *top = words.orderBy(F.desc("n"), "word").limit(WORDS + 1).collect() or [None]
-    totals: Counter[str] = Counter()
-    for row in top:
-        totals.update(dict(row["counts"]))
-    languages = sorted(lang for lang, _ in sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:LANGUAGES])
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "word")).alias("place")
+    words = words.select("*", place).groupBy("word").agg(
+        F.min("place").alias("place"), F.collect_list(F.struct("lang", "n")).alias("counts")
+    )
+    # All words together are at least as many as any one of them, so they take the first place in every language.
+    own_words = max(LEAST_WORDS, WORDS // max(1, len(documents)))
+    all_words, *top = words.where(F.col("place") <= own_words + 1).orderBy("word").collect() or [None]
+    languages = sorted(lang for lang, n in (all_words["counts"] if all_words else []) if n)
     column = {lang: i for i, lang in enumerate(languages)}
     tables: list[dict[str, np.ndarray]] = [{} for _ in range(MAX_GRAM + 1)]
     for row in top:
         counts = np.zeros(len(languages))
         for lang, n in row["counts"]:
-            if lang in column:
-                counts[column[lang]] = n
+            counts[column[lang]] = n
         tables[0][row["word"]] = counts
         padded = f" {row['word']} "
         for n in range(1, MAX_GRAM + 1):
@@ -148,7 +167,7 @@ def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> La
                 tables[n][gram] = tables[n][gram] + counts if gram in tables[n] else counts
     counts = np.array(list(tables[0].values())).reshape(len(top), len(languages))
     # Each word is judged by the others: one that occurs only once would be unknown without that occurrence.
-    sizes = dict(all_words["counts"]) if top else {}
+    sizes = dict(all_words["counts"]) if all_words else {}
     usual = np.where(counts > 1, counts, 0).sum(axis=0) / np.array([sizes[lang] for lang in languages])
     names = [name for own in tables for name in own]
     scores = [_log_frequencies(np.array(list(own.values()))) for own in tables if own]

@@ -4,7 +4,9 @@ Every document of a source has the same expected number of copies, the source's
 size. Documents are lined up by size, their expected copies are summed up along the line, one random
 offset is added, and a document is taken once for each whole number its stretch crosses. Lining up
 by size spreads the sample over short and long documents alike, so the words taken stay near the
-target. The line is summed in three steps (sizes within a source, hash buckets within a size,
+target. How many documents of each size a source has is enough to know what an offset would take, so of
+several draws the nearest is used. In small sources a single long document may still put the line off by size
+too far; they take the sizes in another order. The line is summed in three steps (sizes within a source, hash buckets within a size,
 documents within a bucket), so that no task needs a whole source.
 """
 
@@ -20,6 +22,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEATS = 2
 SEED = 17
+# Offsets drawn for each source and order of sizes, and how many orders there are.
+OFFSETS, ORDERS = 32, 8
 # Documents of one source and size are spread over this many separately numbered buckets.
 BUCKETS = 4096
 
@@ -90,19 +94,44 @@ def mix_sources(
         earlier = W.partitionBy(*keys).orderBy(order).rowsBetween(W.unboundedPreceding, -1)
         return F.coalesce(F.sum("n").over(earlier), F.lit(0))
 
-    by_size = per_size.select("source", "size", before("source", order="size").alias("shorter"))
+    sizes_in_orders = per_size.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
+    turn = F.when(F.col("order") == 1, F.col("size")).otherwise(F.xxhash64(F.lit(seed), "order", "size"))
+    sizes_in_orders = sizes_in_orders.withColumn("turn", turn)
+    sizes_in_orders = sizes_in_orders.withColumn("earlier_sizes", before("source", "order", order="turn")).drop("turn")
+    drawn = _nearest_draws(sizes_in_orders, targets, seed)
+    by_size = _join(sizes_in_orders.drop("n"), drawn, ["source", "order"]).drop("order")
     starts = counts.select(*line, before("source", "size", order="bucket").alias("earlier"))
-    starts = _join(_join(starts, by_size, ["source", "size"]), targets, ["source"])
+    starts = _join(starts, by_size, ["source", "size"])
     document = F.col("document")
     order = [document["doc_id"], F.xxhash64("document")]
     placed = _join(
         rows.withColumn("nth", F.row_number().over(W.partitionBy(*line).orderBy(*order))), starts, line
     )
-    place = F.col("shorter") + F.col("earlier") + F.col("nth")
+    place = F.col("earlier_sizes") + F.col("earlier") + F.col("nth")
+    copies = _crossed(place - 1, place).cast("long").alias("copies")
+    return placed.select("document", "size", "source_size", "target", copies)
+
+
+def _crossed(start: Column, end: Column) -> Column:
+    """Whole numbers crossed between two places in the line, at the source's ``rate`` and ``offset``."""
+    return F.floor(end * F.col("rate") + F.col("offset")) - F.floor(start * F.col("rate") + F.col("offset"))
+
+
+def _nearest_draws(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with each source's ``rate`` (expected copies of a document), and the ``order`` and ``offset`` to use.
+
+    That is the one that comes nearest, but no order but that by size where the difference is below one percent.
+    """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.floor(place * rate + offset) - F.floor((place - 1) * rate + offset)
-    return placed.select("document", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "draw", "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    tried = targets.withColumn("rate", rate).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(OFFSETS))))
+    tried = _join(sizes, tried.withColumn("offset", drawn), ["source"])
+    words = F.sum(F.col("size") * _crossed(F.col("earlier_sizes"), F.col("earlier_sizes") + F.col("n")))
+    source = ["source", "source_size", "target", "rate"]
+    found = tried.groupBy(*source, "order", "offset").agg(F.abs(words - F.col("target")).alias("missed"))
+    percent = F.when(F.col("target") > 0, F.floor(F.lit(100) * F.col("missed") / F.col("target")))
+    best = F.min(F.struct(percent.alias("percent"), "order", "missed", "offset")).alias("best")
+    return found.groupBy(*source).agg(best).select(*source, "best.order", "best.offset")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,6 +1,11 @@
+import os
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.llm import jobs
 from spendlens.llm.mixing import count_words, mix_sources, source_targets
 
 
@@ -51,3 +56,36 @@ def test_odd_rows(documents):
     assert [(r["size"], r["copies"]) for r in got] == [(0, 0)] * 4
     repeated = mixed(documents([(5, "a b c", None, "s")] * 4))
     assert [r["size"] for r in repeated] == [2] * 4 and sum(r["copies"] for r in repeated) == 6
+
+
+def test_one_offset_per_source_explains_all_copies(documents):
+    """Lined up by size, documents are taken as often as a running sum of expected copies crosses whole numbers."""
+    got = mixed(documents([(i, "w " * (i * 7 % 23), None, "ab"[i % 5 == 0]) for i in range(2000)]))
+    for target in {r["target"] for r in got}:
+        own = [r for r in got if r["target"] == target]
+        rate = target / own[0]["source_size"]
+        sizes = sorted({r["size"] for r in own})
+        copies = [sum(r["copies"] for r in own if r["size"] == size) for size in sizes]
+        ends = [sum(r["size"] <= size for r in own) for size in sizes]
+
+        def crossed(offset, rate=rate, ends=ends):
+            sums = [int(offset), *(int(end * rate + offset) for end in ends)]
+            return [b - a for a, b in zip(sums, sums[1:])]
+
+        assert any(crossed(i / 5000) == copies for i in range(5000))
+
+
+def test_job_comes_near_every_target(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    out = jobs.source_mix(spark, folder)
+    assert out.columns == ["doc_id", "size", "source_size", "target", "taken"]
+    words, taken, targets, rows = re.compile(r"[^\x20\x09-\x0D]+"), Counter(), {}, out.collect()
+    assert len(rows) == len(docs)
+    for r in rows:
+        doc = docs[r["doc_id"]]
+        assert r["size"] == len(words.findall(doc["text"] or "")) and 0 <= r["taken"] <= 2 * r["size"]
+        taken[doc["source"]] += r["taken"]
+        targets[doc["source"]] = r["target"]
+    assert {source: taken[source] for source in targets} == pytest.approx(targets, rel=0.05)
+    assert sorted(map(tuple, jobs.source_mix(spark, folder).collect())) == sorted(map(tuple, rows))
