@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, base)`` with all documents that its predecessor
 documents with the same columns; the last returns the pieces of packed sequences. ``run`` applies the
 stages to the ``documents`` table under ``base`` and stores what each returns in the cluster's shared
 folder, so that a lost executor never costs more than the stage at hand.
+
+NULL texts have no letters, so the first stage drops them; the others treat them as empty. Repeated rows count as
+separate documents until one of each group of near-duplicates stays. An empty table passes through all stages
+and gives no pieces. Columns other than ``doc_id``, ``text``, ``lang`` and ``source`` go along unchanged up to the last stage.
 """
 
 from __future__ import annotations
@@ -29,7 +33,10 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Remove lines that ten or more documents share; ``n_chars`` follows the shorter text."""
+    """Remove lines that ten or more documents share; ``n_chars``, if there, follows the shorter text.
+
+    All documents stay, also those that lose every line. Texts without such lines, NULL included, are not touched.
+    """
     kept = drop_common_lines(docs, new_state(docs))
     text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("document.text"))
     changed = F.col("document").withField("text", text)
@@ -54,13 +61,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights; NULL is a source of its own.
+
+    Documents without words add nothing to any source. They are lined up with the others and may be left out.
+    """
     mixed = mix_sources(docs, count_words(F.col("text"))).where("copies > 0")
     return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pieces of token sequences that hold all documents."""
+    """Pieces of token sequences that hold all documents, each as often as it comes; NULL texts are an end id only."""
     return pack_documents(docs)
 
 
