@@ -4,17 +4,19 @@ Distinct fingerprints are dealt to shards by a vantage-point tree: each node spl
 their Hamming distance from a vantage point, at the median. By the triangle inequality, two points
 within the radius can only fall on different sides if the inner one lies within the radius of the
 boundary, so just those inner points also visit the outer side, and every close pair meets in some
-shard. Within a shard the same splitting goes on until few points are left, which are compared with
+shard. Shards that are still too large are split again by trees of their own. Within a shard the same splitting goes on until few points are left, which are compared with
 each other. Copies share a fingerprint and are never compared.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from spendlens.llm.storage import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-# Points a shard should hold, points compared directly, and points the shared tree is fitted on.
-SHARD_POINTS = 4096
+# A shard holds at most this part of all points, but need not be below the smaller number nor may exceed the larger.
+SHARD_SHARE, SMALL_SHARD, LARGE_SHARD = 1 / 256, 4096, 1 << 20
+# Points compared directly, and points a tree that splits a shard is fitted on.
 LEAF_POINTS = 256
 SAMPLE_POINTS = 50_000
 
@@ -111,26 +114,48 @@ def close_links(points: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
                     yield from ((int(x), int(start)) for x in found)
 
 
+def split_shards(points: DataFrame, most: int, radius: int) -> DataFrame:
+    """``points`` (shard, print) dealt to new shards until none that can be split has more than ``most``.
+
+    Any two points of a shard within ``radius`` still share one afterwards. Each round fits a small tree for every
+    large shard on a sample of it; the driver only passes on these trees, one node for some thousand points.
+    """
+    while True:
+        large = points.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > most)
+        sampled = points.join(F.broadcast(large), "shard").where(F.rand(SEED) * F.col("n") < SAMPLE_POINTS)
+
+        def fit(sample: pd.DataFrame) -> pd.DataFrame:
+            own = np.sort(sample["print"].to_numpy(np.int64)).view(np.uint64)
+            leaf = max(min(LEAF_POINTS, most), most * len(own) // int(sample["n"][0]))
+            return pd.DataFrame({"shard": sample["shard"][:1], "tree": [pickle.dumps(fit_tree(own, leaf))]})
+
+        fitted = sampled.groupBy("shard").applyInPandas(fit, "shard long, tree binary").collect()
+        trees = {row["shard"]: tree for row in fitted if (tree := pickle.loads(row["tree"]))}
+        if not trees:
+            return points
+        sent = points.sparkSession.sparkContext.broadcast(trees)
+
+        def deal(batches: Iterator[pd.DataFrame], sent: Broadcast = sent) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for shard, own in batch.groupby("shard")["print"]:
+                    own = own.to_numpy(np.int64).view(np.uint64)
+                    for path, there in routes(sent.value.get(shard, []), own, radius, shard):
+                        yield pd.DataFrame({"shard": path, "print": own[there].view(np.int64)})
+
+        points = stored(points.mapInPandas(deal, "shard long, print long"), "shards")
+
+
 def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """a, b: links between distinct ``print`` values; their components equal those of all close pairs."""
-    count = prints.count()
-    fraction = min(1.0, SAMPLE_POINTS / max(1, count))
-    sample = prints.where(F.rand(SEED) < fraction).limit(2 * SAMPLE_POINTS).toPandas()["print"].to_numpy(np.int64)
-    tree = fit_tree(np.sort(sample).view(np.uint64), max(LEAF_POINTS, int(SHARD_POINTS * fraction)))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            points = batch["print"].to_numpy(np.int64).view(np.uint64)
-            for shard, own in routes(tree, points, radius):
-                yield pd.DataFrame({"shard": shard, "print": points[own].view(np.int64)})
+    most = min(max(int(prints.count() * SHARD_SHARE), SMALL_SHARD), LARGE_SHARD)
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.sort(shard["print"].to_numpy(np.int64)).view(np.uint64)
         links = np.array(list(close_links(points, radius)), np.uint64).reshape(-1, 2).view(np.int64)
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
-    dealt = prints.select("print").mapInPandas(deal, "shard long, print long")
-    return dealt.groupBy("shard").applyInPandas(search, "a long, b long")
+    shards = split_shards(prints.select(F.lit(1).cast("long").alias("shard"), "print"), most, radius)
+    return shards.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:

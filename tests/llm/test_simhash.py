@@ -4,7 +4,8 @@ import numpy as np
 import xxhash
 
 from spendlens.llm.components import connected_components
-from spendlens.llm.simhash import close_links, near_duplicates, simhash
+from spendlens.llm import jobs
+from spendlens.llm.simhash import close_links, near_duplicates, simhash, split_shards
 
 
 def slow_simhash(text):
@@ -78,3 +79,28 @@ def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (102, 101), (7, 7)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(61)] + [(i, 100) for i in (100, 101, 102)]
+
+
+def test_shards_are_split_until_they_are_small_and_close_pairs_stay_together(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**64, 6000, dtype=np.uint64)
+    near = base ^ (np.uint64(1) << rng.integers(0, 64, 6000, dtype=np.uint64))
+    points = spark.createDataFrame([(1, int(p)) for p in np.concatenate([base, near]).view(np.int64)], "shard long, print long")
+    shards = {}
+    for shard, point in split_shards(points, 700, 2).collect():
+        shards.setdefault(shard, set()).add(point)
+    assert len(shards) > 17 and max(map(len, shards.values())) <= 700
+    of_point = {}
+    for shard, own in shards.items():
+        for point in own:
+            of_point.setdefault(point, set()).add(shard)
+    assert all(of_point[a] & of_point[b] for a, b in zip(base.view(np.int64).tolist(), near.view(np.int64).tolist(), strict=True))
+
+
+def test_job_over_a_stored_table(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
+    prints = {r["doc_id"]: slow_simhash("".join(" " if c in "\t\n\v\f\r" else c for c in r["text"] or "")) for r in docs}
+    found = jobs.document_near_duplicates(spark, small_dir)
+    assert found.columns == ["doc_id", "fingerprint", "component_id"]
+    roots = components(prints)
+    assert sorted(map(tuple, found.collect())) == sorted((i, f"{p:016x}", roots[i]) for i, p in prints.items())
