@@ -118,18 +118,25 @@ def split_shards(points: DataFrame, most: int, radius: int) -> DataFrame:
     """``points`` (shard, print) dealt to new shards until none that can be split has more than ``most``.
 
     Any two points of a shard within ``radius`` still share one afterwards. Each round fits a small tree for every
-    large shard on a sample of it; the driver only passes on these trees, one node for some thousand points.
+    large shard on a sample of it; the driver only passes on sizes and trees, one node for some thousand points.
     """
     while True:
-        large = points.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > most)
-        sampled = points.join(F.broadcast(large), "shard").where(F.rand(SEED) * F.col("n") < SAMPLE_POINTS)
+        large = points.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > most).collect()
+        parts = {row["shard"]: min(1.0, SAMPLE_POINTS / row["n"]) for row in large}
 
-        def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        def sample(batches: Iterator[pd.DataFrame], parts: dict[int, float] = parts) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                part = batch["shard"].map(parts).fillna(0.0).to_numpy()
+                yield batch[batch["draw"].to_numpy() < part][["shard", "print"]]
+
+        def fit(sample: pd.DataFrame, parts: dict[int, float] = parts) -> pd.DataFrame:
             own = np.sort(sample["print"].to_numpy(np.int64)).view(np.uint64)
-            leaf = max(min(LEAF_POINTS, most), most * len(own) // int(sample["n"][0]))
+            # Half of what a shard may hold leaves room for points near boundaries, which go to both sides.
+            leaf = max(min(LEAF_POINTS, most // 2), int(most * parts[int(sample["shard"].iloc[0])] / 2))
             return pd.DataFrame({"shard": sample["shard"][:1], "tree": [pickle.dumps(fit_tree(own, leaf))]})
 
-        fitted = sampled.groupBy("shard").applyInPandas(fit, "shard long, tree binary").collect()
+        sampled = points.withColumn("draw", F.rand(SEED)).mapInPandas(sample, "shard long, print long")
+        fitted = sampled.groupBy("shard").applyInPandas(lambda own: fit(own), "shard long, tree binary").collect()
         trees = {row["shard"]: tree for row in fitted if (tree := pickle.loads(row["tree"]))}
         if not trees:
             return points
