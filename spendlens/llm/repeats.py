@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest
 
 from spendlens.llm.repeated_hashes import CHUNK, in_chunks, repeated_places
-from spendlens.llm.storage import stored
+from spendlens.llm.storage import stored, stored_alone
 from spendlens.llm.suffix_order import numbered, suffix_ranks, with_neighbours
 
 LENGTH, GRAM = 200, 64
@@ -93,7 +93,7 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["key", "start", "data", "cuts"])
 
     near = docs.join(kept, "key").mapInPandas(take, "key binary, start int, data binary, cuts array<int>")
-    return stored(near.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+    return near.withColumn("stretch", F.monotonically_increasing_id())
 
 
 def _layout(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +189,19 @@ def _windows(stretches: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     return joined.mapInPandas(judge, CHUNK.format("long") + ", runs array<struct<stretch: long, start: int, end: int>>")
 
 
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """key, starts, ends: everything in each text that is repeated, in overlapping pieces."""
+    stretches = stored_alone(lambda: _stretches(texts, length), "stretches")
+    shared = stored_alone(lambda: _repeated_phrases(_phrases(stretches, length)), "repeated-phrases")
+    found = stored(_windows(stretches, shared, length), "windows")
+    ends = F.transform("places", lambda start: start + length)
+    single = repeated_places(found).select(F.col("owner").alias("stretch"), F.col("places").alias("starts"), ends.alias("ends"))
+    runs = found.select(F.inline("runs")).select("stretch", F.array("start").alias("starts"), F.array("end").alias("ends"))
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]
+    spans = runs.unionByName(single).groupBy("stretch").agg(*lists)
+    return spans.join(stretches.select("stretch", "key"), "stretch").groupBy("key").agg(*lists)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove all bytes covered by a string of ``length`` bytes that starts anywhere else as well.
 
@@ -201,15 +214,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), text)))
     texts = docs.select("doc_id", text.cast("binary").alias("text"), key.alias("key"))
-    stretches = _stretches(texts.select("key", "text"), length)
-    found = stored(_windows(stretches, _repeated_phrases(_phrases(stretches, length)), length), "windows")
-    ends = F.transform("places", lambda start: start + length)
-    single = repeated_places(found).select(F.col("owner").alias("stretch"), F.col("places").alias("starts"), ends.alias("ends"))
-    runs = found.select(F.inline("runs")).select("stretch", F.array("start").alias("starts"), F.array("end").alias("ends"))
-    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]
-    spans = runs.unionByName(single).groupBy("stretch").agg(*lists)
-    spans = spans.join(stretches.select("stretch", "key"), "stretch").groupBy("key")
-    spans = spans.agg(*lists)
+    spans = stored_alone(lambda: _repeated_spans(texts.select("key", "text"), length), "repeated-spans")
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
