@@ -130,11 +130,13 @@ def _repeated_phrases(phrases: DataFrame) -> DataFrame:
     ``before`` and ``after``: how many phrases its suffix shares with the suffix sorted just before it and
     just after it. ``open``: its first bytes also occur near windows that these numbers leave open.
     """
-    placed = numbered(phrases, ["stretch", "nth"]).withColumnRenamed("place", "pos")
-    placed = placed.withColumn("symbol", F.when(F.col("symbol") < 0, -F.col("pos") - 1).otherwise(F.col("symbol")))
-    ranked = placed.where("ahead is not null").join(suffix_ranks(placed.select("pos", "symbol")), "pos")
+    # The lists of phrases ahead stay out of the sorts; they are cut once more to be compared.
+    placed = numbered(phrases.select("stretch", "nth", "symbol"), ["stretch", "nth"]).withColumnRenamed("place", "pos")
+    symbol = F.when(F.col("symbol") < 0, -F.col("pos") - 1).otherwise(F.col("symbol"))
+    ranks = suffix_ranks(placed.select("pos", symbol.alias("symbol")))
+    ranked = placed.where("symbol >= 0").select("pos", "stretch", "nth").join(ranks, "pos").drop("pos")
     # The ends are the smallest symbols, so the ranks of all others follow on theirs without a gap.
-    ranked = ranked.select("stretch", "nth", "gram", "ahead", "rank")
+    ranked = ranked.join(phrases.where("ahead is not null").drop("symbol"), ["stretch", "nth"])
     ranked = with_neighbours(ranked, "rank", 1, previous=("ahead", -1), next=("ahead", 1))
 
     def shared(other: str):

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from spendlens.llm.storage import stored
+from spendlens.llm.storage import stored, stored_alone
 
-# Strings up to this length are sorted in one task.
-ONE_TASK = 1_000_000
+# Strings up to this length are sorted in one task, in some hundred MB of memory.
+ONE_TASK = 4_000_000
 BLOCK = 1 << 15
 
 
@@ -76,27 +76,39 @@ def suffix_ranks(string: DataFrame) -> DataFrame:
 
         return stored(string.groupBy().applyInPandas(sort, "pos long, rank long"), "suffixes")
 
+    return stored_alone(lambda: _merged(stored_alone(lambda: _after_sampled(string, n), "ranked")), "suffixes")
+
+
+def _after_sampled(string: DataFrame, n: int) -> DataFrame:
+    """pos, symbol, second, name, after_one, after_two: ranks of the sampled suffixes at each position and after it."""
     triples = with_neighbours(string, "pos", 2, second=("symbol", 1), third=("symbol", 2))
     lowest = F.lit(-(2**63))
     triples = stored(triples.select("pos", "symbol", *[F.coalesce(c, lowest).alias(c) for c in ("second", "third")]), "triples")
     sampled, key = triples.where("pos % 3 != 0"), ["symbol", "second", "third"]
-    names = numbered(sampled.select(*key).distinct(), key)
-    named = sampled.join(names, key).select("pos", F.col("place").alias("name"))
+
+    def name() -> DataFrame:
+        return sampled.join(numbered(sampled.select(*key).distinct(), key), key).select("pos", F.col("place").alias("name"))
+
+    named = stored_alone(name, "names")
     ones = (n + 1) // 3
-    if names.count() < n - (n + 2) // 3:
+    if named.agg(F.max("name")).first()[0] + 1 < n - (n + 2) // 3:
         third = F.floor(F.col("pos") / 3)
         shorter = named.select(F.when(F.col("pos") % 3 == 1, third).otherwise(third + ones + 1).alias("pos"), (F.col("name") + 1).alias("symbol"))
         gap = string.sparkSession.createDataFrame([(ones, 0)], "pos long, symbol long")
-        ranks = suffix_ranks(stored(shorter.unionByName(gap), "names")).where(F.col("pos") != ones)
+        ranks = suffix_ranks(shorter.unionByName(gap)).where(F.col("pos") != ones)
         place = F.when(F.col("pos") < ones, F.col("pos") * 3 + 1).otherwise((F.col("pos") - ones - 1) * 3 + 2)
         named = ranks.select(place.alias("pos"), (F.col("rank") - 1).alias("name"))
     ranked = triples.select("pos", "symbol", "second").join(named, "pos", "left")
-    ranked = stored(with_neighbours(ranked, "pos", 2, after_one=("name", 1), after_two=("name", 2)).fillna(-1), "ranked")
+    return with_neighbours(ranked, "pos", 2, after_one=("name", 1), after_two=("name", 2)).fillna(-1)
+
+
+def _merged(ranked: DataFrame) -> DataFrame:
+    """pos, rank: the order of all suffixes, merged from that of the sampled ones and that of the rest."""
     rest = F.col("pos") % 3 == 0
-    with_ones = numbered(ranked.where("pos % 3 != 2"), ["symbol", "after_one"], rest)
-    with_twos = numbered(ranked.where("pos % 3 != 1"), ["symbol", "second", "after_two"], rest)
+    with_ones = numbered(ranked.where("pos % 3 != 2").drop("second", "after_two"), ["symbol", "after_one"], rest)
+    with_twos = numbered(ranked.where("pos % 3 != 1").drop("after_one"), ["symbol", "second", "after_two"], rest)
     sampled = [df.where(~rest).select("pos", (F.col("name") + F.col("flagged")).alias("rank")) for df in (with_ones, with_twos)]
     both = with_ones.where(rest).select("pos", (F.col("place") - F.col("flagged")).alias("ones"))
     both = both.join(with_twos.where(rest).select("pos", "place"), "pos")
     merged = both.select("pos", (F.col("ones") + F.col("place")).alias("rank"))
-    return stored(merged.unionByName(sampled[0]).unionByName(sampled[1]), "suffixes")
+    return merged.unionByName(sampled[0]).unionByName(sampled[1])
