@@ -9,15 +9,15 @@ columns; functions that must write files put them in a fresh folder under the se
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import operators as ops
 from spendlens.functions.text import normalize_name
-from spendlens.operators import budget, control, forecast, matching, quality, shifts
-from spendlens.plans import scratch
+from spendlens.operators import budget, confidence, control, forecast, matching, quality, shifts
+from spendlens.plans import daily_summaries, scratch, statements
 from spendlens.plans.ingest import csv_to_fact_table as ingest_csv
 from spendlens.plans.ingest import quarantine_csv_lines
 from spendlens.plans.quarantine import curate_facts, quarantine_facts
@@ -37,6 +37,12 @@ SWEEP = (5.0, 7.5, 10.0, 15.0, 20.0)
 AS_OF_BATCH = 20250630
 PREVIOUS_BATCH = 20250531
 PREVIOUS_MONTH, MONTH = date(2025, 5, 1), date(2025, 6, 1)
+FIRST_BILLING = datetime(2025, 7, 1)
+DATE_RANGES = (
+    (date(2024, 1, 1), date(2024, 12, 31)),
+    (date(2025, 3, 1), date(2025, 3, 31)),
+    (date(2025, 6, 1), date(2025, 6, 7)),
+)
 SEED = 42
 END_DATE = "2025-01-01"
 POOL_SIZE = 100
@@ -407,3 +413,25 @@ def campaign_matching(spark: SparkSession, base: str) -> DataFrame:
 def late_spend_forecast(spark: SparkSession, base: str) -> DataFrame:
     """What each day will have cost once its late rows are there, seen from batch 20250630."""
     return forecast.late_spend_forecast(quality.curated_rows(_facts(spark, base)), AS_OF_BATCH)
+
+
+def alert_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the share of inefficient campaigns is above 2.5 percent by more than chance."""
+    return confidence.alert_confidence(_facts(spark, base), THRESHOLD, ALERT_PCT)
+
+
+def date_range_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """A year, a month and a week answered from daily summaries of two loads: up to batch 20250630, and the rest."""
+    path = scratch.fresh_folder(spark, "daily-summaries")
+    batch = F.col("batch_id") <= AS_OF_BATCH
+    daily_summaries.add_daily_summaries(_facts(spark, base).where(batch), path, "history")
+    daily_summaries.add_daily_summaries(_facts(spark, base).where(~batch), path, "since then")
+    return daily_summaries.date_range_summaries(spark, path, DATE_RANGES)
+
+
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly statements per account, billed first at the end of June 2025 and again with all later rows."""
+    path = scratch.fresh_folder(spark, "statements")
+    facts, campaigns = _facts(spark, base), table(spark, base, "campaigns")
+    statements.bill_accounts(quality.curated_rows(facts.where(F.col("loaded_at") < F.lit(FIRST_BILLING))), campaigns, path)
+    return statements.bill_accounts(quality.curated_rows(facts), campaigns, path)
