@@ -13,10 +13,39 @@ from spendlens.functions.money import cost_per_conversion, euros, share_pct, who
 from spendlens.schema import REQUIRED_COLUMNS, require_columns
 
 # Rows resampled at once, which bounds a task's memory.
-BLOCK = 2048
+BLOCK = 512
+# How many of 65,536 equally likely numbers stand for each count of the Poisson distribution with mean 1.
+SHARES = (24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1)
+COUNTS = np.repeat(np.arange(len(SHARES), dtype=np.float64), SHARES)
 DRAWN = "campaign string, resample int, cents long, conversions long, flagged boolean, times long"
 
 
+def drawn_counts(seeds: np.ndarray, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each row counts in each resample: Poisson with its number of ``copies`` as mean, drawn from its seed alone."""
+    # Scrambled steps from the seed (splitmix64), each of which gives four numbers of 16 bits.
+    steps = np.arange(1, resamples // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = seeds.astype(np.int64).view(np.uint64)[:, None] + steps
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    bits ^= bits >> np.uint64(31)
+    counts = COUNTS[bits.view(np.uint16)[:, :resamples]]
+    for i in np.flatnonzero(copies > 1):
+        counts[i] = np.random.Generator(np.random.Philox(key=int(seeds[i]) % 2**64)).poisson(copies[i], resamples)
+    return counts
+
+
+def sums_by_campaign(values: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Exact sums of ``values`` (two columns) times ``counts`` for the rows from each start to the next."""
+    ends = [*starts[1:].tolist(), len(values)]
+    if np.abs(values).astype(np.float64).sum(axis=0).max() * counts.max() < 2**53:
+        floats = values.T.astype(np.float64)
+        parts = [floats[:, a:b] @ counts[a:b] for a, b in zip(starts.tolist(), ends, strict=True)]
+        return np.array(parts).astype(np.int64)
+    whole = counts.astype(np.int64)
+    return np.stack([np.add.reduceat(whole * column[:, None], starts) for column in values.T], axis=1)
+
+
 def alert_confidence(
     facts: DataFrame, threshold: float = 10.0, alert_pct: float = 2.5, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
@@ -52,12 +81,12 @@ def alert_confidence(
 
         first, current, sums = True, None, None
         for block in (batch[i : i + BLOCK] for batch in batches for i in range(0, len(batch), BLOCK)):
-            draws = [np.random.Generator(np.random.Philox(key=s % 2**64)).poisson(n, resamples) for s, n in zip(block["seed"], block["copies"], strict=True)]
+            copies = block["copies"].to_numpy()
             # Column 0 holds the rows as they are.
-            counts = np.column_stack([block["copies"], np.array(draws)])
+            counts = np.column_stack([copies, drawn_counts(block["seed"].to_numpy(), copies, resamples)])
             names = block["campaign"].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-            parts = np.stack([np.add.reduceat(counts * block[c].to_numpy()[:, None], starts) for c in ("cents", "conversions")], axis=1)
+            parts = sums_by_campaign(block[["cents", "conversions"]].to_numpy(), counts, starts)
             settled = []
             for campaign, part in zip(names[starts], parts, strict=True):
                 if campaign == current:
