@@ -1,9 +1,13 @@
 """SimHash near-duplicates: 64-bit fingerprints linked at a small Hamming distance, exactly.
 
-Distinct fingerprints are dealt to shards by a vantage-point tree: each node splits its points by
-their Hamming distance from a vantage point, at the median. By the triangle inequality, two points
-within the radius can only fall on different sides if the inner one lies within the radius of the
-boundary, so just those inner points also visit the outer side, and every close pair meets in some
+Two fingerprints differ in at most two bits exactly if some value differs from each in at most one. So
+each distinct fingerprint is sent to itself and its 64 neighbours, and those that meet are linked. That is the same
+work for every fingerprint, however many are alike.
+
+For any other distance, neighbours would be too many or too few. Fingerprints are then dealt to shards by a
+vantage-point tree: each node splits its points by their Hamming distance from a vantage point, at the median. By the
+triangle inequality, two points within the radius can only fall on different sides if the inner one lies within the
+radius of the boundary, so just those inner points also visit the outer side, and every close pair meets in some
 shard. Shards that are still too large are split again by trees of their own. Within a shard the same splitting goes on until few points are left, which are compared with
 each other. Copies share a fingerprint and are never compared.
 """
@@ -18,6 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
@@ -152,8 +157,22 @@ def split_shards(points: DataFrame, most: int, radius: int) -> DataFrame:
         points = stored(points.mapInPandas(deal, "shard long, print long"), "shards")
 
 
+def two_bit_links(prints: DataFrame) -> DataFrame:
+    """a, b: links between distinct ``print`` values that differ in at most two bits, enough to connect all of these.
+
+    All that meet at a value are within two bits of each other, so each is linked to the smallest of them.
+    """
+    flips = [0, *(1 << bit for bit in range(63)), -(1 << 63)]
+    near = F.array(*[F.col("print").bitwiseXOR(F.lit(flip).cast("long")) for flip in flips])
+    met = prints.select("print", F.explode(near).alias("near"))
+    met = met.select(F.min("print").over(W.partitionBy("near")).alias("a"), F.col("print").alias("b"))
+    return met.where("a < b")
+
+
 def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """a, b: links between distinct ``print`` values; their components equal those of all close pairs."""
+    if radius == 2:
+        return two_bit_links(prints)
     most = min(max(int(prints.count() * SHARD_SHARE), SMALL_SHARD), LARGE_SHARD)
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ import xxhash
 
 from spendlens.llm.components import connected_components
 from spendlens.llm import jobs
-from spendlens.llm.simhash import close_links, near_duplicates, simhash, split_shards
+from spendlens.llm.simhash import close_links, fingerprint_links, near_duplicates, simhash, split_shards
 
 
 def slow_simhash(text):
@@ -75,6 +75,27 @@ def test_tree_search_loses_no_link():
             assert find(int(p)) == find(int(q))
 
 
+def test_links_connect_dense_groups_without_copying_them(spark):
+    """Fingerprints that are all alike, some at the highest bit, give a bounded number of links and need no shards."""
+    rng = np.random.default_rng(4)
+    bits = np.uint64(1) << np.array([0, 1, 2, 3, 30, 31, 32, 62, 63], np.uint64)
+    dense = [int(np.bitwise_or.reduce(bits[rng.random(9) < 0.5], initial=np.uint64(0))) for _ in range(150)]
+    prints = dict(enumerate({*dense, *(int(p) for p in rng.integers(0, 2**64, 100, dtype=np.uint64))}))
+    signed = {i: p - 2**64 if p >= 2**63 else p for i, p in prints.items()}
+    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed.values()], "print long"), 2)
+    assert "MapInPandas" not in links._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInPandas" not in links._jdf.queryExecution().toString()
+    assert links.count() <= 64 * len(prints)
+    groups = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    found, expected = {}, components(prints)
+    for i, p in signed.items():
+        found.setdefault(groups.get(p, p), set()).add(i)
+    wanted = {}
+    for i, root in expected.items():
+        wanted.setdefault(root, set()).add(i)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (102, 101), (7, 7)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
