@@ -4,7 +4,7 @@ Sorting all suffixes of a corpus byte by byte moves many times its size. Instead
 a hash of 64 bytes is the smallest of all within a window of the repeated length. Equal strings of
 that length are cut alike inside, so each holds a cut that occurs elsewhere too; text around other
 cuts is settled at once. What remains becomes a string of phrases (hashes of the bytes from cut to
-cut), whose suffixes are sorted with a difference cover. Adjacent suffixes show how many phrases are
+cut), whose suffixes are sorted by local minima. Adjacent suffixes show how many phrases are
 repeated from each cut on, which settles all windows inside repeated phrases and gives one
 representative for each class of equal ones. Only the ends of repeats, whose first or last phrase is
 cut differently, are left: their windows are compared, one by one, with those representatives.
@@ -16,13 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest
 
 from spendlens.llm.repeated_hashes import CHUNK, in_chunks, repeated_places
 from spendlens.llm.storage import stored, stored_alone
-from spendlens.llm.suffix_order import numbered, suffix_ranks, with_neighbours
+from spendlens.llm.suffix_order import portions, string_ranks, with_neighbours
 
 LENGTH, GRAM = 200, 64
 FACTOR = 0x9E3779B97F4A7C15
@@ -103,8 +104,8 @@ def _layout(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, n
 
 
 def _phrases(stretches: DataFrame, length: int) -> DataFrame:
-    """stretch, nth, symbol, gram, ahead: hashes of each phrase, of its first bytes, and of all phrases that
-    a window starting in it touches. A last row without ``ahead`` ends each stretch.
+    """stretch, symbols, grams, touched: hashes of all phrases of a stretch and of the first bytes of each, and
+    how many phrases the windows that start in each touch.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,30 +114,42 @@ def _phrases(stretches: DataFrame, length: int) -> DataFrame:
             for stretch, data, places in zip(batch["stretch"], batch["data"], batch["cuts"], strict=True):
                 starts, reach = _layout(data, places, length)
                 symbols = [digest(data[a:b]) >> 1 for a, b in zip(starts.tolist(), reach.tolist(), strict=True)]
-                last = np.searchsorted(reach, np.append(starts[1:], len(data)) - 1 + length).tolist()
-                for i, start in enumerate(starts.tolist()):
-                    gram = digest(data[start : start + GRAM]) >> 1
-                    rows.append((stretch, i, symbols[i], gram, symbols[i : last[i] + 1]))
-                rows.append((stretch, len(symbols), -1, -1, None))
-            yield pd.DataFrame(rows, columns=["stretch", "nth", "symbol", "gram", "ahead"])
-
-    schema = "stretch long, nth int, symbol long, gram long, ahead array<long>"
+                grams = [digest(data[a : a + GRAM]) >> 1 for a in starts.tolist()]
+                last = np.searchsorted(reach, np.append(starts[1:], len(data)) - 1 + length)
+                touched = np.minimum(last + 1, len(starts)) - np.arange(len(starts))
+                rows.append((stretch, symbols, grams, touched))
+            yield pd.DataFrame(rows, columns=["stretch", "symbols", "grams", "touched"])
+
+    schema = "stretch long, symbols array<long>, grams array<long>, touched array<int>"
     return stretches.select("stretch", "data", "cuts").mapInPandas(cut, schema)
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """rank, stretch, nth, gram, ahead: a row for each phrase, with all phrases that its windows touch."""
+    for batch in batches:
+        for portion in portions(batch["symbols"].value_lengths().to_numpy()):
+            some = batch.slice(*portion)
+            symbols, grams, touched, ranks = (some[c].flatten() for c in ("symbols", "grams", "touched", "ranks"))
+            sizes = some["symbols"].value_lengths().to_numpy()
+            nth = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            ends = np.cumsum(touched.to_numpy(), dtype=np.int64)
+            offsets = np.concatenate([[0], ends])
+            which = np.arange(offsets[-1]) + np.repeat(np.arange(len(symbols)) - offsets[:-1], touched.to_numpy())
+            ahead = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), symbols.take(pa.array(which)))
+            stretch = pa.array(np.repeat(some["stretch"].to_numpy(), sizes))
+            yield pa.RecordBatch.from_arrays([ranks, stretch, pa.array(nth, pa.int32()), grams, ahead], ["rank", "stretch", "nth", "gram", "ahead"])
+
+
 def _repeated_phrases(phrases: DataFrame) -> DataFrame:
     """stretch, shared: per phrase (nth, before, after, open).
 
     ``before`` and ``after``: how many phrases its suffix shares with the suffix sorted just before it and
     just after it. ``open``: its first bytes also occur near windows that these numbers leave open.
     """
-    # The lists of phrases ahead stay out of the sorts; they are cut once more to be compared.
-    placed = numbered(phrases.select("stretch", "nth", "symbol"), ["stretch", "nth"]).withColumnRenamed("place", "pos")
-    symbol = F.when(F.col("symbol") < 0, -F.col("pos") - 1).otherwise(F.col("symbol"))
-    ranks = suffix_ranks(placed.select("pos", symbol.alias("symbol")))
-    ranked = placed.where("symbol >= 0").select("pos", "stretch", "nth").join(ranks, "pos").drop("pos")
-    # The ends are the smallest symbols, so the ranks of all others follow on theirs without a gap.
-    ranked = ranked.join(phrases.where("ahead is not null").drop("symbol"), ["stretch", "nth"])
+    phrases = stored(phrases, "phrases")
+    ranks = string_ranks(phrases.select(F.col("stretch").alias("owner"), "symbols"))
+    ranked = phrases.join(ranks.withColumnRenamed("owner", "stretch"), "stretch")
+    ranked = ranked.mapInArrow(_one_by_one, "rank long, stretch long, nth int, gram long, ahead array<long>")
     ranked = with_neighbours(ranked, "rank", 1, previous=("ahead", -1), next=("ahead", 1))
 
     def shared(other: str):

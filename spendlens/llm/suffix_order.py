@@ -1,41 +1,35 @@
-"""Distributed suffix sorting with a difference cover (positions 1 and 2 modulo 3).
+"""Distributed suffix sorting of many strings, by their local minima.
 
-Triples of symbols at the sampled positions are sorted and numbered. If some triples are equal, the
-numbers form a string two thirds as long, which is sorted the same way. The sampled suffixes' ranks
-then order the others, since each is one symbol followed by a sampled suffix, and both orders are
-merged by counting, for each suffix, how many of the other kind come before it. Every sort is a range
-partitioning; no step needs the whole string in one place, until it is short enough for one task.
+A suffix is ordered by its symbols up to the next local minimum, and then by the suffix that starts there. So
+the pieces from minimum to minimum are sorted and numbered. These numbers form strings at most half as long
+(a third, if symbols are hashes), whose suffixes are sorted the same way. With their ranks, one more sort
+orders all suffixes. Every sort is a range partitioning; no step needs all strings in one place, until they are
+short enough for one task. Runs of one symbol count as a single symbol with a length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.llm.storage import stored, stored_alone
 
-# Strings up to this length are sorted in one task, in some hundred MB of memory.
-ONE_TASK = 4_000_000
+# Strings of up to this length in all are sorted in one task, in some hundred MB of memory.
+ONE_TASK = 1_000_000
 BLOCK = 1 << 15
+# Symbols that a task takes apart at once; a longer string is taken alone.
+TOGETHER = 1 << 16
 
-
-def numbered(df: DataFrame, order: list[str], flag: Column | None = None) -> DataFrame:
-    """``df`` with ``place``, its row number from 0 by ``order``, and with ``flag`` also ``flagged``, the
-    number of flagged rows before it. Sorted by range, with one count per partition carried over."""
-    rows = df.orderBy(*order).withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
-    rows = stored(rows.withColumn("flag", (F.lit(False) if flag is None else flag).cast("long")), "sorted")
-    counts = rows.groupBy("part").agg(F.count("*").alias("n"), F.sum("flag").alias("f"), F.min("row").alias("first"))
-    earlier = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    counts = counts.select("part", "first", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "f")])
-    joined = rows.join(F.broadcast(counts), "part")  # a row for each partition
-    joined = joined.withColumn("place", F.col("row") - F.col("first") + F.col("n"))
-    if flag is not None:
-        within = W.partitionBy("part").orderBy("row").rowsBetween(W.unboundedPreceding, -1)
-        joined = joined.withColumn("flagged", F.coalesce(F.sum("flag").over(within), F.lit(0)) + F.col("f"))
-    return joined.drop("part", "row", "flag", "n", "f", "first")
+RUN = np.dtype([("symbol", ">u8"), ("length", ">u4")])
+KEYS = "owner long, nth int, key binary, after long"
 
 
 def with_neighbours(df: DataFrame, order: str, reach: int, **columns: tuple[str, int]) -> DataFrame:
@@ -65,50 +59,148 @@ def sort_in_one_task(symbols: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _runs(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of all strings, each with an end (0) that is smaller than any, and their runs: where each starts,
+    whether a larger symbol follows it, and which run is the next local minimum. Ends are minima, too."""
+    whole = np.concatenate([part for string in strings for part in (string.astype(np.uint64) + np.uint64(1), np.zeros(1, np.uint64))])
+    heads = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]]))
+    values = whole[heads]
+    rising = np.append(values[1:] > values[:-1], True)
+    minima = np.flatnonzero(rising & ~np.concatenate([[True], rising[:-1]]))
+    following = np.searchsorted(minima, np.arange(len(heads)), side="right")
+    return whole, heads, rising, minima[following.clip(max=len(minima) - 1)]
+
+
+def _coded(symbols: np.ndarray, lengths: np.ndarray, rising: np.ndarray) -> bytes:
+    """Runs as bytes in suffix order: a longer run comes later if a smaller symbol follows, else earlier."""
+    coded = np.empty(len(symbols), RUN)
+    coded["symbol"], coded["length"] = symbols, np.where(rising, 2**32 - 1 - lengths, lengths)
+    return coded.tobytes()
+
+
+def portions(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of portions that hold about ``TOGETHER`` symbols each."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1
+    edges = [0, *edges.tolist(), len(sizes)]
+    yield from ((a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a)
+
+
+def _together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        batch = batch[batch["symbols"].map(len) > 0]
+        yield from (batch[i : i + n] for i, n in portions(batch["symbols"].map(len).to_numpy(np.int64)))
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The runs from each local minimum up to and with the next one."""
+    size = RUN.itemsize
+    for batch in _together(batches):
+        whole, heads, rising, following = _runs(list(batch["symbols"]))
+        runs = _coded(whole[heads], np.diff(heads, append=len(whole)), rising)
+        ends = whole[heads] == 0
+        owners = batch["owner"].to_numpy()[np.cumsum(ends) - ends]
+        first = np.unique(following)
+        first = first[~ends[first]]
+        keys = [runs[a * size : (b + 1) * size] for a, b in zip(first.tolist(), following[first].tolist(), strict=True)]
+        yield pd.DataFrame({"owner": owners[first], "nth": first, "key": keys, "after": 0})
+
+
+def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every suffix, its runs up to and with the next local minimum, and the rank of the suffix there."""
+    size = RUN.itemsize
+    for batch in _together(batches):
+        strings = list(batch["symbols"])
+        whole, heads, rising, following = _runs(strings)
+        lengths = np.diff(heads, append=len(whole))
+        runs, ends = _coded(whole[heads], lengths, rising), whole[heads] == 0
+        # Equal suffixes that reach the end of their strings are told apart by their owners.
+        after = batch["owner"].to_numpy()[np.cumsum(ends) - ends]
+        minima = np.unique(following)
+        ranks = [own for own in batch["ranks"] if own is not None]
+        after[minima[~ends[minima]]] = np.concatenate([*ranks, []]).astype(np.int64)
+        run = np.repeat(np.arange(len(heads)), lengths)
+        left = heads[run] + lengths[run] - np.arange(len(whole))
+        own = _coded(whole, left, rising[run])
+        places = np.flatnonzero(whole)
+        stops = following[run[places]]
+        spans = zip(places.tolist(), (run[places] + 1).tolist(), (stops + 1).tolist(), strict=True)
+        keys = [own[i * size : (i + 1) * size] + runs[a * size : b * size] for i, a, b in spans]
+        sizes = np.array([len(string) for string in strings])
+        nth = np.concatenate([np.arange(n) for n in sizes])
+        yield pd.DataFrame({"owner": np.repeat(batch["owner"].to_numpy(), sizes), "nth": nth, "key": keys, "after": after[stops]})
+
+
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """owner, ranks: for each of an owner's rows by ``nth``, how many different (key, after) come before its own."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, place, last = TaskContext.get().partitionId(), -1, None
+
+        def rows(owner, nth, places, edge) -> pa.RecordBatch:
+            columns = [owner, nth, pa.array(np.full(len(places), part, np.int32)), pa.array(places, pa.int64()), edge]
+            return pa.RecordBatch.from_arrays(columns, ["owner", "nth", "part", "place", "edge"])
+
+        def edge() -> pa.RecordBatch:
+            return rows(pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), [place], pa.array([b"%d " % last[1] + last[0]], pa.binary()))
+
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            key, after = batch["key"], batch["after"]
+            new = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(after[1:], after[:-1])).to_numpy(zero_copy_only=False)
+            first = key[0].as_py(), after[0].as_py()
+            places = place + np.cumsum(np.concatenate([[first != last], new]))
+            if last is None:
+                last, place = first, 0
+                yield edge()
+            last, place = (key[n - 1].as_py(), after[n - 1].as_py()), int(places[-1])
+            yield rows(batch["owner"], batch["nth"], places, pa.nulls(n, pa.binary()))
+        if last is not None:
+            yield edge()
+
+    in_order = keyed.orderBy("key", "after", "owner", "nth")
+    placed = stored(in_order.mapInArrow(number, "owner long, nth int, part int, place long, edge binary"), "places")
+    # Two rows for each partition: its first and its last key. A key may go on in the next partition.
+    edges = placed.where("edge is not null").orderBy("part", "place").collect()
+    earlier, total, last = [0] * (edges[-1]["part"] + 1 if edges else 1), 0, None
+    for first, final in zip(edges[::2], edges[1::2], strict=True):
+        total -= first["edge"] == last
+        earlier[first["part"]] = total
+        total, last = total + final["place"] + 1, final["edge"]
+    rank = F.col("place") + F.get(F.lit(np.array(earlier, np.int64)), F.col("part"))
+    ranked = placed.where("edge is null").groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("nth", rank.alias("rank")))).alias("ranks"))
+    return ranked.select("owner", F.col("ranks.rank").alias("ranks"))
+
+
+def _sorted_at_once(strings: pd.DataFrame) -> pd.DataFrame:
+    ends = np.arange(-len(strings), 0)
+    whole = np.concatenate([part for string, end in zip(strings["symbols"], ends, strict=True) for part in (string, [end])])
+    ranks = sort_in_one_task(whole.astype(np.int64)) - len(strings)
+    after = np.cumsum([len(string) + 1 for string in strings["symbols"]])
+    return pd.DataFrame({"owner": strings["owner"], "ranks": [own[:-1] for own in np.split(ranks, after[:-1])]})
+
+
+def string_ranks(strings: DataFrame) -> DataFrame:
+    """owner, ranks: the rank of every suffix of every string among all of them, from 0 without gaps.
+
+    ``strings`` must be a stored table of owner (long, each once) and symbols (array of long, from 0). A string
+    that another one continues comes first. Strings without symbols may be left out. Symbols should be hashes or
+    the like, as long rises and falls are slow.
+    """
+    if (strings.agg(F.sum(F.size("symbols"))).first()[0] or 0) <= ONE_TASK:
+        return stored(strings.groupBy().applyInPandas(_sorted_at_once, "owner long, ranks array<long>"), "suffixes")
+
+    def sort() -> DataFrame:
+        shorter = stored_alone(lambda: _numbered(strings.mapInPandas(_pieces, KEYS)), "names")
+        ranks = string_ranks(shorter.withColumnRenamed("ranks", "symbols"))
+        return _numbered(strings.join(ranks, "owner", "left").mapInPandas(_suffixes, KEYS))
+
+    return stored_alone(sort, "suffixes")
+
+
 def suffix_ranks(string: DataFrame) -> DataFrame:
-    """pos, rank of every suffix of ``string`` (pos from 0 without gaps, symbol; both long)."""
-    n = string.count()
-    if n <= ONE_TASK:
-
-        def sort(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("pos")
-            return pd.DataFrame({"pos": rows["pos"], "rank": sort_in_one_task(rows["symbol"].to_numpy())})
-
-        return stored(string.groupBy().applyInPandas(sort, "pos long, rank long"), "suffixes")
-
-    return stored_alone(lambda: _merged(stored_alone(lambda: _after_sampled(string, n), "ranked")), "suffixes")
-
-
-def _after_sampled(string: DataFrame, n: int) -> DataFrame:
-    """pos, symbol, second, name, after_one, after_two: ranks of the sampled suffixes at each position and after it."""
-    triples = with_neighbours(string, "pos", 2, second=("symbol", 1), third=("symbol", 2))
-    lowest = F.lit(-(2**63))
-    triples = stored(triples.select("pos", "symbol", *[F.coalesce(c, lowest).alias(c) for c in ("second", "third")]), "triples")
-    sampled, key = triples.where("pos % 3 != 0"), ["symbol", "second", "third"]
-
-    def name() -> DataFrame:
-        return sampled.join(numbered(sampled.select(*key).distinct(), key), key).select("pos", F.col("place").alias("name"))
-
-    named = stored_alone(name, "names")
-    ones = (n + 1) // 3
-    if named.agg(F.max("name")).first()[0] + 1 < n - (n + 2) // 3:
-        third = F.floor(F.col("pos") / 3)
-        shorter = named.select(F.when(F.col("pos") % 3 == 1, third).otherwise(third + ones + 1).alias("pos"), (F.col("name") + 1).alias("symbol"))
-        gap = string.sparkSession.createDataFrame([(ones, 0)], "pos long, symbol long")
-        ranks = suffix_ranks(shorter.unionByName(gap)).where(F.col("pos") != ones)
-        place = F.when(F.col("pos") < ones, F.col("pos") * 3 + 1).otherwise((F.col("pos") - ones - 1) * 3 + 2)
-        named = ranks.select(place.alias("pos"), (F.col("rank") - 1).alias("name"))
-    ranked = triples.select("pos", "symbol", "second").join(named, "pos", "left")
-    return with_neighbours(ranked, "pos", 2, after_one=("name", 1), after_two=("name", 2)).fillna(-1)
-
-
-def _merged(ranked: DataFrame) -> DataFrame:
-    """pos, rank: the order of all suffixes, merged from that of the sampled ones and that of the rest."""
-    rest = F.col("pos") % 3 == 0
-    with_ones = numbered(ranked.where("pos % 3 != 2").drop("second", "after_two"), ["symbol", "after_one"], rest)
-    with_twos = numbered(ranked.where("pos % 3 != 1").drop("after_one"), ["symbol", "second", "after_two"], rest)
-    sampled = [df.where(~rest).select("pos", (F.col("name") + F.col("flagged")).alias("rank")) for df in (with_ones, with_twos)]
-    both = with_ones.where(rest).select("pos", (F.col("place") - F.col("flagged")).alias("ones"))
-    both = both.join(with_twos.where(rest).select("pos", "place"), "pos")
-    merged = both.select("pos", (F.col("ones") + F.col("place")).alias("rank"))
-    return merged.unionByName(sampled[0]).unionByName(sampled[1])
+    """pos, rank of every suffix of one ``string`` (pos from 0 without gaps, symbol from 0; both long)."""
+    symbols = F.sort_array(F.collect_list(F.struct("pos", "symbol")))["symbol"].alias("symbols")
+    ranks = string_ranks(stored(string.agg(F.lit(0).cast("long").alias("owner"), symbols), "string"))
+    return ranks.select(F.posexplode("ranks").alias("pos", "rank"))

@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from spendlens.llm import suffix_order
 from spendlens.llm.repeats import remove_repeats, rolling_hashes
-from spendlens.llm.suffix_order import suffix_ranks
+from spendlens.llm.suffix_order import string_ranks, suffix_ranks
 
 
 def by_hand(texts, length):
@@ -65,6 +66,31 @@ def test_suffixes_in_order(spark, monkeypatch):
         assert sorted(ranks, key=ranks.get) == sorted(range(len(string)), key=lambda i: string[i:])
 
 
+@pytest.mark.parametrize("one_task", [10**6, 20])
+def test_suffixes_of_many_strings_in_order(spark, monkeypatch, one_task):
+    lengths = []
+
+    def watched(strings):
+        lengths.append(sum(len(row["symbols"]) for row in strings.collect()))
+        return string_ranks(strings)
+
+    monkeypatch.setattr(suffix_order, "ONE_TASK", one_task)
+    monkeypatch.setattr(suffix_order, "TOGETHER", 50)
+    monkeypatch.setattr(suffix_order, "string_ranks", watched)
+    rng = random.Random(5)
+    strings = [[rng.randrange(2**62) for _ in range(rng.randint(1, 40))] for _ in range(12)]
+    strings += [strings[0], strings[1][3:], strings[2] + strings[3], [7], [7] * 30, [7] * 29 + [8], [7] * 28 + [6], [1, 2] * 20]
+    rows = [(3 * i, string) for i, string in enumerate(strings)]
+    found = watched(spark.createDataFrame(rows, "owner long, symbols array<long>")).collect()
+    suffixes = {rank: strings[row["owner"] // 3][i:] for row in found for i, rank in enumerate(row["ranks"])}
+    assert sorted(suffixes) == list(range(sum(map(len, strings))))
+    in_order = [suffixes[rank] for rank in sorted(suffixes)]
+    assert in_order == sorted(in_order)
+    # Each level sorts at most half of what the one before did, so all together cost little more than the first.
+    assert all(2 * later <= earlier for earlier, later in zip(lengths[:-1], lengths[1:], strict=True))
+    assert (len(lengths) > 2) == (one_task == 20)
+
+
 def test_rolling_hashes_depend_on_the_window_alone():
     data = bytes(np.random.default_rng(3).integers(0, 4, 5000, dtype=np.uint8))
     for length in (64, 200, 137):
