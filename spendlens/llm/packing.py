@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.llm.storage import stored
-from spendlens.llm.tokens import ByteTokenizer, tokenizer_file
+from spendlens.llm.tokens import byte_tokenizer, tokenizer_file
 
 CAPACITY = 2048
 END_ID = 1
@@ -105,7 +105,7 @@ def cut_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = ByteTokenizer(content.value), TaskContext.get().partitionId()
+        encoder, part = byte_tokenizer(content.value), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []

@@ -1,21 +1,16 @@
-"""Token ids of a byte-level BPE tokenizer file, with words looked up in a cache."""
+"""Token ids of a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
+from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
-# How the tokenizer splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The same in the standard library's terms, for texts of these characters only (Latin letters, ASCII
-# digits and signs), on which both sets of character classes agree.
-PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-NOT_PLAIN = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]")
-CACHED_WORDS = 500_000
+# How the tokenizer splits text before merging bytes. The group holds all that needs no look ahead, so that a
+# word is found in one pass and not by one attempt after another.
+SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -32,8 +27,8 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteTokenizer(dict):
-    """``ids(text)``: little-endian 32-bit ids as bytes. The dict holds those of words seen before.
+class ByteTokenizer:
+    """``ids(text)``: little-endian 32-bit ids as bytes.
 
     As in the library that the file is made for, special tokens that stand in a text get their own id.
     """
@@ -41,18 +36,16 @@ class ByteTokenizer(dict):
     def __init__(self, content: str):
         letters = _byte_letters()
         spec = json.loads(content)
-        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        words = ((word, rank) for word, rank in spec["model"]["vocab"].items() if word not in self.special)
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        words = ((word, rank) for word, rank in spec["model"]["vocab"].items() if word not in special)
         ranks = {bytes(letters[c] for c in word): rank for word, rank in words}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        if any(token in text for token in self.special) or NOT_PLAIN.search(text):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return b"".join(map(self.__getitem__, PLAIN_SPLIT.findall(text)))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+
+@lru_cache(maxsize=1)
+def byte_tokenizer(content: str) -> ByteTokenizer:
+    """The tokenizer of a file's content, built once for all tasks that a process runs in turn."""
+    return ByteTokenizer(content)

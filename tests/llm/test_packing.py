@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 
 import numpy as np
@@ -28,6 +29,23 @@ def test_ids_equal_the_tokenizer_library(library):
         assert np.frombuffer(own.ids(text), "<u4").tolist() == library(text)
 
 
+def test_words_never_seen_before_cost_little(library):
+    own, rng = ByteTokenizer(tokenizer_file()), random.Random(8)
+
+    def seconds(ids, texts):
+        began = time.process_time()
+        for text in texts:
+            ids(text)
+        return time.process_time() - began
+
+    spent = []
+    for _ in range(4):
+        # Made-up words, so that next to none comes twice.
+        texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=8)) for _ in range(400)) for _ in range(50)]
+        spent.append((seconds(own.ids, texts), seconds(library, texts)))
+    assert 2 * min(mine for mine, _ in spent) < min(others for _, others in spent)
+
+
 def test_every_id_is_packed_once(documents, library):
     rng = random.Random(3)
     texts = ["word " * rng.randint(0, 900) for _ in range(120)] + odd_texts()[:40] + [None, "", "long " * 9000]
