incremental_csv_load: read each delivery's headers once

Symptom: A load looked for the headers of its files in all lines four times: to measure them, to bind fields, and twice to list files without a required column.
Evidence: Over 1,111,350 lines delivered in three loads, 17,735,460 rows were read, and splitting lines to test headers took as much CPU as parsing the data.
Fix: The first line of every file is kept for the length of a load, so that all lines are read twice: for headers and for data. The list of files is made once, and of the parsed lines only the columns that get written are kept.
Effect: at 1 GB of input CPU 1312 -> 744 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 3.91 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6376 -> 2675 s, shuffle 10.94 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 68.86 -> 23.38 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1419 -> 836 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 3.91 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.schema import FACT_COLUMNS, REQUIRED_COLUMNS
-from spendlens.sources.csv_lines import missing_by_file, tagged_lines
+from spendlens.sources.csv_lines import checked_lines
 from spendlens.sources.inputs import path_exists
 
 log = logging.getLogger(__name__)
@@ -45,20 +45,20 @@ def load_delivery(lines: DataFrame, table_path: str) -> int | None:
     spark, table_path = lines.sparkSession, table_path.rstrip("/")
     number = max((row["number"] for row in _loads(spark, table_path)), default=0) + 1
     load = f"{number:06d}-{uuid.uuid4().hex}"
-    tagged = tagged_lines(lines, REQUIRED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with checked_lines(lines, REQUIRED_COLUMNS) as (tagged, missing):
         accepted = tagged.select("file_name").distinct().withColumn("missing_columns", F.lit(None).cast("array<string>"))
-        files = accepted.unionByName(missing_by_file(lines))
-        if files.isEmpty():
-            log.warning("nothing to load into %s", table_path)
-            return None
-        files.write.parquet(f"{table_path}/files/load={load}")
+        files = accepted.unionByName(missing).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if files.isEmpty():
+                log.warning("nothing to load into %s", table_path)
+                return None
+            files.hint("rebalance").write.parquet(f"{table_path}/files/load={load}")
+        finally:
+            files.unpersist()
         bad = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
         bad.write.parquet(f"{table_path}/quarantine/load={load}")
         good = tagged.where(F.col("reason").isNull()).select("file_name", "line_no", *FACT_COLUMNS)
         good.hint("rebalance", "date").write.partitionBy("date").parquet(f"{table_path}/facts/load={load}")
-    finally:
-        tagged.unpersist()
     spark.createDataFrame([(number, load)], LOG).coalesce(1).write.mode("append").parquet(f"{table_path}/log")
     log.info("load %d of %s is complete", number, table_path)
     return number

@@ -18,7 +18,7 @@ Rules, applied to every file:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -204,15 +204,18 @@ def header_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def bound_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def bound_lines(
+    lines: DataFrame, required: Sequence[str] = (), first_lines: DataFrame | None = None
+) -> DataFrame:
     """Data lines with each fact column's raw field text bound by the file's header name.
 
     Columns: ``file_name``, ``line_no``, ``line``, ``n_fields``, ``n_header`` and one
     ``raw_<column>`` per fact column (NULL when the file lacks the column or the line is short).
     Header positions are resolved once per file, so each data line only indexes its fields. Files
-    whose header lacks a ``required`` column are left out by the same join.
+    whose header lacks a ``required`` column are left out by the same join. Headers are looked for in
+    ``first_lines`` if given, which must hold line 1 of every file.
     """
-    headers = header_positions(lines)
+    headers = header_positions(lines if first_lines is None else first_lines)
     for name in required:
         headers = headers.where(F.col(f"pos_{name}") > 0)
     joined = _join_headers(data_lines(lines), headers)
@@ -263,9 +266,11 @@ def problem_reason() -> Column:
     )
 
 
-def parsed_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def parsed_lines(
+    lines: DataFrame, required: Sequence[str] = (), first_lines: DataFrame | None = None
+) -> DataFrame:
     """Bound data lines with the typed fact columns added, each value parsed once."""
-    return bound_lines(lines, required).select("*", *typed_columns())
+    return bound_lines(lines, required, first_lines).select("*", *typed_columns())
 
 
 def scan_csv_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
@@ -279,9 +284,36 @@ def scan_csv_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     return bound_lines(lines, required).select("file_name", "line_no", *typed_columns())
 
 
-def tagged_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def tagged_lines(
+    lines: DataFrame, required: Sequence[str] = (), first_lines: DataFrame | None = None
+) -> DataFrame:
     """Parsed data lines with ``reason``, the first rule each breaks (NULL for good lines)."""
-    return parsed_lines(lines, required).withColumn("reason", problem_reason())
+    return parsed_lines(lines, required, first_lines).withColumn("reason", problem_reason())
+
+
+@contextmanager
+def checked_lines(
+    lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``tagged_lines`` and ``missing_by_file`` of the same files, for use within a ``with`` block.
+
+    All lines are read twice, however often the two tables are used: once for line 1 of every file, which
+    is kept for everything that needs a header, and once to parse the data lines. Of those, the fact
+    columns are kept and, for lines that break a rule, ``reason`` and the raw ``line``.
+    """
+    with ExitStack() as kept:
+        first_lines = lines.where(F.col("line_no") == 1).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.callback(first_lines.unpersist)
+        tagged = tagged_lines(lines, required, first_lines).select(
+            "file_name",
+            "line_no",
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            *FACT_COLUMNS,
+        )
+        tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.callback(tagged.unpersist)
+        yield tagged, missing_by_file(first_lines, required)
 
 
 def malformed_csv_lines(lines: DataFrame) -> DataFrame:

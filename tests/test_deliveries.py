@@ -50,6 +50,30 @@ def test_deliveries_add_up_to_one_load_of_everything(spark, tmp_path):
     assert rows(rejected_files(spark, path)) == rows(whole.rejected) != []
 
 
+def test_a_load_reads_its_lines_once_for_headers_and_once_for_data(spark, tmp_path):
+    lines, read = lines_df(spark), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    load_delivery(spark.createDataFrame(lines.rdd.map(counted), lines.schema), str(tmp_path / "facts"))
+    assert read.value == 2 * lines.count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_repeated_lines_and_null_values_are_loaded_as_they_come(spark, tmp_path):
+    # Made-up exports: one delivered twice within a load, and lines without a file name, number or text.
+    own = [("a", 1, HEADER), ("a", 2, "1,5,1,"), ("a", 2, "2,x,1,")]
+    odd = [(None, 1, HEADER), (None, 2, "3,5,1,"), ("a", None, "4,5,1,"), ("a", 3, None), ("b", 1, None), ("b", 2, "5,5,1,")]
+    lines = spark.createDataFrame([*own, *own, *odd], "file_name string, line_no bigint, line string")
+    path = str(tmp_path / "facts")
+    load_delivery(lines, path)
+    assert costs(loaded_facts(spark, path)) == [("a", "1", "5.00")] * 4
+    assert [r["line"] for r in loaded_quarantine(spark, path).collect()] == ["2,x,1,"] * 4
+    assert rejected_files(spark, path).collect() == []
+
+
 def test_a_load_that_fails_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "facts")
     load_delivery(delivery(spark, {"a": [HEADER, "1,5,1,"]}), path)
