op12_fill_in_middle: match any character with a single range

Symptom: Rearranging texts took far more CPU than reading and hashing them.
Evidence: Over 0.51 GB, 746 of 751 CPU seconds a GB were spent in the JVM, with no shuffle; timed one by one, the patterns built on [\s\S] took nearly all of it, as every character was tested against two joined classes.
Fix: The patterns that count, cut and restore texts take any character as one range or a dot. Marks are looked for as plain text. What the patterns match is the same.
Effect: at 0.6 GB of input CPU 847 -> 273 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7257 -> 1363 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 166 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 344 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Any one character, line ends included.
-CHARACTER = r"[\s\S]"
+# Any one character, line ends included. A single range is tested much faster than ``[\s\S]``, which joins two classes.
+CHARACTER = r"[\x{0}-\x{10FFFF}]"
 # What stands before the prefix, the suffix and the middle.
 MARKS = ("<P>", "<S>", "<M>")
 PLAIN_PERCENT, SUFFIX_FIRST_PERCENT = 10, 20
@@ -71,7 +73,7 @@ def fill_in_middle(
     before, after, between = (re.sub(r"([\\$])", r"\\\1", mark) for mark in marks)
     first, second, plain, order = draws(F.col("doc_id"), seed)
     counted = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n", count_units(F.col("text"), unit))
-    holds_mark = F.col("text").rlike("|".join(map(re.escape, marks)))
+    holds_mark = reduce(or_, [F.col("text").contains(mark) for mark in marks])
     drawn = counted.select(
         "*",
         F.when((F.col("text") == "") | holds_mark | (plain % 100 >= 100 - plain_percent), "plain")
@@ -92,7 +94,7 @@ def fill_in_middle(
     )
     group = f"((?:{unit}){{"
     pattern = F.concat(
-        F.lit(rf"\A{group}"), F.col("prefix_units"), F.lit(f"}}+){group}"), F.col("middle_units"), F.lit(r"}+)([\s\S]*+)\z")
+        F.lit(rf"\A{group}"), F.col("prefix_units"), F.lit(f"}}+){group}"), F.col("middle_units"), F.lit(r"}+)((?s:.*+))\z")
     )
     arranged = F.when(F.col("form") == "psm", f"{before}$1{after}$3{between}$2").otherwise(f"{after}$3{before}$1{between}$2")
     output = F.when(cut, F.regexp_replace("text", pattern, arranged)).otherwise(F.col("text"))
@@ -102,7 +104,7 @@ def fill_in_middle(
 def restored_text(output: Column, form: Column, marks: Sequence[str] = MARKS) -> Column:
     """The text that ``fill_in_middle`` made ``output`` of."""
     before, after, between = (re.escape(mark) for mark in marks)
-    any_text = r"([\s\S]*?)"
-    psm = F.regexp_replace(output, rf"\A{before}{any_text}{after}{any_text}{between}([\s\S]*+)\z", "$1$3$2")
-    spm = F.regexp_replace(output, rf"\A{after}{any_text}{before}{any_text}{between}([\s\S]*+)\z", "$2$3$1")
+    any_text, rest = r"((?s:.*?))", r"((?s:.*+))"
+    psm = F.regexp_replace(output, rf"\A{before}{any_text}{after}{any_text}{between}{rest}\z", "$1$3$2")
+    spm = F.regexp_replace(output, rf"\A{after}{any_text}{before}{any_text}{between}{rest}\z", "$2$3$1")
     return F.when(form == "psm", psm).when(form == "spm", spm).otherwise(output)

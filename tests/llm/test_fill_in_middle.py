@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm import jobs
-from spendlens.llm.fill_in_middle import fill_in_middle, restored_text
+from spendlens.llm.fill_in_middle import CHARACTER, fill_in_middle, restored_text
 
 
 def by_hand(doc_id, text):
@@ -49,6 +49,15 @@ def test_units_of_several_characters_stay_whole(documents):
         assert middle.split() == text.split()[r["prefix_units"] : r["prefix_units"] + r["middle_units"]]
 
 
+def test_patterns_do_not_join_classes_to_take_any_character(documents):
+    found = fill_in_middle(documents([(1, "text")]))
+    back = found.select("*", restored_text(F.col("output"), F.col("form")))
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert CHARACTER in plan and r"[\s\S]" not in plan
+    # Marks are plain text, so no pattern is needed to find them.
+    assert "Contains(" in plan and "RLIKE" not in plan
+
+
 def test_marks_that_cannot_be_told_apart_are_refused(documents):
     for marks in [("a", "a", "b"), ("", "a", "b"), ("aba", "x", "y"), ("xy", "yz", "q")]:
         with pytest.raises(ValueError):
