csv_to_fact_table: read the headers of exports once

Symptom: Ingestion looked for the headers of export files in all lines three times: to measure them, to bind fields and to list files without a required column.
Evidence: Over 111,121 lines, 549,705 rows were read, of which 105,198 are the finished table read back.
Fix: The first line of every file is kept until the table is written, so that all lines are read twice: for headers and for data. Of the parsed lines, only the columns that get written are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 559 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.17 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3076 -> 1937 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 13.01 GB, longest task 67 -> 42 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 770 -> 518 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.17 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,12 +12,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.schema import FACT_COLUMNS, REQUIRED_COLUMNS
-from spendlens.sources.csv_lines import malformed_csv_lines, missing_by_file, tagged_lines
+from spendlens.sources.csv_lines import checked_lines, malformed_csv_lines
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +41,13 @@ def csv_to_fact_table(
     * ``table_path``: every other data line of accepted files, typed as ``scan_csv_lines`` gives
       it, partitioned by ``date`` (NULL dates in the default partition).
 
-    Each output is overwritten as a whole, but without any data line in an accepted file, none is. The parsed lines are persisted between the two writes
-    so the text is parsed once. Rows are rebalanced on ``date`` before the write, so every task
-    writes a share of the dates instead of a file for every date it happens to hold.
+    Each output is overwritten as a whole, but without any data line in an accepted file, none is. Headers and
+    parsed lines are kept between the writes, so each is read from the text once. Rows are rebalanced on
+    ``date`` before the write, so every task writes a share of the dates instead of a file for every date it
+    happens to hold.
     """
     spark = lines.sparkSession
-    tagged = tagged_lines(lines, REQUIRED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = missing_by_file(lines)
+    with checked_lines(lines, REQUIRED_COLUMNS) as (tagged, rejected):
         quarantine = tagged.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "reason", "line"
         )
@@ -64,8 +62,6 @@ def csv_to_fact_table(
         # Rebalancing on the partition column lets adaptive execution spread dates over tasks,
         # split a date holding many rows into several files and merge small ones.
         facts.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table_path)
-    finally:
-        tagged.unpersist()
     log.info("ingested CSV exports into %s", table_path)
     written = spark.read.schema(facts.schema).parquet(table_path).select(*facts.columns)
     return IngestResult(

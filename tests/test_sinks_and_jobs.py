@@ -131,6 +131,30 @@ def test_csv_to_fact_table(spark, tmp_path):
     assert again.facts.count() == len(good)  # rerun replaces the table instead of appending
 
 
+def test_ingestion_reads_its_lines_once_for_headers_and_once_for_data(spark, tmp_path):
+    lines, read = lines_df(spark), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    counted_lines = spark.createDataFrame(lines.rdd.map(counted), lines.schema)
+    csv_to_fact_table(counted_lines, *(str(tmp_path / part) for part in ("facts", "bad", "rejected")))
+    assert read.value == 2 * lines.count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_ingesting_repeated_lines_and_null_values(spark, tmp_path):
+    # Made-up exports: one given twice, and lines without a file name, number or text.
+    own = [("a", 1, "campaign_id,cost_eur,conversions"), ("a", 2, "1,5,1"), ("a", 2, "2,x,1")]
+    odd = [(None, 1, own[0][2]), (None, 2, "3,5,1"), ("a", None, "4,5,1"), ("a", 3, None), ("b", 1, None), ("b", 2, "5,5,1")]
+    lines = spark.createDataFrame([*own, *own, *odd], "file_name string, line_no bigint, line string")
+    result = csv_to_fact_table(lines, *(str(tmp_path / part) for part in ("facts", "bad", "rejected")))
+    assert [(r["file_name"], r["campaign_id"]) for r in result.facts.collect()] == [("a", "1")] * 4
+    assert [(r["reason"], r["line"]) for r in result.quarantine.collect()] == [("number", "2,x,1")] * 4
+    assert result.rejected.collect() == []
+
+
 def test_quarantine_reasons_and_split(spark, tmp_path):
     facts = spark.createDataFrame(
         [
